@@ -15,7 +15,7 @@ from bazaar.operators import approx, audits, checks, insights, order_fact, repor
 from bazaar.sources.tables import ExportFolder
 
 
-class _Inputs:
+class SourceTables:
     """Raw and staged tables of one source folder, built on demand."""
 
     def __init__(self, spark: SparkSession, source_dir: str) -> None:
@@ -62,37 +62,37 @@ class _Inputs:
 
 def stage_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged buyer records."""
-    return _Inputs(spark, source_dir).customers()
+    return SourceTables(spark, source_dir).customers()
 
 
 def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged orders with the five lifecycle times parsed."""
-    return _Inputs(spark, source_dir).orders()
+    return SourceTables(spark, source_dir).orders()
 
 
 def stage_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order lines with deadline, price, freight and money price."""
-    return _Inputs(spark, source_dir).items()
+    return SourceTables(spark, source_dir).items()
 
 
 def stage_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged payments with the value as two-place money."""
-    return _Inputs(spark, source_dir).payments()
+    return SourceTables(spark, source_dir).payments()
 
 
 def stage_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged reviews with an integer score and two parsed times."""
-    return _Inputs(spark, source_dir).reviews()
+    return SourceTables(spark, source_dir).reviews()
 
 
 def stage_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged catalogue with typed measures and renamed length columns."""
-    return _Inputs(spark, source_dir).products()
+    return SourceTables(spark, source_dir).products()
 
 
 def stage_translations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged category lookup."""
-    return _Inputs(spark, source_dir).translations()
+    return SourceTables(spark, source_dir).translations()
 
 
 # order fact variants ----------------------------------------------------------
@@ -100,12 +100,12 @@ def stage_translations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_fact_truncated_money(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact with payment values cut, not rounded, to the cent."""
-    return _Inputs(spark, source_dir).fact(money_mode="truncate")
+    return SourceTables(spark, source_dir).fact(money_mode="truncate")
 
 
 def order_fact_without_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact with unknown times left NULL instead of 1970-01-01."""
-    return _Inputs(spark, source_dir).fact(fill_times=False)
+    return SourceTables(spark, source_dir).fact(fill_times=False)
 
 
 # reporting tables -------------------------------------------------------------
@@ -113,23 +113,23 @@ def order_fact_without_fill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime orders and spend per person and state."""
-    return _Inputs(spark, source_dir).revenue()
+    return SourceTables(spark, source_dir).revenue()
 
 
 def customer_revenue_by_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime orders and spend per person across states and records."""
-    inputs = _Inputs(spark, source_dir)
+    inputs = SourceTables(spark, source_dir)
     return reporting.customer_revenue_by_person(inputs.fact(), inputs.customers())
 
 
 def multi_state_people(spark: SparkSession, source_dir: str) -> DataFrame:
     """People whose revenue is split over several states."""
-    return reporting.multi_state_people(_Inputs(spark, source_dir).revenue())
+    return reporting.multi_state_people(SourceTables(spark, source_dir).revenue())
 
 
 def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item revenue per purchase month and English category label."""
-    inputs = _Inputs(spark, source_dir)
+    inputs = SourceTables(spark, source_dir)
     return reporting.monthly_category_revenue(
         inputs.purchases(), inputs.items(), inputs.products(), inputs.translations()
     )
@@ -137,7 +137,7 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_category_revenue_without_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly category revenue leaving out orders with an unknown purchase time."""
-    inputs = _Inputs(spark, source_dir)
+    inputs = SourceTables(spark, source_dir)
     return reporting.monthly_category_revenue(
         inputs.purchases(fill_times=False), inputs.items(), inputs.products(), inputs.translations()
     )
@@ -145,17 +145,17 @@ def monthly_category_revenue_without_fill(spark: SparkSession, source_dir: str)
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily units and revenue per product with a lifetime review score."""
-    return _Inputs(spark, source_dir).performance()
+    return SourceTables(spark, source_dir).performance()
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly first-purchase cohorts of buyer records and their retention."""
-    return reporting.cohort_retention(_Inputs(spark, source_dir).fact())
+    return reporting.cohort_retention(SourceTables(spark, source_dir).fact())
 
 
 def cohort_retention_by_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly first-purchase cohorts of people and their retention."""
-    inputs = _Inputs(spark, source_dir)
+    inputs = SourceTables(spark, source_dir)
     return reporting.cohort_retention_by_person(inputs.fact(), inputs.customers())
 
 
@@ -164,43 +164,43 @@ def cohort_retention_by_person(spark: SparkSession, source_dir: str) -> DataFram
 
 def performance_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product performance with the date as a midnight timestamp."""
-    return insights.performance_detail(_Inputs(spark, source_dir).performance())
+    return insights.performance_detail(SourceTables(spark, source_dir).performance())
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five English categories with the most units sold."""
-    return insights.top_categories(_Inputs(spark, source_dir).performance())
+    return insights.top_categories(SourceTables(spark, source_dir).performance())
 
 
 def top_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly units of the five top categories."""
-    return insights.top_category_trend(_Inputs(spark, source_dir).performance())
+    return insights.top_category_trend(SourceTables(spark, source_dir).performance())
 
 
 def top_category_trend_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly units of the five top categories, one column per rank."""
-    return insights.top_category_trend_wide(_Inputs(spark, source_dir).performance())
+    return insights.top_category_trend_wide(SourceTables(spark, source_dir).performance())
 
 
 def product_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product: units, lifetime score and revenue over all days."""
-    return insights.product_totals(_Inputs(spark, source_dir).performance())
+    return insights.product_totals(SourceTables(spark, source_dir).performance())
 
 
 def review_vs_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products with both a review score and units sold."""
-    return insights.review_vs_sales(insights.product_totals(_Inputs(spark, source_dir).performance()))
+    return insights.review_vs_sales(insights.product_totals(SourceTables(spark, source_dir).performance()))
 
 
 def review_sales_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlation of review score with units sold across products."""
-    totals = insights.product_totals(_Inputs(spark, source_dir).performance())
+    totals = insights.product_totals(SourceTables(spark, source_dir).performance())
     return insights.review_sales_correlation(insights.review_vs_sales(totals))
 
 
 def category_monthly_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly units and revenue for every English category."""
-    return insights.category_monthly_units(_Inputs(spark, source_dir).performance())
+    return insights.category_monthly_units(SourceTables(spark, source_dir).performance())
 
 
 def sort_marts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def sort_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_k(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best-selling products by units."""
-    totals = insights.product_totals(_Inputs(spark, source_dir).performance())
+    totals = insights.product_totals(SourceTables(spark, source_dir).performance())
     return insights.top_k(totals, "total_units_sold", "product_id", k=10)
 
 
@@ -219,12 +219,12 @@ def top_k(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged payment rows whose money value is below zero."""
-    return checks.check_non_negative(_Inputs(spark, source_dir).payments(), "payment_value_dollars")
+    return checks.check_non_negative(SourceTables(spark, source_dir).payments(), "payment_value_dollars")
 
 
 def check_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure counts of the non-negative checks on the money columns."""
-    inputs = _Inputs(spark, source_dir)
+    inputs = SourceTables(spark, source_dir)
     return checks.check_report(checks.money_checks(inputs.items(), inputs.payments(), inputs.fact()))
 
 
@@ -256,7 +256,7 @@ def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_reconciliation_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money paid against item prices and freight per purchase month."""
-    inputs = _Inputs(spark, source_dir)
+    inputs = SourceTables(spark, source_dir)
     return audits.revenue_reconciliation_monthly(inputs.fact(), inputs.items())
 
 
@@ -265,12 +265,12 @@ def revenue_reconciliation_monthly(spark: SparkSession, source_dir: str) -> Data
 
 def cohort_retention_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort retention with HyperLogLog distinct counts."""
-    return approx.cohort_retention_approx(_Inputs(spark, source_dir).fact())
+    return approx.cohort_retention_approx(SourceTables(spark, source_dir).fact())
 
 
 def monthly_active_buyers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buyers and exact orders per purchase month."""
-    return approx.monthly_active_buyers_approx(_Inputs(spark, source_dir).fact())
+    return approx.monthly_active_buyers_approx(SourceTables(spark, source_dir).fact())
 
 
 def top_products_approx(spark: SparkSession, source_dir: str) -> DataFrame:
