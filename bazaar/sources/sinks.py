@@ -35,10 +35,18 @@ def _side_paths(path: str) -> tuple[str, str]:
     )
 
 
-def sorted_rows(df: DataFrame, keys: tuple[str, ...] | list[str], nulls_first: bool = True) -> DataFrame:
-    """Rows range-partitioned and sorted by ``keys`` (NULLs first by default)."""
+def sorted_rows(
+    df: DataFrame, keys: tuple[str, ...] | list[str], nulls_first: bool = True, partitions: int | None = None
+) -> DataFrame:
+    """Rows range-partitioned and sorted by ``keys`` (NULLs first by default).
+
+    Without ``partitions`` the number of ranges follows the shuffle settings
+    and adaptive execution merges small ranges, keeping files near the
+    advisory size; a fixed number gives exactly that many ranges.
+    """
     order = [F.asc_nulls_first(k) if nulls_first else F.asc_nulls_last(k) for k in keys]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
 
 
 def replace_table(
@@ -46,6 +54,7 @@ def replace_table(
     df: DataFrame,
     path: str,
     sort_keys: tuple[str, ...] | list[str] | None = None,
+    partitions: int | None = None,
     checks: dict[str, Column] | None = None,
     columns: list[str] | None = None,
     accept=None,
@@ -63,11 +72,12 @@ def replace_table(
     observation = Observation()
     metrics = [F.count(F.lit(1)).alias("rows")]
     metrics += [F.count_if(cond).alias(name) for name, cond in (checks or {}).items()]
-    rows = df.observe(observation, *metrics)
+    # Observe above the range exchange: the job that samples range bounds
+    # runs the plan below it and would count rows a second time.
+    rows = sorted_rows(df, sort_keys, partitions=partitions) if sort_keys else df
+    rows = rows.observe(observation, *metrics)
     if columns is not None:
         rows = rows.select(*columns)
-    if sort_keys:
-        rows = sorted_rows(rows, sort_keys)
     try:
         rows.write.mode("errorifexists").parquet(side)
     except Exception:
@@ -84,9 +94,11 @@ def replace_table(
     return observed
 
 
-def sorted_write(spark: SparkSession, df: DataFrame, path: str, keys: tuple[str, ...] | list[str]) -> int:
+def sorted_write(
+    spark: SparkSession, df: DataFrame, path: str, keys: tuple[str, ...] | list[str], partitions: int | None = None
+) -> int:
     """Store ``df`` at ``path`` ordered by ``keys`` (NULLs first); return its rows."""
-    return replace_table(spark, df, path, sort_keys=keys)["rows"]
+    return replace_table(spark, df, path, sort_keys=keys, partitions=partitions)["rows"]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
