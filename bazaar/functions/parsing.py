@@ -27,94 +27,71 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Blank characters stripped from both ends of a value before parsing.
-_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
-
-# The accepted timestamp forms.
-ISO_FORM = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
-DAY_FIRST_FORM = r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}:\d{2}:\d{2}))?$"
-COMPACT_FORM = r"^(\d{4})(\d{2})(\d{2})(?:(\d{2})(\d{2})(\d{2}))?$"
-UNIX_SECONDS_FORM = r"^\d{9,10}$"
-# The export's usual form, checked first because almost every value has it.
-PLAIN_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-
+BLANKS = " \t\r\n"
+
+# The accepted timestamp forms other than Unix seconds, as one anchored
+# pattern.  Groups 1-7: yyyy-MM-dd[( |T)HH:mm:ss[.fraction][zone]];
+# groups 8-13: dd/MM/yyyy[ HH:mm:ss]; groups 14-19: yyyyMMdd[HHmmss].
+DATE_TIME_FORMS = (
+    r"^(?:(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?)?"
+    r"|(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?"
+    r"|(\d{4})(\d{2})(\d{2})(?:(\d{2})(\d{2})(\d{2}))?)$"
+)
+# Rewrites any of those forms to "yyyy-MM-dd HH:mm:ss zone"; only one
+# alternative's groups are non-empty, so they land in the same places.  A
+# missing time leaves " ::" and a missing zone leaves a trailing blank,
+# which are filled in afterwards.
+CANONICAL_TEXT = "$1$10$14-$2$9$15-$3$8$16 $4$11$17:$5$12$18:$6$13$19 $7"
+CANONICAL_PATTERN = "yyyy-MM-dd HH:mm:ss XXX"
 # Numbers: optional sign, digits with an optional fraction (a leading or a
 # trailing point is allowed) and an optional exponent.
 DECIMAL_FORM = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Integers: optional sign and digits only.
 INTEGER_FORM = r"^[+-]?\d+$"
 
-_CANONICAL_PATTERN = "yyyy-MM-dd HH:mm:ss XXX"
-
 
 def strip_blanks(col: Column | str) -> Column:
     """The value without surrounding blanks (spaces, tabs, CR, LF)."""
-    return F.regexp_replace(_col(col), _BLANKS, "")
+    return F.btrim(_col(col), F.lit(BLANKS))
+
+
+def _only(s: Column, characters: str) -> Column:
+    """True when every character of ``s`` is one of ``characters``."""
+    return F.translate(s, characters, "") == ""
 
 
 def parse_timestamp(col: Column | str) -> Column:
     """Parse export text into a UTC timestamp, NULL when it is not readable.
 
-    Every accepted form is first rewritten into ``yyyy-MM-dd HH:mm:ss XXX``
-    and then parsed with an explicit offset, so the result does not depend
-    on the session time zone.  The strict resolver of ``try_to_timestamp``
-    rejects impossible dates such as February 30 or month 13.
+    The usual ``yyyy-MM-dd HH:mm:ss`` form is parsed directly; other forms
+    are matched by one pattern, rewritten to ``yyyy-MM-dd HH:mm:ss zone``
+    and parsed with an explicit offset, so the result does not depend on the
+    session time zone.  The strict resolver of ``try_to_timestamp`` rejects
+    impossible dates such as February 30 or month 13.  Regular expressions
+    run only for values outside the usual form, and the expression stays
+    small enough for whole-stage code generation with many columns.
     """
     s = strip_blanks(col)
-    iso_time = F.regexp_extract(s, ISO_FORM, 2)
-    iso_zone = F.regexp_extract(s, ISO_FORM, 3)
-    iso_text = F.concat_ws(
-        " ",
-        F.regexp_extract(s, ISO_FORM, 1),
-        F.when(iso_time == "", F.lit("00:00:00")).otherwise(iso_time),
-        F.when(iso_zone == "", F.lit("Z")).otherwise(iso_zone),
+    usual = F.when(F.length(s) == 19, F.try_to_timestamp(F.concat(s, F.lit(" Z")), F.lit(CANONICAL_PATTERN)))
+    rewritten = F.concat(F.replace(F.regexp_replace(s, DATE_TIME_FORMS, CANONICAL_TEXT), F.lit(" ::"), F.lit(" 00:00:00")), F.lit("|"))
+    canonical = F.replace(F.replace(rewritten, F.lit(" |"), F.lit(" Z")), F.lit("|"), F.lit(""))
+    other = (
+        F.when(F.length(s).isin(9, 10) & _only(s, "0123456789"), F.timestamp_seconds(s.cast("long")))
+        .when(s.rlike(DATE_TIME_FORMS), F.try_to_timestamp(canonical, F.lit(CANONICAL_PATTERN)))
     )
-    dmy_time = F.regexp_extract(s, DAY_FIRST_FORM, 4)
-    dmy_text = F.concat(
-        F.regexp_extract(s, DAY_FIRST_FORM, 3),
-        F.lit("-"),
-        F.regexp_extract(s, DAY_FIRST_FORM, 2),
-        F.lit("-"),
-        F.regexp_extract(s, DAY_FIRST_FORM, 1),
-        F.lit(" "),
-        F.when(dmy_time == "", F.lit("00:00:00")).otherwise(dmy_time),
-        F.lit(" Z"),
-    )
-    compact_text = F.concat(
-        F.regexp_extract(s, COMPACT_FORM, 1),
-        F.lit("-"),
-        F.regexp_extract(s, COMPACT_FORM, 2),
-        F.lit("-"),
-        F.regexp_extract(s, COMPACT_FORM, 3),
-        F.lit(" "),
-        F.when(F.length(s) == 8, F.lit("00:00:00")).otherwise(
-            F.concat(
-                F.regexp_extract(s, COMPACT_FORM, 4),
-                F.lit(":"),
-                F.regexp_extract(s, COMPACT_FORM, 5),
-                F.lit(":"),
-                F.regexp_extract(s, COMPACT_FORM, 6),
-            )
-        ),
-        F.lit(" Z"),
-    )
-    canonical = (
-        F.when(s.rlike(PLAIN_FORM), F.concat(s, F.lit(" Z")))
-        .when(s.rlike(ISO_FORM), iso_text)
-        .when(s.rlike(DAY_FIRST_FORM), dmy_text)
-        .when(s.rlike(COMPACT_FORM), compact_text)
-    )
-    parsed = F.try_to_timestamp(canonical, F.lit(_CANONICAL_PATTERN))
-    return F.when(s.rlike(UNIX_SECONDS_FORM), F.timestamp_seconds(s.cast("long"))).otherwise(parsed)
+    return F.coalesce(usual, other)
 
 
 def parse_double(col: Column | str) -> Column:
     """Parse export text into a double, NULL unless it is a plain number.
 
     ``1,5``, ``12.5d``, ``12kg``, ``NaN`` and empty text give NULL; ``1e3``
-    and ``1.234e+02`` are accepted.
+    and ``1.234e+02`` are accepted.  Only sign, digit, point and exponent
+    characters may occur, and the text must then cast to a double; that is
+    the same set as ``DECIMAL_FORM`` without running a regular expression.
     """
     s = strip_blanks(col)
-    return F.when(s.rlike(DECIMAL_FORM), s.try_cast("double"))
+    return F.when(_only(s, "0123456789+-.eE") & (s != ""), s.try_cast("double"))
 
 
 def parse_integer(col: Column | str) -> Column:
@@ -124,7 +101,7 @@ def parse_integer(col: Column | str) -> Column:
     give NULL.
     """
     s = strip_blanks(col)
-    return F.when(s.rlike(INTEGER_FORM), s.try_cast("long"))
+    return F.when(_only(s, "0123456789+-") & (s != ""), s.try_cast("long"))
 
 
 def _col(col: Column | str) -> Column:
@@ -134,11 +111,18 @@ def _col(col: Column | str) -> Column:
 # DuckDB twins --------------------------------------------------------------
 #
 # These return SQL text for DuckDB that applies the same rules to the SQL
-# expression ``expr``.  They are used only to state reference queries.
+# expression ``expr``.  They are used only to state reference queries, and
+# they state each timestamp form with its own pattern, independently of the
+# combined pattern above.
+
+ISO_FORM = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+DAY_FIRST_FORM = r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}:\d{2}:\d{2}))?$"
+COMPACT_FORM = r"^(\d{4})(\d{2})(\d{2})(?:(\d{2})(\d{2})(\d{2}))?$"
+UNIX_SECONDS_FORM = r"^\d{9,10}$"
 
 
 def strip_blanks_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '{_BLANKS}', '', 'g')"
+    return f"trim({expr}, ' ' || chr(9) || chr(13) || chr(10))"
 
 
 def parse_timestamp_sql(expr: str) -> str:

@@ -42,6 +42,17 @@ TIMESTAMP_CASES = [
     ("2018-01-05 10:11", None),
     ("5/1/2018", None),
     ("12345678901", None),
+    ("2018-01-05T10:11:12", T0),
+    ("2018-01-05 10:11:12Z", T0),
+    ("2018-01-05T10:11:12.123456789123Z", T0),
+    ("2018-01-05 10:11:12 +03:00", None),
+    ("+018-01-05 10:11:12", None),
+    ("20180-01-05 10:11:12", None),
+    ("2018-1-05 10:11:12", None),
+    ("2018-01-05 10:11:1x", None),
+    ("20180105 101112", None),
+    ("05/01/2018T10:11:12", None),
+    ("2018-01-05Z", None),
     (None, None),
 ]
 
@@ -54,6 +65,16 @@ DOUBLE_CASES = [
     ("5.", 5.0),
     ("+1.5", 1.5),
     ("-2", -2.0),
+    ("1.e5", 100000.0),
+    ("-.5e-1", -0.05),
+    ("e5", None),
+    ("1e", None),
+    (".", None),
+    ("+", None),
+    ("--1", None),
+    ("1-", None),
+    ("1e5.5", None),
+    ("0x1p3", None),
     ("1,5", None),
     ("1d", None),
     ("12.5d", None),
@@ -71,6 +92,9 @@ INTEGER_CASES = [
     ("-3", -3),
     (" 7 ", 7),
     ("007", 7),
+    ("+", None),
+    ("1-", None),
+    ("+-1", None),
     ("4.0", None),
     ("x", None),
     ("five", None),
