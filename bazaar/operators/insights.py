@@ -47,38 +47,43 @@ def top_k(df: DataFrame, measure: str, key: str, k: int, rank_col: str = "rank")
     return best.select(F.row_number().over(order).cast("long").alias(rank_col), key, measure)
 
 
-def category_units(performance: DataFrame) -> DataFrame:
-    """Units per English category over all days (NULL category left out)."""
+def category_month_units(performance: DataFrame) -> DataFrame:
+    """Units per English category and month (NULL month for undated rows).
+
+    Both the ranking and the trend are derived from this one aggregate, so
+    its shuffle is planned once and reused by both branches.
+    """
     return (
         performance.where(F.col("product_category").isNotNull())
-        .groupBy("product_category")
+        .groupBy("product_category", month_start(F.col("order_date")).alias("order_month"))
         .agg(F.sum("total_units_sold").alias("total_units_sold"))
     )
 
 
+def _ranked(months: DataFrame, k: int) -> DataFrame:
+    per_category = months.groupBy("product_category").agg(F.sum("total_units_sold").alias("total_units_sold"))
+    return top_k(per_category, "total_units_sold", "product_category", k)
+
+
 def ranked_top_categories(performance: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
     """``rank``, ``product_category``, ``total_units_sold`` of the top ``k`` categories."""
-    return top_k(category_units(performance), "total_units_sold", "product_category", k)
+    return _ranked(category_month_units(performance), k)
 
 
 def top_categories(performance: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
-    """The ``k`` categories with the most units; ties by category text."""
+    """The ``k`` categories with the most units (undated rows count); ties by category text."""
     return ranked_top_categories(performance, k).select("product_category", "total_units_sold")
 
 
-def _top_category_months(performance: DataFrame, ranked: DataFrame) -> DataFrame:
-    dated = performance.where(F.col("order_date").isNotNull())
-    return (
-        dated.join(F.broadcast(ranked.select("rank", "product_category")), "product_category")
-        .groupBy(month_start(F.col("order_date")).alias("order_month"), "product_category", "rank")
-        .agg(F.sum("total_units_sold").alias("total_units_sold"))
-    )
+def _top_category_months(performance: DataFrame, k: int) -> DataFrame:
+    months = category_month_units(performance)
+    ranked = _ranked(months, k).select("rank", "product_category")
+    return months.where(F.col("order_month").isNotNull()).join(F.broadcast(ranked), "product_category")
 
 
 def top_category_trend(performance: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
     """Monthly units of the top ``k`` categories; rows with a NULL date left out."""
-    ranked = ranked_top_categories(performance, k)
-    return _top_category_months(performance, ranked).select("order_month", "product_category", "total_units_sold")
+    return _top_category_months(performance, k).select("order_month", "product_category", "total_units_sold")
 
 
 def top_category_trend_wide(performance: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
@@ -88,7 +93,7 @@ def top_category_trend_wide(performance: DataFrame, k: int = TOP_CATEGORIES) ->
     than that many categories exist.  Columns are named by rank, so the
     schema does not depend on the data, and no category list is collected.
     """
-    months = _top_category_months(performance, ranked_top_categories(performance, k))
+    months = _top_category_months(performance, k)
     return months.groupBy("order_month").agg(
         *[F.sum(F.when(F.col("rank") == i, F.col("total_units_sold"))).alias(f"cat_{i}") for i in range(1, k + 1)]
     )

@@ -189,7 +189,8 @@ def test_dashboard_figures(shop):
 
 def test_top_k_breaks_ties_by_key_and_ignores_null_category(spark):
     perf = spark.createDataFrame(
-        [("z", 1), ("b", 1), ("a", 1), (None, 9)], "product_category string, total_units_sold long"
+        [("z", 1, None), ("b", 1, dt.date(2018, 1, 2)), ("a", 1, None), (None, 9, dt.date(2018, 1, 2))],
+        "product_category string, total_units_sold long, order_date date",
     )
     assert [r.product_category for r in insights.top_categories(perf, k=2).collect()] == ["a", "b"]
 
