@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from bazaar.sources.csv_ingest import CsvFileError, load_directory, read_csv_strings, read_registered_csv
+from bazaar.sources.csv_ingest import (
+    CsvFileError,
+    load_directory,
+    read_csv_inferred,
+    read_csv_strings,
+    read_registered_csv,
+)
 
 MERCHANT_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 # Made-up sellers for the test.
@@ -84,3 +90,11 @@ def test_short_rows_are_padded_and_reload_replaces(spark, tmp_path):
         load_directory(spark, str(tmp_path), raw_root)
     rows = sorted(tuple(r) for r in spark.read.parquet(f"{raw_root}/merchants").collect())
     assert rows == [("s1", "01001", "sao paulo", "SP"), ("s2", "20000", "rio", "RJ"), ("s3", "30000", None, None)]
+
+
+def test_inferred_loader_types_numbers_and_keeps_na_text(spark, tmp_path):
+    path = _write(tmp_path, "t.csv", "zip,qty,flag\n01001,4,NA\n02002,5,null\n")
+    df = read_csv_inferred(spark, path)
+    types = dict(df.dtypes)
+    assert types["zip"] == "int" and types["qty"] == "int" and types["flag"] == "string"
+    assert sorted(tuple(r) for r in df.collect()) == [(1001, 4, "NA"), (2002, 5, "null")]
