@@ -26,10 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.functions.dates import utc_date, utc_month
+from bazaar.functions.dates import fill_epoch, utc_date, utc_month
 from bazaar.operators import reporting, staging
 from bazaar.operators.order_fact import FACT_COLUMNS, FACT_TIME_COLUMNS, payment_totals
-from bazaar.functions.dates import fill_epoch
 from bazaar.sources.csv_ingest import CSV_READ_OPTIONS
 from bazaar.sources.registry import DEFAULT_REGISTRY, RAW_TABLES, Registry, string_schema
 
@@ -136,7 +135,7 @@ def read_partials(spark: SparkSession, path: str) -> DataFrame:
     """Stored partial sums, one write attempt per batch."""
     stored = spark.read.parquet(path)
     chosen = stored.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return stored.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("batch_id", "attempt")
+    return stored.join(chosen, ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
 
 def _run_batches(lines: DataFrame, summarise, path: str, checkpoint: str) -> None:
