@@ -48,12 +48,10 @@ def strict_money(text: Column, places: int = 2, mode: str = "round", what: str =
     ``decimal(16, places)``, raises an error and so fails the whole job:
     a payment amount is never silently dropped.
     """
-    number = parse_double(text)
-    money = to_money(number, places, mode)
-    return F.when(text.isNull(), F.lit(None).cast(money_type(places))).when(
-        money.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what} is not a valid amount: "), text)),
-    ).otherwise(money)
+    money = to_money(parse_double(text), places, mode)
+    failure = F.raise_error(F.concat(F.lit(f"{what} is not a valid amount: "), text))
+    # ``money`` is evaluated once; the error branch runs only for present text it could not read.
+    return F.coalesce(money, F.when(text.isNotNull(), failure).cast(money_type(places)))
 
 
 def exact_sum_as_double(col: Column | str, scale: int = 2) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import approx, audits, checks, insights, order_fact, reporting, staging
+from bazaar.operators import approx, audits, checks, insights, operations, order_fact, reporting, staging
 from bazaar.sources.tables import ExportFolder
 
 
@@ -260,6 +260,20 @@ def revenue_reconciliation_monthly(spark: SparkSession, source_dir: str) -> Data
     return audits.revenue_reconciliation_monthly(inputs.fact(), inputs.items())
 
 
+# sellers and fulfilment -------------------------------------------------------------
+
+
+def seller_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, item revenue and freight per seller and purchase month."""
+    inputs = SourceTables(spark, source_dir)
+    return operations.seller_monthly_revenue(inputs.purchases(), inputs.items(), inputs.raw("merchants"))
+
+
+def delivery_delay_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered and late orders and mean delivery days per purchase month."""
+    return operations.delivery_delay_monthly(SourceTables(spark, source_dir).orders())
+
+
 # estimates ------------------------------------------------------------------------------
 
 
