@@ -7,7 +7,7 @@ All of them are plain column expressions (regular expressions plus Spark's
 ``try_*`` casts), so they run inside whole-stage code generation.
 
 Each parser has a DuckDB twin (``*_sql``) that states the same rule as SQL
-text; the reference queries used in tests are built from those twins.
+text; the DuckDB statements used in tests are built from those twins.
 
 Timestamp rules (results are UTC instants in whole seconds):
 
@@ -111,7 +111,7 @@ def _col(col: Column | str) -> Column:
 # DuckDB twins --------------------------------------------------------------
 #
 # These return SQL text for DuckDB that applies the same rules to the SQL
-# expression ``expr``.  They are used only to state reference queries, and
+# expression ``expr``.  They are used only to state DuckDB statements, and
 # they state each timestamp form with its own pattern, independently of the
 # combined pattern above.
 

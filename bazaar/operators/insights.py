@@ -194,7 +194,7 @@ def top_k_products(totals: DataFrame, k: int = 10) -> DataFrame:
     return top_k(totals, "total_units_sold", "product_id", k)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# The same results as DuckDB statements (tests compare the two)
 
 _PERF = with_ctes(perf=PRODUCT_PERFORMANCE_SQL)
 

@@ -80,7 +80,7 @@ def delivery_delay_monthly(orders: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# The same results as DuckDB statements (tests compare the two)
 
 SELLER_MONTHLY_REVENUE_SQL = with_ctes(fact=ORDER_FACT_SQL, i=STAGE_ORDER_ITEMS_SQL) + """
 SELECT i.seller_id, CAST(date_trunc('month', f.order_purchase_timestamp) AS DATE) AS order_month,

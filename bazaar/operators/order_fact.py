@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions.dates import fill_epoch, fill_epoch_sql
-from bazaar.operators.staging import STAGE_ORDERS_SQL, stage_orders, stage_payments
 from bazaar.functions.money import strict_money_sql
+from bazaar.operators.staging import STAGE_ORDERS_SQL, stage_orders, stage_payments
 
 FACT_COLUMNS = (
     "order_id",
@@ -81,7 +81,7 @@ def purchase_times(staged_orders: DataFrame, fill_times: bool = True) -> DataFra
     return staged_orders.select("order_id", (fill_epoch(ts) if fill_times else ts).alias("order_purchase_timestamp"))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# The same results as DuckDB statements (tests compare the two)
 
 
 def order_fact_sql(fill_times: bool = True, money_mode: str = "round") -> str:

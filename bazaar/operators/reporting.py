@@ -264,12 +264,12 @@ def cohort_retention_by_person(fact: DataFrame, customers: DataFrame) -> DataFra
     return cohort_retention(fact.join(people, "customer_id"), member="customer_unique_id")
 
 
-# Reference SQL (DuckDB) over views named after the raw tables ----------------
+# The same results as DuckDB statements over views named after the raw tables
 
 
 
 def with_ctes(**ctes: str) -> str:
-    """``WITH name AS (query), ...`` for a reference query."""
+    """``WITH name AS (query), ...`` for a DuckDB statement."""
     return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items()) + "\n"
 
 
@@ -344,7 +344,7 @@ LEFT JOIN labels l ON d.product_id = l.product_id
 
 
 def cohort_retention_sql(members_sql: str) -> str:
-    """Reference cohort retention over a query of (m, purchase time) rows."""
+    """Cohort retention as a DuckDB statement over a query of (m, purchase time) rows."""
     return with_ctes(
         members=members_sql,
         am="""SELECT DISTINCT m, CAST(date_trunc('month', ts) AS DATE) AS mon FROM members WHERE m IS NOT NULL""",

@@ -132,7 +132,7 @@ STAGERS = {
 }
 
 
-# Reference SQL (DuckDB) over views named after the raw tables --------------
+# The same results as DuckDB statements over views named after the raw tables
 
 STAGE_CUSTOMERS_SQL = """
 SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state

@@ -43,7 +43,7 @@ def order_fact_batch_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# The same results as DuckDB statements (tests compare the two)
 
 # The replay stores exactly the fact rows of orders with a parseable purchase time.
 ORDER_FACT_BATCH_REPLAY_SQL = with_ctes(fact=ORDER_FACT_SQL, staged=STAGE_ORDERS_SQL) + """
