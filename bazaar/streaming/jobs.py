@@ -16,11 +16,18 @@ a stop or a lost executor never loses or repeats input.
   failure is recognised by its id, and readers add up one attempt per
   batch.  No unbounded streaming state is kept, and the stored partial
   sums are exact decimals, so they add up to the batch result.
+
+The static side of each stream (payment totals, order dates, product
+labels) is computed once per run and written next to the checkpoint, so a
+micro-batch reads a few narrow, already-typed columns instead of parsing
+and aggregating the source tables again.  That folder is removed when the
+run ends.
 """
 
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +36,7 @@ from pyspark.sql import types as T
 from bazaar.functions.dates import fill_epoch, utc_date, utc_month
 from bazaar.operators import reporting, staging
 from bazaar.operators.order_fact import FACT_COLUMNS, FACT_TIME_COLUMNS, payment_totals
+from bazaar.sources import fs
 from bazaar.sources.csv_ingest import CSV_READ_OPTIONS
 from bazaar.sources.registry import DEFAULT_REGISTRY, RAW_TABLES, Registry, string_schema
 
@@ -37,6 +45,17 @@ STREAM_COUNT_SCHEMA = T.StructType(
 )
 
 
+@contextmanager
+def _static_side(spark: SparkSession, df: DataFrame, checkpoint: str, name: str):
+    """``df`` written once for this run beside ``checkpoint`` and read back."""
+    folder = f"{checkpoint.rstrip('/')}-static-{name}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    try:
+        yield spark.read.parquet(folder)
+    finally:
+        fs.remove_own(spark, folder)
+
+
 def _run_until_caught_up(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -106,16 +125,16 @@ def order_fact_stream(
     all written.
     """
     orders = staging.stage_orders(raw_table_stream(spark, orders_dir, "order_headers"))
-    totals = payment_totals(staged_payments)
-    fact = orders.join(totals, "order_id", "left").select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        *[fill_epoch(F.col(c)).alias(c) for c in FACT_TIME_COLUMNS],
-        F.coalesce(F.col("paid").cast("double"), F.lit(0.0)).alias("total_amount"),
-    )
-    writer = fact.select(*FACT_COLUMNS).writeStream.format("parquet").option("path", fact_path)
-    _run_until_caught_up(writer, checkpoint)
+    with _static_side(spark, payment_totals(staged_payments), checkpoint, "payments") as totals:
+        fact = orders.join(totals, "order_id", "left").select(
+            "order_id",
+            "customer_id",
+            "order_status",
+            *[fill_epoch(F.col(c)).alias(c) for c in FACT_TIME_COLUMNS],
+            F.coalesce(F.col("paid").cast("double"), F.lit(0.0)).alias("total_amount"),
+        )
+        writer = fact.select(*FACT_COLUMNS).writeStream.format("parquet").option("path", fact_path)
+        _run_until_caught_up(writer, checkpoint)
 
 
 # Running aggregates as idempotent per-batch partial sums ------------------------------
@@ -149,19 +168,21 @@ def product_daily_units_stream(
     spark: SparkSession, lines_dir: str, staged_orders: DataFrame, partials_path: str, checkpoint: str
 ) -> None:
     """Keep daily units and revenue per product as order lines stream in."""
-    dates = staged_orders.select("order_id", utc_date(F.col("order_purchase_timestamp")).alias("order_date"))
+    order_dates = staged_orders.select("order_id", utc_date(F.col("order_purchase_timestamp")).alias("order_date"))
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        items = staging.stage_order_items(batch).select(
-            "order_id", "product_id", reporting.exact_price().alias("price_exact")
-        )
-        return (
-            items.join(dates, "order_id")
-            .groupBy("product_id", "order_date")
-            .agg(F.count(F.lit(1)).alias("units"), F.sum("price_exact").alias("revenue"))
-        )
+    with _static_side(spark, order_dates, checkpoint, "order-dates") as dates:
+
+        def summarise(batch: DataFrame) -> DataFrame:
+            items = staging.stage_order_items(batch).select(
+                "order_id", "product_id", reporting.exact_price().alias("price_exact")
+            )
+            return (
+                items.join(dates, "order_id")
+                .groupBy("product_id", "order_date")
+                .agg(F.count(F.lit(1)).alias("units"), F.sum("price_exact").alias("revenue"))
+            )
 
-    _run_batches(raw_table_stream(spark, lines_dir, "order_lines"), summarise, partials_path, checkpoint)
+        _run_batches(raw_table_stream(spark, lines_dir, "order_lines"), summarise, partials_path, checkpoint)
 
 
 def product_daily_units(spark: SparkSession, partials_path: str) -> DataFrame:
@@ -191,10 +212,23 @@ def monthly_category_revenue_stream(
     order fact.  Each batch is summed per (product, month) before the
     label lookup, as in the batch job.
     """
-    months = purchases.select("order_id", utc_month(F.col("order_purchase_timestamp")).alias("order_month"))
-    labels = reporting.labelled_products(staged_products, staged_translations).where(
+    order_months = purchases.select("order_id", utc_month(F.col("order_purchase_timestamp")).alias("order_month"))
+    product_labels = reporting.labelled_products(staged_products, staged_translations).where(
         F.col("product_category_name_english").isNotNull()
     )
+    with _static_side(spark, order_months, checkpoint, "order-months") as months, _static_side(
+        spark, product_labels, checkpoint, "labels"
+    ) as labels:
+        _run_batches(
+            raw_table_stream(spark, lines_dir, "order_lines"),
+            _category_summary(months, labels),
+            partials_path,
+            checkpoint,
+        )
+
+
+def _category_summary(months: DataFrame, labels: DataFrame):
+    """Per micro-batch: revenue per month and English label, summed per product first."""
 
     def summarise(batch: DataFrame) -> DataFrame:
         items = staging.stage_order_items(batch).select(
@@ -212,7 +246,7 @@ def monthly_category_revenue_stream(
             .agg(F.sum("revenue").alias("revenue"))
         )
 
-    _run_batches(raw_table_stream(spark, lines_dir, "order_lines"), summarise, partials_path, checkpoint)
+    return summarise
 
 
 def monthly_category_revenue_current(spark: SparkSession, partials_path: str) -> DataFrame:
