@@ -96,8 +96,8 @@ DELIVERY_DELAY_MONTHLY_SQL = with_ctes(o=STAGE_ORDERS_SQL) + """
 SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month,
   count(*) AS orders,
   count(order_delivered_customer_date) AS delivered_orders,
-  count_if(order_delivered_customer_date IS NOT NULL
-    AND CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE)) AS late_deliveries,
+  CAST(count_if(order_delivered_customer_date IS NOT NULL
+    AND CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE)) AS BIGINT) AS late_deliveries,
   CAST(sum(epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp)) AS DOUBLE)
     / (count(epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp)) * CAST(86400 AS DOUBLE))
     AS mean_delivery_days

@@ -28,15 +28,26 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
 
 
-def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+_DUCK_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date",
+               "TIMESTAMP": "timestamp", "BOOLEAN": "boolean", "INTEGER": "int"}
+
+
+def _spark_type(duck_type) -> str:
+    text = str(duck_type)
+    return _DUCK_TYPES.get(text, text.lower().replace(" ", ""))
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     rel = con.sql(sql)
-    return rel.columns, sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    types = [_spark_type(t) for t in rel.types]
+    return rel.columns, types, sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
 
 
 def assert_same_rows(df: DataFrame, con, sql: str) -> None:
-    """The DataFrame holds exactly the rows of the DuckDB query (as a multiset), same columns."""
-    columns, expected = duck_rows(con, sql)
+    """The DataFrame holds exactly the rows of the DuckDB query (as a multiset), same columns and types."""
+    columns, types, expected = duck_rows(con, sql)
     assert df.columns == columns
+    assert [f.dataType.simpleString() for f in df.schema.fields] == types
     actual = rows_of(df)
     if actual != expected:
         only_spark = [r for r in actual if r not in expected][:5]
