@@ -9,14 +9,13 @@ from bazaar.functions.dates import (
     utc_date,
     utc_month,
 )
-from bazaar.functions.money import exact_sum_as_double, strict_money, to_money
+from bazaar.functions.money import strict_money, to_money
 from bazaar.functions.numeric import fill_zero, guarded_percentage, non_null_key, stable
 from bazaar.functions.parsing import parse_double, parse_integer, parse_timestamp, strip_blanks
 
 __all__ = [
     "date_to_timestamp",
     "epoch_timestamp",
-    "exact_sum_as_double",
     "fill_epoch",
     "fill_zero",
     "guarded_percentage",

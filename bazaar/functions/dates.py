@@ -57,11 +57,3 @@ def months_between_starts(first: Column, later: Column) -> Column:
 
 def fill_epoch_sql(expr: str) -> str:
     return f"coalesce({expr}, TIMESTAMP '1970-01-01 00:00:00')"
-
-
-def utc_month_sql(expr: str) -> str:
-    return f"CAST(date_trunc('month', {expr}) AS DATE)"
-
-
-def utc_date_sql(expr: str) -> str:
-    return f"CAST({expr} AS DATE)"

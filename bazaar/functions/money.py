@@ -54,16 +54,6 @@ def strict_money(text: Column, places: int = 2, mode: str = "round", what: str =
     return F.coalesce(money, F.when(text.isNotNull(), failure).cast(money_type(places)))
 
 
-def exact_sum_as_double(col: Column | str, scale: int = 2) -> Column:
-    """Exact sum of a money-like column, returned as a double.
-
-    Each value is taken as ``decimal(38, scale)`` (via its shortest decimal
-    text), summed exactly and converted once at the end.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(T.DecimalType(38, scale))).cast("double")
-
-
 # DuckDB twins ---------------------------------------------------------------
 
 

@@ -189,11 +189,6 @@ def monthly_category_revenue_in_order(revenue: DataFrame) -> DataFrame:
     return with_positions(revenue, order).select("position", "order_month", "product_category", "total_revenue")
 
 
-def top_k_products(totals: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products with the most units sold."""
-    return top_k(totals, "total_units_sold", "product_id", k)
-
-
 # The same results as DuckDB statements (tests compare the two)
 
 _PERF = with_ctes(perf=PRODUCT_PERFORMANCE_SQL)

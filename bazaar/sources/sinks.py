@@ -101,10 +101,6 @@ def sorted_write(
     return replace_table(spark, df, path, sort_keys=keys, partitions=partitions)["rows"]
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def append_by_target_columns(spark: SparkSession, batch: DataFrame, path: str) -> int:
     """Append ``batch`` to the table at ``path`` using the table's own columns.
 
