@@ -58,3 +58,28 @@ def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool, int]
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the data files of a table folder (hidden and marker files left out), sorted."""
     return [n for n, is_dir, _ in list_entries(spark, folder) if not is_dir and not n.startswith(("_", "."))]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file, replacing it."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.create(jpath, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small UTF-8 text file, or None when it does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        length = fs.getFileStatus(jpath).getLen()
+        buffer = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, length)
+        stream.readFully(0, buffer)
+        return bytes(buffer).decode("utf-8")
+    finally:
+        stream.close()
