@@ -331,7 +331,7 @@ PRODUCT_PERFORMANCE_SQL = with_ctes(
       FROM i JOIN o ON i.order_id = o.order_id LEFT JOIN scores sc ON i.order_id = sc.order_id""",
     daily="SELECT product_id, order_date, count(*) AS units, sum(p) AS rev FROM lines GROUP BY ALL",
     prod="SELECT product_id, avg(s) AS score FROM lines GROUP BY product_id",
-    labels="""SELECT p.product_id, t.product_category_name_english AS cat
+    product_labels="""SELECT p.product_id, t.product_category_name_english AS cat
       FROM catalog_products p LEFT JOIN category_names t ON p.product_category_name = t.product_category_name""",
 ) + """
 SELECT d.product_id, d.order_date, l.cat AS product_category, d.units AS total_units_sold,
@@ -339,7 +339,7 @@ SELECT d.product_id, d.order_date, l.cat AS product_category, d.units AS total_u
   CASE WHEN d.product_id IS NULL THEN 0.0 ELSE coalesce(round(pr.score, 10), 0.0) END AS average_review_score
 FROM daily d
 LEFT JOIN prod pr ON d.product_id = pr.product_id
-LEFT JOIN labels l ON d.product_id = l.product_id
+LEFT JOIN product_labels l ON d.product_id = l.product_id
 """
 
 
