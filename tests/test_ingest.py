@@ -98,3 +98,13 @@ def test_inferred_loader_types_numbers_and_keeps_na_text(spark, tmp_path):
     types = dict(df.dtypes)
     assert types["zip"] == "int" and types["qty"] == "int" and types["flag"] == "string"
     assert sorted(tuple(r) for r in df.collect()) == [(1001, 4, "NA"), (2002, 5, "null")]
+
+
+def test_failure_detail_is_reported(spark, tmp_path):
+    from bazaar.sources.csv_ingest import outcomes_frame
+
+    _write(tmp_path, "merchants.csv", MERCHANT_HEADER + "s1,1,x,SP,extra\n")
+    report = outcomes_frame(spark, load_directory(spark, str(tmp_path), str(tmp_path / "raw")), with_detail=True)
+    row = report.first()
+    assert (row.file, row.status, row.rows) == ("merchants.csv", "failed", None)
+    assert "more fields" in row.detail
