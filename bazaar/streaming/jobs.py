@@ -28,10 +28,10 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.functions.dates import fill_epoch, utc_date, utc_month
 from bazaar.operators import reporting, staging
@@ -40,11 +40,6 @@ from bazaar.sources import fs
 from bazaar.sources.csv_ingest import CSV_READ_OPTIONS
 from bazaar.sources.registry import DEFAULT_REGISTRY, RAW_TABLES, Registry, string_schema
 
-STREAM_COUNT_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
-)
-
-
 @contextmanager
 def _static_side(spark: SparkSession, df: DataFrame, checkpoint: str, name: str):
     """``df`` written once for this run beside ``checkpoint`` and read back."""
@@ -102,9 +97,14 @@ def load_raw_files_stream(
 
 
 def raw_table_counts(spark: SparkSession, raw_root: str, tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
-    """``table_name``, ``row_count`` of the streamed raw tables."""
-    counts = [(t, spark.read.parquet(f"{raw_root}/{t}").count()) for t in tables]
-    return spark.createDataFrame(counts, STREAM_COUNT_SCHEMA)
+    """``table_name``, ``row_count`` of the streamed raw tables, as one lazy job."""
+    counts = [
+        spark.read.parquet(f"{raw_root}/{t}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count"
+        )
+        for t in tables
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # The order fact from a stream of orders -------------------------------------------
