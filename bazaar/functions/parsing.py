@@ -3,8 +3,9 @@
 Raw exports deliver every value as text, and a small share of it is dirty.
 These parsers turn text into timestamps, doubles and integers with one fixed
 set of rules, and give NULL for anything outside them instead of failing.
-All of them are plain column expressions (regular expressions plus Spark's
-``try_*`` casts), so they run inside whole-stage code generation.
+All of them are plain column expressions (character checks, one regular
+expression for the rarer timestamp forms, and Spark's ``try_*`` casts and
+strict formatter), so they run inside whole-stage code generation.
 
 Each parser has a DuckDB twin (``*_sql``) that states the same rule as SQL
 text; the DuckDB statements used in tests are built from those twins.
@@ -44,7 +45,8 @@ DATE_TIME_FORMS = (
 CANONICAL_TEXT = "$1$10$14-$2$9$15-$3$8$16 $4$11$17:$5$12$18:$6$13$19 $7"
 CANONICAL_PATTERN = "yyyy-MM-dd HH:mm:ss XXX"
 # Numbers: optional sign, digits with an optional fraction (a leading or a
-# trailing point is allowed) and an optional exponent.
+# trailing point is allowed) and an optional exponent.  The Spark parser
+# checks this with a character whitelist and a cast; the pattern states it.
 DECIMAL_FORM = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Integers: optional sign and digits only.
 INTEGER_FORM = r"^[+-]?\d+$"
