@@ -62,21 +62,29 @@ def _run_until_caught_up(writer, checkpoint: str) -> None:
 
 
 def raw_file_stream(
-    spark: SparkSession, watch_dir: str, table: str, registry: Registry = DEFAULT_REGISTRY
+    spark: SparkSession,
+    watch_dir: str,
+    table: str,
+    registry: Registry = DEFAULT_REGISTRY,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Stream of the rows of ``<table>-*.csv`` files arriving in ``watch_dir``.
 
     Files must carry the registered header (checked against the schema);
-    empty fields become NULL, other values stay text.
+    empty fields become NULL, other values stay text.  With ``archive_dir``
+    Spark moves each file there once its batch is committed, which keeps
+    the watched folder, and so each trigger's listing, small.
     """
     columns = list(registry.columns[table])
-    stream = (
+    reader = (
         spark.readStream.schema(string_schema(columns))
         .options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
         .option("pathGlobFilter", f"{table}-*.csv")
-        .csv(watch_dir)
     )
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    stream = reader.csv(watch_dir)
     return stream.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
 
 
@@ -87,12 +95,16 @@ def load_raw_files_stream(
     checkpoint_root: str,
     tables: tuple[str, ...] = RAW_TABLES,
     registry: Registry = DEFAULT_REGISTRY,
+    archive_dir: str | None = None,
 ) -> None:
-    """Append every newly arrived export file to its raw table, once."""
+    """Append every newly arrived export file to its raw table, once.
+
+    ``archive_dir`` (off by default) lets Spark move loaded files out of the
+    watched folder; see ``raw_file_stream``.
+    """
     for table in tables:
-        writer = raw_file_stream(spark, watch_dir, table, registry).writeStream.format("parquet").option(
-            "path", f"{raw_root}/{table}"
-        )
+        stream = raw_file_stream(spark, watch_dir, table, registry, archive_dir)
+        writer = stream.writeStream.format("parquet").option("path", f"{raw_root}/{table}")
         _run_until_caught_up(writer, f"{checkpoint_root}/{table}")
 
 

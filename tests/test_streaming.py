@@ -29,3 +29,16 @@ def test_csv_stream_loads_each_file_once_across_restarts(spark, tmp_path):
     jobs.load_raw_files_stream(spark, str(watch), raw_root, checkpoints, tables=("merchants",))
     rows = sorted(tuple(r) for r in spark.read.parquet(f"{raw_root}/merchants").collect())
     assert rows == [("s1", "01001", "sao paulo", "SP"), ("s2", "20000", None, "RJ"), ("s3", "30000", "bh", "MG")]
+
+
+def test_loaded_files_can_be_archived(spark, tmp_path):
+    watch, archive = tmp_path / "watched", tmp_path / "archive"
+    watch.mkdir()
+    # A made-up seller for the test.
+    (watch / "merchants-1.csv").write_text(HEADER + "s1,01001,sao paulo,SP\n")
+    raw_root, checkpoints = str(tmp_path / "raw"), str(tmp_path / "checkpoints")
+    jobs.load_raw_files_stream(spark, str(watch), raw_root, checkpoints, tables=("merchants",), archive_dir=str(archive))
+    (watch / "merchants-2.csv").write_text(HEADER + "s2,20000,rio,RJ\n")
+    jobs.load_raw_files_stream(spark, str(watch), raw_root, checkpoints, tables=("merchants",), archive_dir=str(archive))
+    assert spark.read.parquet(f"{raw_root}/merchants").count() == 2
+    assert not (watch / "merchants-1.csv").exists()
