@@ -175,18 +175,30 @@ def with_positions(df: DataFrame, order: list, position_col: str = "position") -
     )
 
 
+# The order each reporting table is presented in, as (column, direction);
+# NULLs sort last.  The leading keys are the reporting order; the trailing
+# keys make it total, so positions are stable.
+REPORTING_ORDER = {
+    "customer_revenue": [("total_revenue", "desc"), ("customer_unique_id", "asc"), ("customer_state", "asc")],
+    "monthly_category_revenue": [("order_month", "asc"), ("total_revenue", "desc"), ("product_category", "asc")],
+    "product_performance": [("order_date", "asc"), ("product_category", "asc"), ("product_id", "asc")],
+    "cohort_retention": [("cohort_month", "asc"), ("month_number", "asc")],
+}
+
+
+def in_reporting_order(table: str, df: DataFrame) -> DataFrame:
+    """A reporting table with a leading ``position`` column in its reporting order."""
+    order = [F.desc_nulls_last(c) if d == "desc" else F.asc_nulls_last(c) for c, d in REPORTING_ORDER[table]]
+    return with_positions(df, order).select("position", *df.columns)
+
+
 def monthly_category_revenue_in_order(revenue: DataFrame) -> DataFrame:
     """Monthly category revenue in reporting order with a ``position``.
 
     Order: month ascending, revenue descending with NULL last, category
     ascending (byte order).
     """
-    order = [
-        F.asc_nulls_last("order_month"),
-        F.desc_nulls_last("total_revenue"),
-        F.asc_nulls_last("product_category"),
-    ]
-    return with_positions(revenue, order).select("position", "order_month", "product_category", "total_revenue")
+    return in_reporting_order("monthly_category_revenue", revenue)
 
 
 # The same results as DuckDB statements (tests compare the two)

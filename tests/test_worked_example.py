@@ -216,3 +216,16 @@ def test_second_run_appends_only_strictly_newer_orders(spark, shop, tmp_path):
     assert sorted(r.order_id for r in stored.collect()) == ["n1", "o1", "o2", "o3", "o4", "o5", "o6"]
     assert stored.where("order_id = 'o4'").first().total_amount == 0.0
     assert append_new_orders(spark, path, orders, payments) == 0
+
+
+def test_reporting_order_positions(shop):
+    cohorts = insights.in_reporting_order("cohort_retention", reporting.cohort_retention(shop["fact"]))
+    rows = [(r.position, r.cohort_month, r.month_number) for r in cohorts.orderBy("position").collect()]
+    assert rows == [
+        (1, dt.date(1970, 1, 1), 0),
+        (2, dt.date(2018, 1, 1), 0),
+        (3, dt.date(2018, 1, 1), 1),
+        (4, dt.date(2018, 3, 1), 0),
+    ]
+    revenue = insights.in_reporting_order("customer_revenue", reporting.customer_revenue(shop["fact"], shop["customers"]))
+    assert [r.total_revenue for r in revenue.orderBy("position").collect()] == [80.75, 9.0, 0.0]
