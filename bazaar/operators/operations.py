@@ -5,7 +5,11 @@
 * ``delivery_delay_monthly``  per purchase month, how many orders were
                               delivered, how many after their estimated
                               date, and the mean days from purchase to
-                              delivery.
+                              delivery;
+* ``freight_by_distance``     order lines, price and freight per band of
+                              distance between the buyer's and the seller's
+                              postcode, from the mean position of each
+                              postcode's points.
 
 One seller may carry a twelfth of all lines, so lines are summed per
 (seller, month) before the seller lookup.
@@ -17,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.dates import utc_date, utc_month
+from bazaar.functions.numeric import STABLE_DECIMALS, great_circle_km, great_circle_km_sql, stable
+from bazaar.functions.parsing import parse_double, parse_double_sql
 from bazaar.operators.order_fact import ORDER_FACT_SQL
 from bazaar.operators.reporting import exact_price, with_ctes
 from bazaar.operators.staging import STAGE_ORDER_ITEMS_SQL, STAGE_ORDERS_SQL
@@ -80,6 +86,100 @@ def delivery_delay_monthly(orders: DataFrame) -> DataFrame:
     )
 
 
+def postcode_centroids(points: DataFrame) -> DataFrame:
+    """Mean latitude and longitude per postcode prefix.
+
+    Points whose coordinates do not parse, or lie outside -90..90 degrees of
+    latitude or -180..180 of longitude, are ignored; a prefix without a
+    valid point has no row.  One prefix may hold a large share of all
+    points, so the means are combined per task before the shuffle.  They
+    are rounded so that they do not depend on the order partitions were
+    combined in.
+    """
+    located = points.select(
+        F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
+        parse_double("geolocation_lat").alias("lat"),
+        parse_double("geolocation_lng").alias("lng"),
+    ).where(F.col("lat").between(-90.0, 90.0) & F.col("lng").between(-180.0, 180.0))
+    return located.groupBy("zip_code_prefix").agg(
+        stable(F.avg("lat")).alias("lat"), stable(F.avg("lng")).alias("lng")
+    )
+
+
+def freight_by_distance(
+    orders: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    points: DataFrame,
+    band_km: int = 100,
+) -> DataFrame:
+    """Order lines, price and freight per band of buyer-to-seller distance.
+
+    The distance is the great-circle distance between the centroids of the
+    buyer's and the seller's postcode prefixes.  ``distance_band_km`` is the
+    band's lower bound (0, ``band_km``, ...).  Every line row counts once:
+    a line whose order, buyer record, seller or either postcode position is
+    unknown falls in the NULL band.  Price and freight are exact sums of the
+    parsed values, 0 when none; ``mean_freight`` is over lines with a freight
+    value.
+
+    Plan: the buyer postcode is attached per order first (orders joined to
+    buyer records), so the order lines, the largest input, are shuffled once
+    on ``order_id`` and summed per (buyer postcode, seller) inside each task
+    before the next shuffle.  Everything after that is keyed by postcode
+    pairs, whose number does not grow with the number of lines.
+    """
+    buyer_zip = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", F.col("customer_zip_code_prefix").alias("buyer_zip")), "customer_id", "left"
+    )
+    lines = items.select(
+        "order_id", "seller_id", exact_price("price").alias("price"), exact_price("freight_value").alias("freight")
+    )
+    per_seller = (
+        lines.join(buyer_zip.select("order_id", "buyer_zip"), "order_id", "left")
+        .groupBy("buyer_zip", "seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("order_lines"),
+            F.sum("price").alias("price"),
+            F.sum("freight").alias("freight"),
+            F.count("freight").alias("freight_values"),
+        )
+    )
+    seller_zip = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("seller_zip"))
+    per_pair = (
+        per_seller.join(seller_zip, "seller_id", "left")
+        .groupBy("buyer_zip", "seller_zip")
+        .agg(
+            F.sum("order_lines").alias("order_lines"),
+            F.sum("price").alias("price"),
+            F.sum("freight").alias("freight"),
+            F.sum("freight_values").alias("freight_values"),
+        )
+    )
+    centroids = postcode_centroids(points)
+    buyer_at = centroids.select(
+        F.col("zip_code_prefix").alias("buyer_zip"), F.col("lat").alias("buyer_lat"), F.col("lng").alias("buyer_lng")
+    )
+    seller_at = centroids.select(
+        F.col("zip_code_prefix").alias("seller_zip"), F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng")
+    )
+    distance = great_circle_km(F.col("buyer_lat"), F.col("buyer_lng"), F.col("seller_lat"), F.col("seller_lng"))
+    band = (F.floor(distance / F.lit(float(band_km))) * F.lit(band_km)).cast("bigint")
+    freight_values = F.sum("freight_values")
+    return (
+        per_pair.join(buyer_at, "buyer_zip", "left")
+        .join(seller_at, "seller_zip", "left")
+        .groupBy(band.alias("distance_band_km"))
+        .agg(
+            F.sum("order_lines").alias("order_lines"),
+            F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("total_price"),
+            F.coalesce(F.sum("freight"), F.lit(0)).cast("double").alias("total_freight"),
+            F.when(freight_values > 0, F.sum("freight").cast("double") / freight_values).alias("mean_freight"),
+        )
+    )
+
+
 # The same results as DuckDB statements (tests compare the two)
 
 SELLER_MONTHLY_REVENUE_SQL = with_ctes(fact=ORDER_FACT_SQL, i=STAGE_ORDER_ITEMS_SQL) + """
@@ -104,3 +204,31 @@ SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_mont
 FROM o WHERE order_purchase_timestamp IS NOT NULL
 GROUP BY 1
 """
+
+# Line by line, without the per-postcode sums of the Spark plan.
+FREIGHT_BY_DISTANCE_SQL = with_ctes(
+    i=STAGE_ORDER_ITEMS_SQL,
+    centroid=(
+        "SELECT zip_code_prefix, "
+        f"round(avg(lat), {STABLE_DECIMALS}) AS lat, round(avg(lng), {STABLE_DECIMALS}) AS lng "
+        "FROM (SELECT geolocation_zip_code_prefix AS zip_code_prefix, "
+        f"{parse_double_sql('geolocation_lat')} AS lat, {parse_double_sql('geolocation_lng')} AS lng "
+        "FROM zip_points) "
+        "WHERE lat BETWEEN -90.0 AND 90.0 AND lng BETWEEN -180.0 AND 180.0 GROUP BY zip_code_prefix"
+    ),
+) + f"""
+SELECT CAST(floor({great_circle_km_sql('cb.lat', 'cb.lng', 'cs.lat', 'cs.lng')} / 100.0) * 100 AS BIGINT)
+    AS distance_band_km,
+  count(*) AS order_lines,
+  CAST(coalesce(sum(TRY_CAST(i.price AS DECIMAL(38, 6))), 0) AS DOUBLE) AS total_price,
+  CAST(coalesce(sum(TRY_CAST(i.freight_value AS DECIMAL(38, 6))), 0) AS DOUBLE) AS total_freight,
+  CAST(sum(TRY_CAST(i.freight_value AS DECIMAL(38, 6))) AS DOUBLE)
+    / NULLIF(count(TRY_CAST(i.freight_value AS DECIMAL(38, 6))), 0) AS mean_freight
+FROM i
+LEFT JOIN order_headers o ON i.order_id = o.order_id
+LEFT JOIN buyer_records b ON o.customer_id = b.customer_id
+LEFT JOIN merchants m ON i.seller_id = m.seller_id
+LEFT JOIN centroid cb ON cb.zip_code_prefix = b.customer_zip_code_prefix
+LEFT JOIN centroid cs ON cs.zip_code_prefix = m.seller_zip_code_prefix
+GROUP BY 1
+"""

@@ -274,6 +274,14 @@ def delivery_delay_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.delivery_delay_monthly(SourceTables(spark, source_dir).orders())
 
 
+def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, price and freight per 100 km band of buyer-to-seller distance."""
+    inputs = SourceTables(spark, source_dir)
+    return operations.freight_by_distance(
+        inputs.orders(), inputs.items(), inputs.customers(), inputs.raw("merchants"), inputs.raw("zip_points")
+    )
+
+
 # estimates ------------------------------------------------------------------------------
 
 
