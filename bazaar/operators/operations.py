@@ -1,4 +1,4 @@
-"""Seller and fulfilment reports.
+"""Seller, fulfilment and payment reports.
 
 * ``seller_monthly_revenue``  units, item revenue and freight per seller and
                               purchase month, with the seller's state;
@@ -9,7 +9,9 @@
 * ``freight_by_distance``     order lines, price and freight per band of
                               distance between the buyer's and the seller's
                               postcode, from the mean position of each
-                              postcode's points.
+                              postcode's points;
+* ``payment_mix_monthly``     payments, orders, value and mean instalments
+                              per purchase month and payment type.
 
 One seller may carry a twelfth of all lines, so lines are summed per
 (seller, month) before the seller lookup.
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.dates import utc_date, utc_month
 from bazaar.functions.numeric import STABLE_DECIMALS, great_circle_km, great_circle_km_sql, stable
-from bazaar.functions.parsing import parse_double, parse_double_sql
+from bazaar.functions.money import strict_money, strict_money_sql
+from bazaar.functions.parsing import parse_double, parse_double_sql, parse_integer, parse_integer_sql
 from bazaar.operators.order_fact import ORDER_FACT_SQL
 from bazaar.operators.reporting import exact_price, with_ctes
 from bazaar.operators.staging import STAGE_ORDER_ITEMS_SQL, STAGE_ORDERS_SQL
@@ -180,6 +183,49 @@ def freight_by_distance(
     )
 
 
+def payment_mix_monthly(purchases: DataFrame, raw_payments: DataFrame) -> DataFrame:
+    """Payments, orders, value and mean instalments per month and payment type.
+
+    ``purchases`` holds ``order_id`` and the filled purchase time of the
+    order fact; payments of an order it lacks form the NULL month.  Every
+    payment row counts, as in the order fact's total.  ``orders`` counts
+    distinct orders paying with that type; ``mean_instalments`` is over
+    payments whose instalment count parses.  A payment value that is not an
+    amount fails the job, as in staging.
+
+    Plan: payments are shuffled once, on ``order_id``, for the month lookup;
+    the per-order step groups on keys that include ``order_id``, so it reuses
+    that partitioning, and the last step is combined per task before its
+    small shuffle.
+    """
+    payments = raw_payments.select(
+        "order_id",
+        "payment_type",
+        strict_money(F.col("payment_value"), what="payment_value").alias("value"),
+        parse_integer(F.col("payment_installments")).alias("instalments"),
+    )
+    months = purchases.select("order_id", utc_month(F.col("order_purchase_timestamp")).alias("order_month"))
+    per_order = (
+        payments.join(months, "order_id", "left")
+        .groupBy("order_month", "payment_type", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("value").alias("value"),
+            F.sum("instalments").alias("instalments"),
+            F.count("instalments").alias("instalment_values"),
+        )
+    )
+    instalment_values = F.sum("instalment_values")
+    return per_order.groupBy("order_month", "payment_type").agg(
+        F.sum("payments").alias("payments"),
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("total_value"),
+        F.when(instalment_values > 0, stable(F.sum("instalments").cast("double") / instalment_values)).alias(
+            "mean_instalments"
+        ),
+    )
+
+
 # The same results as DuckDB statements (tests compare the two)
 
 SELLER_MONTHLY_REVENUE_SQL = with_ctes(fact=ORDER_FACT_SQL, i=STAGE_ORDER_ITEMS_SQL) + """
@@ -232,3 +278,19 @@ LEFT JOIN centroid cb ON cb.zip_code_prefix = b.customer_zip_code_prefix
 LEFT JOIN centroid cs ON cs.zip_code_prefix = m.seller_zip_code_prefix
 GROUP BY 1
 """
+
+PAYMENT_MIX_MONTHLY_SQL = with_ctes(
+    fact=ORDER_FACT_SQL,
+    p=(
+        "SELECT order_id, payment_type, "
+        f"{strict_money_sql('payment_value')} AS value, "
+        f"{parse_integer_sql('payment_installments')} AS instalments FROM order_payments"
+    ),
+) + f"""
+SELECT CAST(date_trunc('month', f.order_purchase_timestamp) AS DATE) AS order_month, p.payment_type,
+  count(*) AS payments, count(DISTINCT p.order_id) AS orders,
+  CAST(coalesce(sum(p.value), 0) AS DOUBLE) AS total_value,
+  round(CAST(sum(p.instalments) AS DOUBLE) / NULLIF(count(p.instalments), 0), {STABLE_DECIMALS}) AS mean_instalments
+FROM p LEFT JOIN fact f ON p.order_id = f.order_id
+GROUP BY 1, 2
+"""

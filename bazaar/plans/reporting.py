@@ -282,6 +282,12 @@ def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, orders, value and mean instalments per purchase month and payment type."""
+    inputs = SourceTables(spark, source_dir)
+    return operations.payment_mix_monthly(inputs.purchases(), inputs.raw("order_payments"))
+
+
 # estimates ------------------------------------------------------------------------------
 
 
