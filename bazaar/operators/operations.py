@@ -11,7 +11,9 @@
                               postcode, from the mean position of each
                               postcode's points;
 * ``payment_mix_monthly``     payments, orders, value and mean instalments
-                              per purchase month and payment type.
+                              per purchase month and payment type;
+* ``seller_delivery_performance``  per seller, orders, delivered orders,
+                              late deliveries and mean delivery days.
 
 One seller may carry a twelfth of all lines, so lines are summed per
 (seller, month) before the seller lookup.
@@ -226,6 +228,50 @@ def payment_mix_monthly(purchases: DataFrame, raw_payments: DataFrame) -> DataFr
     )
 
 
+def seller_delivery_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Orders, deliveries, late deliveries and mean delivery days per seller.
+
+    An order counts once for each seller with a line in it, however many
+    lines that is; an order missing from ``orders`` counts as not
+    delivered.  Delivered and late follow ``delivery_delay_monthly``; the
+    mean is over orders whose purchase and delivery times are both known.
+    ``seller_state`` is NULL for a seller missing from the seller table.
+
+    Plan: lines are shuffled once, on ``order_id``, to meet their order; the
+    (seller, order) step groups on keys containing ``order_id`` and adds no
+    exchange; the per-seller sums are combined per task, so a seller with a
+    large share of all lines costs one row per task in the last shuffle.
+    """
+    delivered = F.col("order_delivered_customer_date")
+    timed = orders.select(
+        "order_id",
+        delivered.isNotNull().alias("delivered"),
+        (delivered.isNotNull() & (utc_date(delivered) > utc_date(F.col("order_estimated_delivery_date")))).alias(
+            "late"
+        ),
+        (F.unix_seconds(delivered) - F.unix_seconds(F.col("order_purchase_timestamp"))).alias("seconds"),
+    )
+    per_order = (
+        items.select("order_id", "seller_id")
+        .join(timed, "order_id", "left")
+        .groupBy("seller_id", "order_id")
+        .agg(
+            F.max(F.coalesce(F.col("delivered"), F.lit(False))).alias("delivered"),
+            F.max(F.coalesce(F.col("late"), F.lit(False))).alias("late"),
+            F.max("seconds").alias("seconds"),
+        )
+    )
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("delivered")).alias("delivered_orders"),
+        F.count_if(F.col("late")).alias("late_deliveries"),
+        (F.sum("seconds") / (F.count("seconds") * F.lit(_SECONDS_PER_DAY))).alias("mean_delivery_days"),
+    )
+    return per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").select(
+        "seller_id", "seller_state", "orders", "delivered_orders", "late_deliveries", "mean_delivery_days"
+    )
+
+
 # The same results as DuckDB statements (tests compare the two)
 
 SELLER_MONTHLY_REVENUE_SQL = with_ctes(fact=ORDER_FACT_SQL, i=STAGE_ORDER_ITEMS_SQL) + """
@@ -294,3 +340,19 @@ SELECT CAST(date_trunc('month', f.order_purchase_timestamp) AS DATE) AS order_mo
 FROM p LEFT JOIN fact f ON p.order_id = f.order_id
 GROUP BY 1, 2
 """
+
+SELLER_DELIVERY_PERFORMANCE_SQL = with_ctes(
+    o=STAGE_ORDERS_SQL, l="SELECT DISTINCT order_id, seller_id FROM order_lines"
+) + """
+SELECT l.seller_id, m.seller_state, count(*) AS orders,
+  count(o.order_delivered_customer_date) AS delivered_orders,
+  CAST(count_if(o.order_delivered_customer_date IS NOT NULL
+    AND CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE)) AS BIGINT)
+    AS late_deliveries,
+  CAST(sum(epoch(o.order_delivered_customer_date) - epoch(o.order_purchase_timestamp)) AS DOUBLE)
+    / (count(epoch(o.order_delivered_customer_date) - epoch(o.order_purchase_timestamp)) * CAST(86400 AS DOUBLE))
+    AS mean_delivery_days
+FROM l LEFT JOIN o ON l.order_id = o.order_id
+LEFT JOIN merchants m ON l.seller_id = m.seller_id
+GROUP BY 1, 2
+"""

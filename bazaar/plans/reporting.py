@@ -288,6 +288,12 @@ def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.payment_mix_monthly(inputs.purchases(), inputs.raw("order_payments"))
 
 
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, deliveries, late deliveries and mean delivery days per seller."""
+    inputs = SourceTables(spark, source_dir)
+    return operations.seller_delivery_performance(inputs.orders(), inputs.items(), inputs.raw("merchants"))
+
+
 # estimates ------------------------------------------------------------------------------
 
 
