@@ -13,7 +13,9 @@
 * ``payment_mix_monthly``     payments, orders, value and mean instalments
                               per purchase month and payment type;
 * ``seller_delivery_performance``  per seller, orders, delivered orders,
-                              late deliveries and mean delivery days.
+                              late deliveries and mean delivery days;
+* ``review_response_monthly`` per month of review creation, reviews, their
+                              mean score and the mean hours until answered.
 
 One seller may carry a twelfth of all lines, so lines are summed per
 (seller, month) before the seller lookup.
@@ -30,9 +32,10 @@ from bazaar.functions.money import strict_money, strict_money_sql
 from bazaar.functions.parsing import parse_double, parse_double_sql, parse_integer, parse_integer_sql
 from bazaar.operators.order_fact import ORDER_FACT_SQL
 from bazaar.operators.reporting import exact_price, with_ctes
-from bazaar.operators.staging import STAGE_ORDER_ITEMS_SQL, STAGE_ORDERS_SQL
+from bazaar.operators.staging import STAGE_ORDER_ITEMS_SQL, STAGE_ORDERS_SQL, STAGE_REVIEWS_SQL
 
 _SECONDS_PER_DAY = 86400.0
+_SECONDS_PER_HOUR = 3600.0
 
 
 def seller_monthly_revenue(purchases: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -272,6 +275,35 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame, sellers: Da
     )
 
 
+def review_response_monthly(reviews: DataFrame) -> DataFrame:
+    """Reviews, mean score and mean hours to answer per month of creation.
+
+    A review is one (``order_id``, ``review_id``) pair, however many times
+    the export repeats it.  Reviews whose creation time does not parse form
+    the NULL month.  ``mean_score`` is over reviews with a readable score
+    (no range check, as in staging); ``mean_answer_hours`` over reviews with
+    both times known, as the exact sum of seconds divided once.
+
+    Plan: repeats are collapsed by a group on the review key, combined per
+    task before its shuffle, so a review repeated many times costs one row
+    per task; the monthly sums are combined per task as well.
+    """
+    created = F.col("review_creation_date")
+    answered = F.col("review_answer_timestamp")
+    per_review = reviews.groupBy("order_id", "review_id").agg(
+        F.max("review_score").alias("score"), F.max(created).alias("created"), F.max(answered).alias("answered")
+    )
+    seconds = F.unix_seconds(F.col("answered")) - F.unix_seconds(F.col("created"))
+    scored = F.count("score")
+    return per_review.groupBy(utc_month(F.col("created")).alias("review_month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        scored.alias("scored_reviews"),
+        F.when(scored > 0, stable(F.sum("score").cast("double") / scored)).alias("mean_score"),
+        F.count("answered").alias("answered_reviews"),
+        (F.sum(seconds) / (F.count(seconds) * F.lit(_SECONDS_PER_HOUR))).alias("mean_answer_hours"),
+    )
+
+
 # The same results as DuckDB statements (tests compare the two)
 
 SELLER_MONTHLY_REVENUE_SQL = with_ctes(fact=ORDER_FACT_SQL, i=STAGE_ORDER_ITEMS_SQL) + """
@@ -356,3 +388,20 @@ FROM l LEFT JOIN o ON l.order_id = o.order_id
 LEFT JOIN merchants m ON l.seller_id = m.seller_id
 GROUP BY 1, 2
 """
+
+REVIEW_RESPONSE_MONTHLY_SQL = with_ctes(
+    r=STAGE_REVIEWS_SQL,
+    one=(
+        "SELECT order_id, review_id, max(review_score) AS score, max(review_creation_date) AS created, "
+        "max(review_answer_timestamp) AS answered FROM r GROUP BY order_id, review_id"
+    ),
+) + f"""
+SELECT CAST(date_trunc('month', created) AS DATE) AS review_month,
+  count(*) AS reviews, count(score) AS scored_reviews,
+  round(CAST(sum(score) AS DOUBLE) / NULLIF(count(score), 0), {STABLE_DECIMALS}) AS mean_score,
+  count(answered) AS answered_reviews,
+  CAST(sum(epoch(answered) - epoch(created)) AS DOUBLE)
+    / (count(epoch(answered) - epoch(created)) * CAST(3600 AS DOUBLE)) AS mean_answer_hours
+FROM one
+GROUP BY 1
+"""

@@ -294,6 +294,11 @@ def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFra
     return operations.seller_delivery_performance(inputs.orders(), inputs.items(), inputs.raw("merchants"))
 
 
+def review_response_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, mean score and mean hours to answer per month of review creation."""
+    return operations.review_response_monthly(SourceTables(spark, source_dir).reviews())
+
+
 # estimates ------------------------------------------------------------------------------
 
 
