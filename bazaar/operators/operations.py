@@ -10,6 +10,8 @@
                               distance between the buyer's and the seller's
                               postcode, from the mean position of each
                               postcode's points;
+* ``freight_between_states``  order lines, price and freight per pair of
+                              buyer state and seller state;
 * ``payment_mix_monthly``     payments, orders, value and mean instalments
                               per purchase month and payment type;
 * ``seller_delivery_performance``  per seller, orders, delivered orders,
@@ -23,7 +25,7 @@ One seller may carry a twelfth of all lines, so lines are summed per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.dates import utc_date, utc_month
@@ -114,6 +116,59 @@ def postcode_centroids(points: DataFrame) -> DataFrame:
     )
 
 
+def lines_by_buyer_and_seller(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, buyer_key: str, sellers: DataFrame, seller_key: str
+) -> DataFrame:
+    """Order lines, exact price and freight per (buyer attribute, seller attribute).
+
+    ``buyer_key`` is a column of ``customers`` (one row per ``customer_id``)
+    and ``seller_key`` one of ``sellers`` (one row per ``seller_id``).  Every
+    line row counts once; an unknown order, buyer record or seller gives a
+    NULL key.  Returns ``order_lines``, ``price``, ``freight`` (decimal sums)
+    and ``freight_values`` (lines with a freight value).
+
+    The buyer attribute is attached per order first (orders joined to buyer
+    records), so the lines, the largest input, are shuffled once on
+    ``order_id`` and summed per (buyer attribute, seller) inside each task
+    before the next shuffle.
+    """
+    buyer = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", buyer_key), "customer_id", "left"
+    )
+    lines = items.select(
+        "order_id", "seller_id", exact_price("price").alias("price"), exact_price("freight_value").alias("freight")
+    )
+    per_seller = (
+        lines.join(buyer.select("order_id", buyer_key), "order_id", "left")
+        .groupBy(buyer_key, "seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("order_lines"),
+            F.sum("price").alias("price"),
+            F.sum("freight").alias("freight"),
+            F.count("freight").alias("freight_values"),
+        )
+    )
+    return (
+        per_seller.join(sellers.select("seller_id", seller_key), "seller_id", "left")
+        .groupBy(buyer_key, seller_key)
+        .agg(
+            F.sum("order_lines").alias("order_lines"),
+            F.sum("price").alias("price"),
+            F.sum("freight").alias("freight"),
+            F.sum("freight_values").alias("freight_values"),
+        )
+    )
+
+
+def _freight_totals(freight_values: Column) -> list[Column]:
+    return [
+        F.sum("order_lines").alias("order_lines"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("total_price"),
+        F.coalesce(F.sum("freight"), F.lit(0)).cast("double").alias("total_freight"),
+        F.when(freight_values > 0, F.sum("freight").cast("double") / freight_values).alias("mean_freight"),
+    ]
+
+
 def freight_by_distance(
     orders: DataFrame,
     items: DataFrame,
@@ -138,32 +193,9 @@ def freight_by_distance(
     before the next shuffle.  Everything after that is keyed by postcode
     pairs, whose number does not grow with the number of lines.
     """
-    buyer_zip = orders.select("order_id", "customer_id").join(
-        customers.select("customer_id", F.col("customer_zip_code_prefix").alias("buyer_zip")), "customer_id", "left"
-    )
-    lines = items.select(
-        "order_id", "seller_id", exact_price("price").alias("price"), exact_price("freight_value").alias("freight")
-    )
-    per_seller = (
-        lines.join(buyer_zip.select("order_id", "buyer_zip"), "order_id", "left")
-        .groupBy("buyer_zip", "seller_id")
-        .agg(
-            F.count(F.lit(1)).alias("order_lines"),
-            F.sum("price").alias("price"),
-            F.sum("freight").alias("freight"),
-            F.count("freight").alias("freight_values"),
-        )
-    )
-    seller_zip = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("seller_zip"))
-    per_pair = (
-        per_seller.join(seller_zip, "seller_id", "left")
-        .groupBy("buyer_zip", "seller_zip")
-        .agg(
-            F.sum("order_lines").alias("order_lines"),
-            F.sum("price").alias("price"),
-            F.sum("freight").alias("freight"),
-            F.sum("freight_values").alias("freight_values"),
-        )
+    per_pair = lines_by_buyer_and_seller(
+        orders, items, customers.withColumnRenamed("customer_zip_code_prefix", "buyer_zip"), "buyer_zip",
+        sellers.withColumnRenamed("seller_zip_code_prefix", "seller_zip"), "seller_zip",
     )
     centroids = postcode_centroids(points)
     buyer_at = centroids.select(
@@ -174,18 +206,28 @@ def freight_by_distance(
     )
     distance = great_circle_km(F.col("buyer_lat"), F.col("buyer_lng"), F.col("seller_lat"), F.col("seller_lng"))
     band = (F.floor(distance / F.lit(float(band_km))) * F.lit(band_km)).cast("bigint")
-    freight_values = F.sum("freight_values")
     return (
         per_pair.join(buyer_at, "buyer_zip", "left")
         .join(seller_at, "seller_zip", "left")
         .groupBy(band.alias("distance_band_km"))
-        .agg(
-            F.sum("order_lines").alias("order_lines"),
-            F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("total_price"),
-            F.coalesce(F.sum("freight"), F.lit(0)).cast("double").alias("total_freight"),
-            F.when(freight_values > 0, F.sum("freight").cast("double") / freight_values).alias("mean_freight"),
-        )
+        .agg(*_freight_totals(F.sum("freight_values")))
+    )
+
+
+def freight_between_states(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Order lines, price and freight per (buyer state, seller state).
+
+    Every line row counts once; an unknown order, buyer record or seller,
+    or a NULL state, gives a NULL state.  Price and freight are exact sums,
+    0 when none; ``mean_freight`` is over lines with a freight value.  The
+    plan is that of ``lines_by_buyer_and_seller``; the result has one row per
+    state pair.
+    """
+    per_pair = lines_by_buyer_and_seller(
+        orders, items, customers.withColumnRenamed("customer_state", "buyer_state"), "buyer_state",
+        sellers, "seller_state",
     )
+    return per_pair.groupBy("buyer_state", "seller_state").agg(*_freight_totals(F.sum("freight_values")))
 
 
 def payment_mix_monthly(purchases: DataFrame, raw_payments: DataFrame) -> DataFrame:
@@ -405,3 +447,17 @@ SELECT CAST(date_trunc('month', created) AS DATE) AS review_month,
 FROM one
 GROUP BY 1
 """
+
+FREIGHT_BETWEEN_STATES_SQL = with_ctes(i=STAGE_ORDER_ITEMS_SQL) + """
+SELECT b.customer_state AS buyer_state, m.seller_state,
+  count(*) AS order_lines,
+  CAST(coalesce(sum(TRY_CAST(i.price AS DECIMAL(38, 6))), 0) AS DOUBLE) AS total_price,
+  CAST(coalesce(sum(TRY_CAST(i.freight_value AS DECIMAL(38, 6))), 0) AS DOUBLE) AS total_freight,
+  CAST(sum(TRY_CAST(i.freight_value AS DECIMAL(38, 6))) AS DOUBLE)
+    / NULLIF(count(TRY_CAST(i.freight_value AS DECIMAL(38, 6))), 0) AS mean_freight
+FROM i
+LEFT JOIN order_headers o ON i.order_id = o.order_id
+LEFT JOIN buyer_records b ON o.customer_id = b.customer_id
+LEFT JOIN merchants m ON i.seller_id = m.seller_id
+GROUP BY 1, 2
+"""

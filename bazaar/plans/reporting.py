@@ -282,6 +282,12 @@ def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def freight_between_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, price and freight per pair of buyer state and seller state."""
+    inputs = SourceTables(spark, source_dir)
+    return operations.freight_between_states(inputs.orders(), inputs.items(), inputs.customers(), inputs.raw("merchants"))
+
+
 def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments, orders, value and mean instalments per purchase month and payment type."""
     inputs = SourceTables(spark, source_dir)

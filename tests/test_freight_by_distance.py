@@ -1,4 +1,4 @@
-"""Freight by distance band on a few rows worked out by hand.
+"""Freight by distance band and between states on a few rows worked out by hand.
 
 All rows are made up for the test.  Postcode A holds many points (a hot
 key) plus one unparseable and one out-of-range point; postcode B lies one
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.numeric import EARTH_RADIUS_KM, great_circle_km
 from bazaar.operators import staging
-from bazaar.operators.operations import freight_by_distance, postcode_centroids
+from bazaar.operators.operations import freight_between_states, freight_by_distance, postcode_centroids
 from bazaar.sources.registry import RAW_COLUMNS
 
 
@@ -104,3 +104,24 @@ def test_band_width_is_a_parameter(tables):
     assert sorted((r["distance_band_km"] is None, r["distance_band_km"] or 0) for r in result.collect()) == [
         (False, 0), (False, 100), (True, 0)
     ]
+
+
+def test_freight_between_states_keeps_unknown_states(spark):
+    buyers = [{"customer_id": "c1", "customer_state": "SP"}, {"customer_id": "c2", "customer_state": None}]
+    sellers = [{"seller_id": "s1", "seller_state": "RJ"}]
+    orders = [{"order_id": "o1", "customer_id": "c1"}, {"order_id": "o2", "customer_id": "c2"}]
+    lines = [
+        {"order_id": "o1", "order_item_id": "1", "seller_id": "s1", "price": "10.00", "freight_value": "3.00"},
+        {"order_id": "o1", "order_item_id": "2", "seller_id": "s1", "price": "5.00", "freight_value": "1.00"},
+        {"order_id": "o2", "order_item_id": "1", "seller_id": "s1", "price": "2.00", "freight_value": "n/a"},
+        {"order_id": "o_missing", "order_item_id": "1", "seller_id": "s_unknown", "price": "1.00", "freight_value": "1.00"},
+    ]
+    result = freight_between_states(
+        staging.stage_orders(_raw(spark, "order_headers", orders)),
+        staging.stage_order_items(_raw(spark, "order_lines", lines)),
+        staging.stage_customers(_raw(spark, "buyer_records", buyers)),
+        _raw(spark, "merchants", sellers),
+    )
+    rows = {(r["buyer_state"], r["seller_state"]): (r["order_lines"], r["total_price"], r["total_freight"], r["mean_freight"])
+            for r in result.collect()}
+    assert rows == {("SP", "RJ"): (2, 15.0, 4.0, 2.0), (None, "RJ"): (1, 2.0, 0.0, None), (None, None): (1, 1.0, 1.0, 1.0)}
