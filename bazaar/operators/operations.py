@@ -371,7 +371,8 @@ FROM o WHERE order_purchase_timestamp IS NOT NULL
 GROUP BY 1
 """
 
-# Line by line, without the per-postcode sums of the Spark plan.
+# Line by line, without the per-postcode sums of the Spark plan; for the
+# default band width of 100 km.
 FREIGHT_BY_DISTANCE_SQL = with_ctes(
     i=STAGE_ORDER_ITEMS_SQL,
     centroid=(
