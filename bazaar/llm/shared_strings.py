@@ -17,6 +17,9 @@ least of a window.)  Then:
    Strings are compared by hash and then byte by byte.
 4. What the buckets found returns to the texts, which drop the covered bytes.
 
+A text that a smaller id has as a whole is removed as such and takes no part in
+steps 2 and 3, so that large groups of copies cost no more than one text there.
+
 Rows between the steps carry packed arrays, one per bucket and portion of text.
 The number of buckets follows from the size of the table, so that a bucket fits
 into the memory of a task at any size.
@@ -29,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +43,22 @@ LENGTH = 50
 GRAM = 20
 BUCKET_BYTES = 16 << 20
 PORTION = 1 << 19
+#: Samples are told apart by so many bits; chance matches cost work, not correctness.
+HASH_BITS = np.uint64((1 << 48) - 1)
 PACKED = "bucket int, docs binary, counts binary, places binary, values binary"
 
 
 def planes(values: np.ndarray) -> bytes:
-    """The bytes of an array with all first bytes first, then all second ones: small numbers compress well so."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """The bytes of an array, compressed, with all first bytes first, then all second ones: so they pack best."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+    return np.ascontiguousarray(byte_rows(data, np.dtype(kind).itemsize)).reshape(-1).view(kind)
+
+
+def byte_rows(data: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T
 
 
 def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
@@ -90,6 +99,15 @@ def homes(docs: np.ndarray, count: int) -> np.ndarray:
     return docs[:, 1] % count
 
 
+def keys(docs: np.ndarray) -> np.ndarray:
+    """One number for the id and digest of each document."""
+    return mix(np.ascontiguousarray(docs[:, 0]).view(np.uint64)) ^ np.ascontiguousarray(docs[:, 1]).view(np.uint64)
+
+
+def text_keys(texts: pa.Table) -> np.ndarray:
+    return keys(np.stack([texts["id"].to_numpy(), texts["digest"].to_numpy()], axis=1))
+
+
 def home(count: int):
     return F.pmod(F.xxhash64("text"), F.lit(count)).cast("int")
 
@@ -115,7 +133,7 @@ class Strings:
                 inside = (places + self.gram <= bounds[rows + 1]) & (np.diff(bounds)[rows] >= self.length)
                 places, rows = places[inside], rows[inside]
                 docs = np.stack([piece["id"].to_numpy(), piece["digest"].to_numpy()], axis=1)
-                held.append((docs[rows], places - bounds[rows], hashes[places]))
+                held.append((docs[rows], places - bounds[rows], hashes[places] & HASH_BITS))
                 if sum(len(x[1]) for x in held) >= PORTION:
                     yield self.by_hash(held)
                     held = []
@@ -136,21 +154,30 @@ class Strings:
         kept = np.sort(order[np.repeat(several, np.diff(np.append(first, len(order))))])
         return pa.Table.from_batches([packed(homes(docs[kept], self.buckets), docs[kept], places[kept], hashes[kept])])
 
-    def located(self, texts: pa.Table, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bytes and bounds of texts, and the row of each entry's document."""
-        data, bounds = text_bytes(texts["text"].combine_chunks())
-        own = np.stack([texts["id"].to_numpy(), texts["digest"].to_numpy()], axis=1)
-        order = np.lexsort((own[:, 1], own[:, 0]))
-        kind = np.dtype([("id", np.int64), ("digest", np.int64)])
-        rows = np.searchsorted(np.ascontiguousarray(own[order]).view(kind)[:, 0], np.ascontiguousarray(docs).view(kind)[:, 0]) if len(docs) else np.zeros(0, np.int64)
-        return data, bounds, order[rows]
+    def located(self, texts: pa.Table, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each entry's document, and flags of the entries whose document is among the texts."""
+        own, wanted = text_keys(texts), keys(docs)
+        order = np.argsort(own)
+        rows = order[np.minimum(np.searchsorted(own[order], wanted), len(own) - 1)]
+        return rows, own[rows] == wanted
+
+    def copies(self, texts: pa.Table) -> np.ndarray:
+        """Flags of the texts that a smaller id has as a whole; equal texts always lie in one bucket."""
+        first: dict[bytes, int] = {}
+        rows = list(zip(texts["text"].cast(pa.binary()).to_pylist(), texts["id"].to_pylist(), strict=True))
+        for text, own in rows:
+            first[text] = min(own, first.get(text, own))
+        return np.array([first[text] < own for text, own in rows], bool)
 
     def surroundings(self, texts: pa.Table, entries: pa.Table) -> pa.Table:
-        """Step 2: the bytes around each shared sample, packed by its hash."""
+        """Step 2: the bytes around each shared sample, packed by its hash.  Whole copies need no look at theirs."""
+        texts = texts.filter(pa.array(~self.copies(texts)))
         docs, places, hashes = unpacked(entries, np.uint64)
         if not len(docs) or not len(texts):
             return pa.Table.from_batches([packed(np.zeros(0, np.int64), docs[:0], places[:0], hashes[:0])])
-        data, bounds, rows = self.located(texts, docs)
+        rows, known = self.located(texts, docs)
+        docs, places, hashes, rows = docs[known], places[known], hashes[known], rows[known]
+        data, bounds = text_bytes(texts["text"].combine_chunks())
         padded = np.concatenate([np.zeros(self.before, np.uint8), data, np.zeros(self.length, np.uint8)])
         at = bounds[rows] + places
         around = np.lib.stride_tricks.sliding_window_view(padded, self.before + self.length)[at]
@@ -198,34 +225,39 @@ class Strings:
         return pa.Table.from_batches([packed(homes(docs[kept], self.buckets), docs[kept], places[kept], found[kept])])
 
     def cut(self, texts: pa.Table, entries: pa.Table) -> pa.Table:
-        """Step 4: what is left of each text."""
+        """Step 4: what is left of each text.  Repeated rows are worked out once."""
+        _, first, row = np.unique(text_keys(texts), return_index=True, return_inverse=True)
+        ids, texts = texts["doc_id"], texts.take(first)
         docs, places, found = unpacked(entries, np.uint64)
-        data, bounds, rows = self.located(texts, docs)
+        data, bounds = text_bytes(texts["text"].combine_chunks())
+        rows = self.located(texts, docs)[0] if len(docs) else np.zeros(0, np.int64)
         starts = np.zeros(len(data), bool)
         at = bounds[rows] + places
         for back in range(self.before + 1):
             starts[at[(found >> np.uint64(back)) & np.uint64(1) == 1] - back] = True
         starts = np.flatnonzero(starts)
         removed = covered(len(data), starts, starts + self.length)
+        sizes = np.diff(bounds)
+        removed |= np.repeat(self.copies(texts) & (sizes >= self.length), sizes)
         opening = removed.copy()
         opening[1:] &= ~removed[:-1]
-        first = bounds[:-1][np.diff(bounds) > 0]
+        first = bounds[:-1][sizes > 0]
         opening[first] = removed[first]
         kept = [data[a:b][~removed[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        return pa.table({
-            "doc_id": texts["doc_id"],
-            "n_bytes": np.diff(bounds),
+        left = pa.table({
+            "n_bytes": sizes,
             "n_removed": row_sums(removed, bounds),
             "n_spans": row_sums(opening, bounds),
             "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept],
             "kept": pa.array(kept, pa.binary()),
         })
+        return left.take(row).add_column(0, "doc_id", ids)
 
 
 def unpacked_rows(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Like ``unpacked``, with ``width`` bytes as the value of each entry."""
-    docs, places, _ = unpacked(table.set_column(4, "values", pa.array([b""] * len(table), pa.binary())), np.uint8)
-    return docs, places, np.concatenate([np.frombuffer(x.as_py(), np.uint8).reshape(width, -1).T for x in table["values"]])
+    docs, places, _ = unpacked(table.set_column(4, "values", pa.array([zstandard.compress(b"")] * len(table), pa.binary())), np.uint8)
+    return docs, places, np.concatenate([byte_rows(x.as_py(), width) for x in table["values"]])
 
 
 def remove_shared_strings(
