@@ -275,7 +275,8 @@ def remove_shared_strings(
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", row_id().alias("id"), text.alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    steps = Strings(length, gram, size // BUCKET_BYTES + 1)
+    buckets = max(size // BUCKET_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    steps = Strings(length, gram, buckets)
     texts = texts.select("doc_id", "id", F.xxhash64("text").alias("digest"), "text")
 
     def shared(table: pa.Table) -> pa.Table:
