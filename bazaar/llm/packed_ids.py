@@ -3,7 +3,7 @@
 Texts are encoded in ascending ``doc_id`` order, an end id follows each, and
 the ids are packed with Simple-8b: a 64-bit word holds a 4-bit selector and as
 many ids of equal width as fit into the other 60 bits.  An id over 60 bits is
-escaped: selector 15, then a word with the id itself.
+escaped: selector 15 and its place in a list of such ids.
 
 The packed words are rows of a Parquet table, so that a lost or repeated task
 never leaves half a file behind.  One row holds a run of documents:
@@ -11,6 +11,7 @@ never leaves half a file behind.  One row holds a run of documents:
 * ``part``, ``run``      order of the rows; ids go on from one to the next
 * ``doc_ids``, ``sizes`` the documents and how many ids each has
 * ``offsets``            where each block of ``BLOCK`` ids begins, in words
+* ``escapes``            ids over 60 bits, as little-endian words
 * ``words``              the packed words, little-endian
 
 Blocks start on a word of their own, so all blocks of a row are decoded side by
@@ -39,6 +40,7 @@ from bazaar.session import new_work_dir
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK = 1024
+ROW_BYTES = 4 << 20
 KEPT_WORDS = 1_000_000
 ESCAPE = 15
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)
@@ -49,7 +51,9 @@ LETTER = byte_set([*range(65, 91), *range(97, 123)])
 SOLID = byte_set(range(33, 127))
 ASCII = byte_set(range(128))
 TWO_BYTES = byte_set(range(0xC3, 0xE0))
-FILE_SCHEMA = "part int, run int, doc_ids array<long>, sizes array<long>, offsets array<int>, n_ids long, words binary"
+#: First bytes of accented Latin letters; second bytes 97 and B7 may be signs.
+LATIN = byte_set(range(0xC3, 0xC9))
+FILE_SCHEMA = "part int, run int, doc_ids array<long>, sizes array<long>, offsets array<int>, n_ids long, escapes binary, words binary"
 FILE_TYPES = {
     "part": pa.int32(),
     "run": pa.int32(),
@@ -57,6 +61,7 @@ FILE_TYPES = {
     "sizes": pa.list_(pa.int64()),
     "offsets": pa.list_(pa.int32()),
     "n_ids": pa.int64(),
+    "escapes": pa.binary(),
     "words": pa.binary(),
 }
 
@@ -77,7 +82,9 @@ def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     before, here = data[:-1], data[1:]
     visible = SOLID[before]
     visible[1:] |= (before[1:] >= 0x80) & TWO_BYTES[data[:-2]]
-    cut[1:] = (LETTER[before] & (ASCII & ~LETTER)[here]) | (visible & (SPACE | BREAK)[here])
+    letter = LETTER[before]
+    letter[1:] |= LATIN[data[:-2]] & (before[1:] >= 0x80) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+    cut[1:] = (letter & (ASCII & ~LETTER)[here]) | (visible & (SPACE | BREAK)[here])
     cut[1:] |= BREAK[before] & (SOLID | TWO_BYTES)[here]
     rows = bounds[:-1]
     cut[rows[rows < len(data)]] = True
@@ -132,8 +139,8 @@ def load_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def pack(ids: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarray]:
-    """Packed words of ``ids`` (unsigned) and the first word of each block."""
+def pack(ids: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Packed words of ``ids`` (unsigned), the first word of each block, and the escaped ids."""
     ids = ids.astype(np.uint64)
     size = len(ids)
     ends = np.minimum(np.arange(0, size, block) + block, size)
@@ -169,55 +176,46 @@ def pack(ids: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarray]:
     first, owner = first[order], owner[order]
     selectors = choice[first]
     taken = np.minimum(counts[selectors], ends[owner] - first)
-    slots = 1 + (selectors == ESCAPE)
-    place = np.cumsum(slots) - slots
-    words = np.zeros(int(slots.sum()), np.uint64)
-    words[place] = selectors.astype(np.uint64) << np.uint64(60)
-    for selector in np.unique(selectors):
+    words = selectors.astype(np.uint64) << np.uint64(60)
+    escaped = np.flatnonzero(selectors == ESCAPE)
+    words[escaped] |= np.arange(len(escaped), dtype=np.uint64)
+    for selector in np.unique(selectors[selectors != ESCAPE]):
         own = np.flatnonzero(selectors == selector)
-        if selector == ESCAPE:
-            words[place[own] + 1] = ids[first[own]]
-            continue
         for slot in range(COUNTS[selector]):
             own = own[taken[own] > slot]
-            words[place[own]] |= ids[first[own] + slot] << np.uint64(slot * WIDTHS[selector])
-    return words, place[np.searchsorted(first, np.arange(0, size, block))]
+            words[own] |= ids[first[own] + slot] << np.uint64(slot * WIDTHS[selector])
+    return words, np.searchsorted(first, np.arange(0, size, block)), ids[first[escaped]]
 
 
-def unpack(words: np.ndarray, offsets: np.ndarray, size: int, block: int = BLOCK) -> np.ndarray:
+def unpack(words: np.ndarray, offsets: np.ndarray, escapes: np.ndarray, size: int, block: int = BLOCK) -> np.ndarray:
     """The ``size`` ids of packed words, all blocks at once."""
+    selectors = (words >> np.uint64(60)).astype(np.int64)
+    counts = np.append(COUNTS, [1, 1])[selectors]
+    owner = np.repeat(np.arange(len(offsets)), np.diff(np.append(offsets, len(words))))
+    before = np.cumsum(counts) - counts
+    starts = before - before[offsets][owner] + owner * block
+    taken = np.minimum(counts, np.minimum((owner + 1) * block, size) - starts)
     ids = np.zeros(size, np.uint64)
-    at, out = offsets.astype(np.int64), np.arange(0, size, block)
-    ends = np.minimum(out + block, size)
-    counts = np.append(COUNTS, [1, 1])
-    while len(at):
-        selectors = (words[at] >> np.uint64(60)).astype(np.int64)
-        for selector in np.unique(selectors):
-            own = selectors == selector
-            if selector == ESCAPE:
-                ids[out[own]] = words[at[own] + 1]
-                continue
-            width = np.uint64(WIDTHS[selector])
-            slots = np.arange(COUNTS[selector])
-            places = out[own][:, None] + slots
-            values = (words[at[own]][:, None] >> (slots.astype(np.uint64) * width)) & np.uint64((1 << int(width)) - 1)
-            inside = places < ends[own][:, None]
-            ids[places[inside]] = values[inside]
-        out = out + counts[selectors]
-        at = at + 1 + (selectors == ESCAPE)
-        going = out < ends
-        at, out, ends = at[going], out[going], ends[going]
+    for selector in np.unique(selectors):
+        own = np.flatnonzero(selectors == selector)
+        if selector == ESCAPE:
+            ids[starts[own]] = escapes[words[own] & np.uint64((1 << 60) - 1)]
+            continue
+        width = int(WIDTHS[selector])
+        for slot in range(COUNTS[selector]):
+            own = own[taken[own] > slot]
+            ids[starts[own] + slot] = (words[own] >> np.uint64(slot * width)) & np.uint64((1 << width) - 1)
     return ids
 
 
 def _pack_batches(path: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder, run, part = load_encoder(path), 0, TaskContext.get().partitionId()
     for batch in batches:
-        for piece in pieces(batch, "text"):
+        for piece in pieces(batch, "text", ROW_BYTES):
             ids, sizes = encoder.encode(piece.column("text"))
             ids = np.insert(ids, np.cumsum(sizes), end_id)
-            words, offsets = pack(ids)
-            row = [part, run, piece.column("doc_id").to_pylist(), sizes + 1, offsets, len(ids), words.tobytes()]
+            words, offsets, escapes = pack(ids)
+            row = [part, run, piece.column("doc_id").to_pylist(), sizes + 1, offsets, len(ids), escapes.tobytes(), words.tobytes()]
             yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, FILE_TYPES.values(), strict=True)], names=list(FILE_TYPES))
             run += 1
 
@@ -237,7 +235,8 @@ def write_ids(docs: DataFrame, folder: str, vocabulary: str | None = None, end_i
 def _read_batches(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            ids = unpack(np.frombuffer(row["words"], np.uint64), np.array(row["offsets"]), row["n_ids"]).astype("<u4")
+            words, escapes = (np.frombuffer(row[name], np.uint64) for name in ("words", "escapes"))
+            ids = unpack(words, np.array(row["offsets"], np.int64), escapes, row["n_ids"]).astype("<u4")
             cuts = np.concatenate([[0], np.cumsum(row["sizes"])])
             size = len(row["doc_ids"])
             found = {
