@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bazaar.llm.columns import pieces, share_code
-from bazaar.llm.word_arrays import byte_set, span_hashes, text_bytes
+from bazaar.llm.word_arrays import WordIds, byte_set, letter_ends
 from bazaar.session import new_work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -47,12 +47,8 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)
 COUNTS = 60 // WIDTHS
 JOINABLE = re.compile(r" ?\S+")
 SPACE, BREAK = byte_set(b" "), byte_set(range(9, 14))
-LETTER = byte_set([*range(65, 91), *range(97, 123)])
 SOLID = byte_set(range(33, 127))
-ASCII = byte_set(range(128))
 TWO_BYTES = byte_set(range(0xC3, 0xE0))
-#: First bytes of accented Latin letters; second bytes 97 and B7 may be signs.
-LATIN = byte_set(range(0xC3, 0xC9))
 FILE_SCHEMA = "part int, run int, doc_ids array<long>, sizes array<long>, offsets array<int>, n_ids long, escapes binary, words binary"
 FILE_TYPES = {
     "part": pa.int32(),
@@ -71,56 +67,37 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where words start: places that the vocabulary's own splitting always cuts at.
-
-    It cuts between a letter and another ASCII character, before a space or
-    line break that follows a visible character, and after a line break.
-    Where that is unclear (rare kinds of space), words stay together.
-    """
-    cut = np.zeros(len(data), bool)
-    before, here = data[:-1], data[1:]
-    visible = SOLID[before]
-    visible[1:] |= (before[1:] >= 0x80) & TWO_BYTES[data[:-2]]
-    letter = LETTER[before]
-    letter[1:] |= LATIN[data[:-2]] & (before[1:] >= 0x80) & (before[1:] != 0x97) & (before[1:] != 0xB7)
-    cut[1:] = (letter & (ASCII & ~LETTER)[here]) | (visible & (SPACE | BREAK)[here])
-    cut[1:] |= BREAK[before] & (SOLID | TWO_BYTES)[here]
-    rows = bounds[:-1]
-    cut[rows[rows < len(data)]] = True
-    return np.flatnonzero(cut)
-
-
-class Encoder:
+class Encoder(WordIds):
     """A byte-level tokenizer that works out each word once."""
 
     def __init__(self, path: str):
+        super().__init__(KEPT_WORDS)
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[int, bytes] = {}
         self.line_break = self.ids("\n")[0]
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and how many each has."""
-        data, bounds = text_bytes(texts)
-        starts = word_starts(data, bounds)
-        ends = np.append(starts[1:], len(data))
-        hashes, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        hashes = hashes.tolist()
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        new = [i for i, known in enumerate(map(self.words.__contains__, hashes)) if not known]
-        self.learn({hashes[i]: data[starts[first[i]] : ends[first[i]]].tobytes().decode() for i in new})
-        found = [self.words[x] for x in hashes]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        places, known = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(found), np.uint32)
-        sizes = sizes[word]
-        after = np.concatenate([[0], np.cumsum(sizes)])
-        ids = known[np.repeat(places[word] - after[:-1], sizes) + np.arange(after[-1])]
-        return ids, np.diff(after[np.searchsorted(starts, bounds)])
+    def word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where words start: places that the vocabulary's own splitting always cuts at.
+
+        It cuts between a letter and another ASCII character, before a space or
+        line break that follows a visible character, and after a
+        single line break.
+        Where that is unclear (rare kinds of space), words stay together.
+        """
+        cut = np.zeros(len(data), bool)
+        before, here = data[:-1], data[1:]
+        visible = SOLID[before]
+        visible[1:] |= (before[1:] >= 0x80) & TWO_BYTES[data[:-2]]
+        cut[1:] = letter_ends(data) | (visible & (SPACE | BREAK)[here])
+        single = BREAK[before]
+        single[1:] &= visible[:-1]
+        cut[1:] |= single & (SOLID | TWO_BYTES)[here]
+        rows = bounds[:-1]
+        cut[rows[rows < len(data)]] = True
+        return np.flatnonzero(cut)
 
     def learn(self, new: dict[int, str]) -> None:
         """Work out new words.  Those without inner space go as lines of one text; the id of a line break parts them."""

@@ -20,21 +20,24 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache, partial
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
 from bazaar.llm.columns import annotate
+from bazaar.llm.word_arrays import WordIds, letter_ends
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "\u2581"
 LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-LETTER_WORD = re.compile(f"{SPACE}*[^{SPACE}{LETTERS}]*[{LETTERS}]+|{SPACE}*[^{SPACE}{LETTERS}]+|{SPACE}+")
 KEPT_WORDS = 400_000
+KEPT_PAIRS = 500_000
 NORMAL, BYTE, BPE = 1, 6, 2
 
 
@@ -43,10 +46,11 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-class Pieces:
+class Pieces(WordIds):
     """The pieces of a model, an automaton over them, and the words split so far."""
 
     def __init__(self, path: str):
+        super().__init__(KEPT_WORDS)
         model = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
@@ -64,26 +68,28 @@ class Pieces:
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         over = re.compile(f"[{LETTERS}][^{LETTERS}]")
-        self.word = WORD if any(map(over.search, self.ids)) else LETTER_WORD
-        self.words: dict[str, list[int]] = {}
+        self.cut_letters = not any(map(over.search, self.ids))
         self.pairs: dict[int, bool] = {}
 
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        ids: list[int] = []
-        for part, literal in enumerate(text.split(SPACE)):
-            if part:
-                ids += [self.byte_ids[b] for b in SPACE.encode()]
-            marked = ("" if part else SPACE) + literal.replace(" ", SPACE)
-            for word in self.word.findall(marked):
-                found = self.words.get(word)
-                if found is None:
-                    if len(self.words) >= KEPT_WORDS:
-                        self.words.clear()
-                    found = self.words[word] = self.split(word)
-                ids += found
-        return ids
+    def word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(data), bool)
+        cut[1:] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        if self.cut_letters:
+            cut[1:] |= letter_ends(data)
+        rows = bounds[:-1]
+        cut[rows[rows < len(data)]] = True
+        return np.flatnonzero(cut)
+
+    def learn(self, new: dict[int, str]) -> None:
+        literal = [self.byte_ids[b] for b in SPACE.encode()]
+        if len(self.pairs) > KEPT_PAIRS:
+            self.pairs.clear()
+        for x, word in new.items():
+            first, *rest = word.split(SPACE)
+            ids = self.split(first.replace(" ", SPACE))
+            for part in rest:
+                ids += literal + self.split(part.replace(" ", SPACE))
+            self.words[x] = array("I", ids).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.bytes[i] for i in ids]).decode()[1:]
@@ -145,10 +151,14 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def _encode(path: str, piece: pa.RecordBatch) -> dict[str, list]:
-    model = load_pieces(path)
-    found = [None if text is None else model.encode(text) for text in piece.column("text").to_pylist()]
-    return {"ids": found, "n_ids": [len(ids or ()) for ids in found]}
+def _encode(path: str, piece: pa.RecordBatch) -> dict[str, pa.Array]:
+    texts = piece.column("text")
+    # a text begins with a space of its own, which decoding takes off again
+    spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type)))
+    ids, sizes = load_pieces(path).encode(spaced)
+    cuts = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    found = pa.ListArray.from_arrays(cuts, pa.array(ids.astype(np.int32)), mask=pc.is_null(texts))
+    return {"ids": found, "n_ids": pa.array(sizes)}
 
 
 def _decode(path: str, column: str, piece: pa.RecordBatch) -> dict[str, list]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,8 +42,17 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, member: np.ndarray) -> tup
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-@cache
+_held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the hash's base and of its inverse, and a number for each byte."""
+    if not _held or len(_held[0][0]) < size:
+        _held[:] = [_make_powers(size)]
+    return _held[0]
+
+
+def _make_powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     base = 0x9E3779B97F4A7C17
     steps = np.repeat(np.array([[base], [pow(base, -1, 1 << 64)]], np.uint64), size, axis=1)
     steps[:, 0] = 1
@@ -107,3 +114,55 @@ def row_sums(flags: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The sum of ``flags`` from each first place to the next one."""
     sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
     return np.diff(sums[firsts])
+
+
+ASCII = byte_set(range(128))
+LETTER = byte_set([*range(65, 91), *range(97, 123)])
+#: First bytes of accented Latin letters; second bytes 97 and B7 may be signs.
+LATIN = byte_set(range(0xC3, 0xC9))
+
+
+def letter_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte but the first: whether it is an ASCII character, no letter, right after a Latin letter."""
+    before, here = data[:-1], data[1:]
+    letter = LETTER[before]
+    letter[1:] |= LATIN[data[:-2]] & (before[1:] >= 0x80) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+    return letter & (ASCII & ~LETTER)[here]
+
+
+class WordIds:
+    """Ids of texts, put together from those of their words; each word is worked out once.
+
+    A subclass says where words start and learns new ones.  At most ``kept``
+    words are held; then all are forgotten.
+    """
+
+    def __init__(self, kept: int):
+        self.kept = kept
+        self.words: dict[int, bytes] = {}
+
+    def word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+    def learn(self, new: dict[int, str]) -> None:
+        """Add the ids of new words, by hash, to ``words`` as 32-bit integers."""
+        raise NotImplementedError
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        data, bounds = text_bytes(texts)
+        starts = self.word_starts(data, bounds)
+        ends = np.append(starts[1:], len(data))
+        hashes, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = hashes.tolist()
+        if len(self.words) > self.kept:
+            self.words.clear()
+        new = [i for i, known in enumerate(map(self.words.__contains__, hashes)) if not known]
+        self.learn({hashes[i]: data[starts[first[i]] : ends[first[i]]].tobytes().decode() for i in new})
+        found = [self.words[x] for x in hashes]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        places, known = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(found), np.uint32)
+        sizes = sizes[word]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        ids = known[np.repeat(places[word] - after[:-1], sizes) + np.arange(after[-1])]
+        return ids, np.diff(after[np.searchsorted(starts, bounds)])
