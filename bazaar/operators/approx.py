@@ -89,6 +89,6 @@ def heavy_hitters(df: DataFrame, key: str, counters: int = HEAVY_HITTER_COUNTERS
 
 def top_products_approx(lines: DataFrame, k: int = 10, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Up to ``k`` best-selling products by line rows, with estimated counts."""
-    merged = heavy_hitters(lines, "product_id", counters)
-    best = top_k(merged, "count", "key", k)
+    counted = lines.where(F.col("product_id").isNotNull()).agg(F.expr(f"approx_top_k(product_id, {k}, {counters})").alias("found"))
+    best = top_k(counted.select(F.inline("found").alias("key", "count")), "count", "key", k)
     return best.select(F.col("key").alias("product_id"), F.col("count").alias("units"))

@@ -48,11 +48,7 @@ def top_k(df: DataFrame, measure: str, key: str, k: int, rank_col: str = "rank")
 
 
 def category_month_units(performance: DataFrame) -> DataFrame:
-    """Units per English category and month (NULL month for undated rows).
-
-    Both the ranking and the trend are derived from this one aggregate, so
-    its shuffle is planned once and reused by both branches.
-    """
+    """Units per English category and month (NULL month for undated rows)."""
     return (
         performance.where(F.col("product_category").isNotNull())
         .groupBy("product_category", month_start(F.col("order_date")).alias("order_month"))
@@ -76,9 +72,14 @@ def top_categories(performance: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame
 
 
 def _top_category_months(performance: DataFrame, k: int) -> DataFrame:
-    months = category_month_units(performance)
-    ranked = _ranked(months, k).select("rank", "product_category")
-    return months.where(F.col("order_month").isNotNull()).join(F.broadcast(ranked), "product_category")
+    """Months of the top ``k`` categories, carried along as a list (as long as the calendar) while these are ranked."""
+    per_category = category_month_units(performance).groupBy("product_category").agg(
+        F.sum("total_units_sold").alias("units"),
+        F.collect_list(F.struct("order_month", "total_units_sold")).alias("months"),
+    )
+    order = [F.desc_nulls_last("units"), F.asc_nulls_last("product_category")]
+    best = per_category.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return best.select("rank", "product_category", F.inline("months")).where(F.col("order_month").isNotNull())
 
 
 def top_category_trend(performance: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:

@@ -5,8 +5,6 @@ below are the ones that matter at scale:
 
 * adaptive execution with partition coalescing and skew-join splitting, so
   shuffle sizes follow the data and a hot key is split at run time;
-* Parquet aggregate push-down, so ``max`` over a stored fact column can be
-  answered from file footers;
 * UTC as the session time zone, so timestamps print as they are stored;
 * the non-legacy datetime parser, whose strict resolver rejects impossible
   dates such as February 30 instead of rolling them over.
@@ -28,7 +26,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.timeParserPolicy": "CORRECTED",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -2,7 +2,8 @@
 
 * ``replace_table`` builds the new contents in a side folder and swaps it in
   only after the write succeeded; readers never see a partial table, and a
-  failed build leaves the old table untouched.  The previous version is
+  failed build leaves the old table untouched; if the swap itself fails, the
+  old table is put back.  The previous version is
   kept beside the table under ``_previous/`` for rollback; pruning old
   versions is left to the operator's retention policy.  One writer per
   table at a time is assumed.
@@ -87,9 +88,15 @@ def replace_table(
     if accept is not None and not accept(observed):
         fs.remove_own(spark, side)
         return observed
-    if fs.exists(spark, path):
+    replaced = fs.exists(spark, path)
+    if replaced:
         fs.rename(spark, path, previous)
-    fs.rename(spark, side, path)
+    try:
+        fs.rename(spark, side, path)
+    except Exception:
+        if replaced:
+            fs.rename(spark, previous, path)
+        raise
     spark.catalog.refreshByPath(path)
     return observed
 

@@ -153,20 +153,17 @@ def order_fact_stream(
 
 
 def _append_partials(partials: DataFrame, batch_id: int, path: str) -> None:
-    attempt = uuid.uuid4().hex
-    (
-        partials.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .withColumn("attempt", F.lit(attempt))
-        .write.mode("append")
-        .parquet(path)
-    )
+    """Store a batch's sums in a folder of their own; Spark marks it as complete after the last file."""
+    partials.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_partials(spark: SparkSession, path: str) -> DataFrame:
-    """Stored partial sums, one write attempt per batch."""
-    stored = spark.read.parquet(path)
-    chosen = stored.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return stored.join(chosen, ["batch_id", "attempt"]).drop("batch_id", "attempt")
+    """Stored partial sums: one complete write attempt per batch; what a crash left behind is ignored."""
+    complete = []
+    for batch, is_dir, _ in fs.list_entries(spark, path):
+        attempts = [name for name, _, _ in fs.list_entries(spark, f"{path}/{batch}")] if is_dir else []
+        complete += [f"{path}/{batch}/{name}" for name in attempts if fs.exists(spark, f"{path}/{batch}/{name}/_SUCCESS")][:1]
+    return spark.read.parquet(*complete)
 
 
 def _run_batches(lines: DataFrame, summarise, path: str, checkpoint: str) -> None:

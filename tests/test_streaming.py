@@ -42,3 +42,11 @@ def test_loaded_files_can_be_archived(spark, tmp_path):
     jobs.load_raw_files_stream(spark, str(watch), raw_root, checkpoints, tables=("merchants",), archive_dir=str(archive))
     assert spark.read.parquet(f"{raw_root}/merchants").count() == 2
     assert not (watch / "merchants-1.csv").exists()
+
+
+def test_part_of_a_batch_left_by_a_crash_is_ignored(spark, tmp_path):
+    batch = spark.createDataFrame([("p", 2), ("q", 3)], "product_id string, units long")
+    path = str(tmp_path / "partials")
+    batch.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch_id=0/attempt=0")
+    jobs._append_partials(batch, 0, path)
+    assert jobs.read_partials(spark, path).agg({"units": "sum"}).first()[0] == 5
