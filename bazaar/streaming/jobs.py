@@ -5,9 +5,10 @@ has arrived since the last run and stops, and the checkpoint folder keeps
 the progress, so a scheduler can start the same job again at any time, and
 a stop or a lost executor never loses or repeats input.
 
-* ``load_raw_files_stream``: each registered table is a file stream over
-  ``<table>-*.csv`` files of a watched folder, appended to its raw table by
-  the Parquet file sink, whose commit log makes every file land once.
+* ``load_raw_files_stream``: the paths of arriving ``<table>-*.csv`` files are
+  streamed, and each file is loaded by the rules of the batch loader and
+  added to its raw table in one rename.  A bad file adds nothing, is
+  reported, and does not stop the files after it.
 * ``order_fact_stream``: the order fact as a stream-static join of arriving
   orders with the payment totals, appended by the file sink.
 * ``product_daily_units_stream`` and ``monthly_category_revenue_stream``:
@@ -17,17 +18,15 @@ a stop or a lost executor never loses or repeats input.
   batch.  No unbounded streaming state is kept, and the stored partial
   sums are exact decimals, so they add up to the batch result.
 
-The static side of each stream (payment totals, order dates, product
-labels) is computed once per run and written next to the checkpoint, so a
-micro-batch reads a few narrow, already-typed columns instead of parsing
-and aggregating the source tables again.  That folder is removed when the
-run ends.
+A run takes everything that has arrived as one micro-batch, so the static side
+of a stream (payment totals, order dates, product labels) is read once per run,
+and not at all when nothing has arrived.
 """
 
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,18 +36,14 @@ from bazaar.functions.dates import fill_epoch, utc_date, utc_month
 from bazaar.operators import reporting, staging
 from bazaar.operators.order_fact import FACT_COLUMNS, FACT_TIME_COLUMNS, payment_totals
 from bazaar.sources import fs
-from bazaar.sources.csv_ingest import CSV_READ_OPTIONS
-from bazaar.sources.registry import DEFAULT_REGISTRY, RAW_TABLES, Registry, string_schema
+from bazaar.sources.csv_ingest import FileOutcome, append_file
+from bazaar.sources.registry import DEFAULT_REGISTRY, RAW_TABLES, Registry
 
-@contextmanager
-def _static_side(spark: SparkSession, df: DataFrame, checkpoint: str, name: str):
-    """``df`` written once for this run beside ``checkpoint`` and read back."""
-    folder = f"{checkpoint.rstrip('/')}-static-{name}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(folder)
-    try:
-        yield spark.read.parquet(folder)
-    finally:
-        fs.remove_own(spark, folder)
+
+#: Columns of Spark's binary file source; only the path is read.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+#: Export files per micro-batch; their paths are handed to the driver.
+FILES_PER_BATCH = 1000
 
 
 def _run_until_caught_up(writer, checkpoint: str) -> None:
@@ -61,33 +56,6 @@ def _run_until_caught_up(writer, checkpoint: str) -> None:
 # Continuous loading of CSV exports ----------------------------------------------
 
 
-def raw_file_stream(
-    spark: SparkSession,
-    watch_dir: str,
-    table: str,
-    registry: Registry = DEFAULT_REGISTRY,
-    archive_dir: str | None = None,
-) -> DataFrame:
-    """Stream of the rows of ``<table>-*.csv`` files arriving in ``watch_dir``.
-
-    Files must carry the registered header (checked against the schema);
-    empty fields become NULL, other values stay text.  With ``archive_dir``
-    Spark moves each file there once its batch is committed, which keeps
-    the watched folder, and so each trigger's listing, small.
-    """
-    columns = list(registry.columns[table])
-    reader = (
-        spark.readStream.schema(string_schema(columns))
-        .options(**CSV_READ_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("pathGlobFilter", f"{table}-*.csv")
-    )
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    stream = reader.csv(watch_dir)
-    return stream.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
-
-
 def load_raw_files_stream(
     spark: SparkSession,
     watch_dir: str,
@@ -96,16 +64,36 @@ def load_raw_files_stream(
     tables: tuple[str, ...] = RAW_TABLES,
     registry: Registry = DEFAULT_REGISTRY,
     archive_dir: str | None = None,
-) -> None:
-    """Append every newly arrived export file to its raw table, once.
-
-    ``archive_dir`` (off by default) lets Spark move loaded files out of the
-    watched folder; see ``raw_file_stream``.
+    parallel_files: int = 4,
+) -> list[FileOutcome]:
+    """Add every newly arrived export file to its raw table, once; return their outcomes.
+
+    A file named ``<table>-*.csv`` feeds ``table``.  Headers, extra columns and
+    damaged rows are treated as in the batch loader (``append_file``).  A file
+    that failed is not tried again: correct it and let it arrive under a new
+    name.  With ``archive_dir`` Spark moves each file there once its batch is
+    committed, which keeps the watched folder, and so its listing, small.
     """
+    outcomes: list[FileOutcome] = []
+
+    def loader(table: str):
+        def load(batch: DataFrame, batch_id: int) -> None:
+            paths = sorted(row.path for row in batch.collect())
+            with ThreadPoolExecutor(max_workers=parallel_files) as pool:
+                added = pool.map(
+                    lambda path: append_file(spark, path, table, f"{raw_root}/{table}", f"batch{batch_id}", registry), paths
+                )
+                outcomes.extend(added)
+
+        return load
+
     for table in tables:
-        stream = raw_file_stream(spark, watch_dir, table, registry, archive_dir)
-        writer = stream.writeStream.format("parquet").option("path", f"{raw_root}/{table}")
-        _run_until_caught_up(writer, f"{checkpoint_root}/{table}")
+        reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", f"{table}-*.csv")
+        if archive_dir:
+            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+        paths = reader.option("maxFilesPerTrigger", FILES_PER_BATCH).load(watch_dir).select("path")
+        _run_until_caught_up(paths.writeStream.foreachBatch(loader(table)), f"{checkpoint_root}/{table}")
+    return outcomes
 
 
 def raw_table_counts(spark: SparkSession, raw_root: str, tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
@@ -137,16 +125,15 @@ def order_fact_stream(
     all written.
     """
     orders = staging.stage_orders(raw_table_stream(spark, orders_dir, "order_headers"))
-    with _static_side(spark, payment_totals(staged_payments), checkpoint, "payments") as totals:
-        fact = orders.join(totals, "order_id", "left").select(
-            "order_id",
-            "customer_id",
-            "order_status",
-            *[fill_epoch(F.col(c)).alias(c) for c in FACT_TIME_COLUMNS],
-            F.coalesce(F.col("paid").cast("double"), F.lit(0.0)).alias("total_amount"),
-        )
-        writer = fact.select(*FACT_COLUMNS).writeStream.format("parquet").option("path", fact_path)
-        _run_until_caught_up(writer, checkpoint)
+    fact = orders.join(payment_totals(staged_payments), "order_id", "left").select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        *[fill_epoch(F.col(c)).alias(c) for c in FACT_TIME_COLUMNS],
+        F.coalesce(F.col("paid").cast("double"), F.lit(0.0)).alias("total_amount"),
+    )
+    writer = fact.select(*FACT_COLUMNS).writeStream.format("parquet").option("path", fact_path)
+    _run_until_caught_up(writer, checkpoint)
 
 
 # Running aggregates as idempotent per-batch partial sums ------------------------------
@@ -177,21 +164,19 @@ def product_daily_units_stream(
     spark: SparkSession, lines_dir: str, staged_orders: DataFrame, partials_path: str, checkpoint: str
 ) -> None:
     """Keep daily units and revenue per product as order lines stream in."""
-    order_dates = staged_orders.select("order_id", utc_date(F.col("order_purchase_timestamp")).alias("order_date"))
-
-    with _static_side(spark, order_dates, checkpoint, "order-dates") as dates:
+    dates = staged_orders.select("order_id", utc_date(F.col("order_purchase_timestamp")).alias("order_date"))
 
-        def summarise(batch: DataFrame) -> DataFrame:
-            items = staging.stage_order_items(batch).select(
-                "order_id", "product_id", reporting.exact_price().alias("price_exact")
-            )
-            return (
-                items.join(dates, "order_id")
-                .groupBy("product_id", "order_date")
-                .agg(F.count(F.lit(1)).alias("units"), F.sum("price_exact").alias("revenue"))
-            )
+    def summarise(batch: DataFrame) -> DataFrame:
+        items = staging.stage_order_items(batch).select(
+            "order_id", "product_id", reporting.exact_price().alias("price_exact")
+        )
+        return (
+            items.join(dates, "order_id")
+            .groupBy("product_id", "order_date")
+            .agg(F.count(F.lit(1)).alias("units"), F.sum("price_exact").alias("revenue"))
+        )
 
-        _run_batches(raw_table_stream(spark, lines_dir, "order_lines"), summarise, partials_path, checkpoint)
+    _run_batches(raw_table_stream(spark, lines_dir, "order_lines"), summarise, partials_path, checkpoint)
 
 
 def product_daily_units(spark: SparkSession, partials_path: str) -> DataFrame:
@@ -221,19 +206,12 @@ def monthly_category_revenue_stream(
     order fact.  Each batch is summed per (product, month) before the
     label lookup, as in the batch job.
     """
-    order_months = purchases.select("order_id", utc_month(F.col("order_purchase_timestamp")).alias("order_month"))
-    product_labels = reporting.labelled_products(staged_products, staged_translations).where(
+    months = purchases.select("order_id", utc_month(F.col("order_purchase_timestamp")).alias("order_month"))
+    labels = reporting.labelled_products(staged_products, staged_translations).where(
         F.col("product_category_name_english").isNotNull()
     )
-    with _static_side(spark, order_months, checkpoint, "order-months") as months, _static_side(
-        spark, product_labels, checkpoint, "labels"
-    ) as labels:
-        _run_batches(
-            raw_table_stream(spark, lines_dir, "order_lines"),
-            _category_summary(months, labels),
-            partials_path,
-            checkpoint,
-        )
+    lines = raw_table_stream(spark, lines_dir, "order_lines")
+    _run_batches(lines, _category_summary(months, labels), partials_path, checkpoint)
 
 
 def _category_summary(months: DataFrame, labels: DataFrame):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bazaar.plans.reporting import SourceTables
+from bazaar.sources.csv_ingest import append_file
 from bazaar.streaming import jobs
 
 HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
@@ -50,3 +52,37 @@ def test_part_of_a_batch_left_by_a_crash_is_ignored(spark, tmp_path):
     batch.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch_id=0/attempt=0")
     jobs._append_partials(batch, 0, path)
     assert jobs.read_partials(spark, path).agg({"units": "sum"}).first()[0] == 5
+
+
+def test_stream_matches_headers_by_name_and_reports_bad_files(spark, tmp_path):
+    watch = tmp_path / "watched"
+    watch.mkdir()
+    args = (spark, str(watch), str(tmp_path / "raw"), str(tmp_path / "checkpoints"))
+    # Made-up sellers: a row with a field too many, then sound files with other headers.
+    (watch / "merchants-1.csv").write_text(HEADER + "s1,01001,sao paulo,SP\ns2,20000,rio,RJ,extra\n")
+    (watch / "merchants-2.csv").write_text("seller-state,seller_id,note,seller_city,seller_zip_code_prefix\nMG,s3,x,bh,30000\n")
+    first = {o.file: (o.status, o.rows) for o in jobs.load_raw_files_stream(*args, tables=("merchants",))}
+    assert first == {"merchants-1.csv": ("failed", None), "merchants-2.csv": ("loaded", 1)}
+    (watch / "merchants-3.csv").write_text("seller_id,seller_city\ns4,natal\n")
+    (watch / "merchants-4.csv").write_text(HEADER + "s5,40000,natal,RN\n")
+    second = {o.file: o.status for o in jobs.load_raw_files_stream(*args, tables=("merchants",))}
+    assert second == {"merchants-3.csv": "failed", "merchants-4.csv": "loaded"}
+    rows = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "raw" / "merchants")).collect())
+    assert rows == [("s3", "30000", "bh", "MG"), ("s5", "40000", "natal", "RN")]
+
+
+def test_a_replayed_file_is_added_once(spark, tmp_path):
+    # A made-up seller for the test.
+    (tmp_path / "merchants-1.csv").write_text(HEADER + "s1,01001,sao paulo,SP\n")
+    target = str(tmp_path / "raw")
+    for _ in range(2):
+        outcome = append_file(spark, str(tmp_path / "merchants-1.csv"), "merchants", target, "batch0")
+        assert (outcome.status, outcome.rows) == ("loaded", 1)
+    assert spark.read.parquet(target).count() == 1
+
+
+def test_a_run_without_new_lines_writes_nothing(spark, small_dir, tmp_path):
+    orders = SourceTables(spark, small_dir).orders()
+    (tmp_path / "lines").mkdir()
+    jobs.product_daily_units_stream(spark, str(tmp_path / "lines"), orders, str(tmp_path / "sums"), str(tmp_path / "progress"))
+    assert {p.name for p in tmp_path.iterdir()} == {"lines", "progress"}
