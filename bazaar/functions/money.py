@@ -19,39 +19,44 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from bazaar.functions.parsing import parse_double, parse_double_sql
+from bazaar.functions.parsing import double_text, parse_double_sql
 
 MONEY_MODES = ("round", "truncate")
 
 
-def money_type(places: int = 2) -> T.DecimalType:
-    return T.DecimalType(16, places)
-
-
-def to_money(value: Column, places: int = 2, mode: str = "round") -> Column:
-    """A double as ``decimal(16, places)``; NULL stays NULL and so does overflow."""
+def money_text(value: str, places: int = 2, mode: str = "round") -> str:
+    """SQL text of a double as ``decimal(16, places)``; NULL stays NULL and so does overflow."""
     if mode == "round":
-        return value.try_cast(money_type(places))
+        return f"try_cast({value} AS DECIMAL(16, {places}))"
     if mode == "truncate":
         scale = 10**places
-        units = (value * F.lit(float(scale))).try_cast("long")
-        return (units.cast(T.DecimalType(18, 0)) / F.lit(scale)).try_cast(money_type(places))
+        units = f"try_cast(({value}) * {float(scale)}D AS BIGINT)"
+        return f"try_cast(CAST({units} AS DECIMAL(18, 0)) / {scale} AS DECIMAL(16, {places}))"
     raise ValueError(f"unknown money mode {mode!r}; expected one of {MONEY_MODES}")
 
 
-def strict_money(text: Column, places: int = 2, mode: str = "round", what: str = "money value") -> Column:
-    """Money from export text that must be a number.
+def strict_money_text(text: str, places: int = 2, mode: str = "round", what: str = "money value") -> str:
+    """SQL text of money from export text that must be a number.
 
     NULL stays NULL.  Text that is not a number, or a value too large for
     ``decimal(16, places)``, raises an error and so fails the whole job:
     a payment amount is never silently dropped.
     """
-    money = to_money(parse_double(text), places, mode)
-    failure = F.raise_error(F.concat(F.lit(f"{what} is not a valid amount: "), text))
-    # ``money`` is evaluated once; the error branch runs only for present text it could not read.
-    return F.coalesce(money, F.when(text.isNotNull(), failure).cast(money_type(places)))
+    money = money_text(double_text(text), places, mode)
+    failure = f"raise_error(concat('{what} is not a valid amount: ', {text}))"
+    # The error branch runs only for present text that could not be read.
+    return f"coalesce({money}, CASE WHEN {text} IS NOT NULL THEN CAST({failure} AS DECIMAL(16, {places})) END)"
+
+
+def to_money(value: str, places: int = 2, mode: str = "round") -> Column:
+    """``money_text`` of a double column (or SQL expression) as a column."""
+    return F.expr(money_text(value, places, mode))
+
+
+def strict_money(text: str, places: int = 2, mode: str = "round", what: str = "money value") -> Column:
+    """``strict_money_text`` of a text column (or SQL expression) as a column."""
+    return F.expr(strict_money_text(text, places, mode, what))
 
 
 # DuckDB twins ---------------------------------------------------------------

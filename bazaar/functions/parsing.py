@@ -3,7 +3,8 @@
 Raw exports deliver every value as text, and a small share of it is dirty.
 These parsers turn text into timestamps, doubles and integers with one fixed
 set of rules, and give NULL for anything outside them instead of failing.
-All of them are plain column expressions (character checks, one regular
+Each is stated once, as Spark SQL text, so that SQL views and DataFrames share
+it.  All of them are plain expressions (character checks, one regular
 expression for the rarer timestamp forms, and Spark's ``try_*`` casts and
 strict formatter), so they run inside whole-stage code generation.
 
@@ -27,9 +28,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Blank characters stripped from both ends of a value before parsing.
-BLANKS = " \t\r\n"
-
 # The accepted timestamp forms other than Unix seconds, as one anchored
 # pattern.  Groups 1-7: yyyy-MM-dd[( |T)HH:mm:ss[.fraction][zone]];
 # groups 8-13: dd/MM/yyyy[ HH:mm:ss]; groups 14-19: yyyyMMdd[HHmmss].
@@ -52,18 +50,18 @@ DECIMAL_FORM = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 INTEGER_FORM = r"^[+-]?\d+$"
 
 
-def strip_blanks(col: Column | str) -> Column:
-    """The value without surrounding blanks (spaces, tabs, CR, LF)."""
-    return F.btrim(_col(col), F.lit(BLANKS))
+def strip_blanks(value: str) -> str:
+    """SQL text of a value without surrounding blanks (spaces, tabs, CR, LF)."""
+    return f"btrim({value}, ' \\t\\r\\n')"
 
 
-def _only(s: Column, characters: str) -> Column:
-    """True when every character of ``s`` is one of ``characters``."""
-    return F.translate(s, characters, "") == ""
+def _only(s: str, characters: str) -> str:
+    """SQL text that is true when every character of ``s`` is one of ``characters``."""
+    return f"translate({s}, '{characters}', '') = ''"
 
 
-def parse_timestamp(col: Column | str) -> Column:
-    """Parse export text into a UTC timestamp, NULL when it is not readable.
+def timestamp_text(value: str) -> str:
+    """SQL text that parses export text into a UTC timestamp, NULL when it is not readable.
 
     The usual ``yyyy-MM-dd HH:mm:ss`` form is parsed directly; other forms
     are matched by one pattern, rewritten to ``yyyy-MM-dd HH:mm:ss zone``
@@ -73,41 +71,51 @@ def parse_timestamp(col: Column | str) -> Column:
     run only for values outside the usual form, and the expression stays
     small enough for whole-stage code generation with many columns.
     """
-    s = strip_blanks(col)
-    usual = F.when(F.length(s) == 19, F.try_to_timestamp(F.concat(s, F.lit(" Z")), F.lit(CANONICAL_PATTERN)))
-    rewritten = F.concat(F.replace(F.regexp_replace(s, DATE_TIME_FORMS, CANONICAL_TEXT), F.lit(" ::"), F.lit(" 00:00:00")), F.lit("|"))
-    canonical = F.replace(F.replace(rewritten, F.lit(" |"), F.lit(" Z")), F.lit("|"), F.lit(""))
-    other = (
-        F.when(F.length(s).isin(9, 10) & _only(s, "0123456789"), F.timestamp_seconds(s.cast("long")))
-        .when(s.rlike(DATE_TIME_FORMS), F.try_to_timestamp(canonical, F.lit(CANONICAL_PATTERN)))
+    s = strip_blanks(value)
+    rewritten = f"concat(replace(regexp_replace({s}, r'{DATE_TIME_FORMS}', '{CANONICAL_TEXT}'), ' ::', ' 00:00:00'), '|')"
+    canonical = f"replace(replace({rewritten}, ' |', ' Z'), '|', '')"
+    return (
+        f"coalesce(CASE WHEN length({s}) = 19 THEN try_to_timestamp(concat({s}, ' Z'), '{CANONICAL_PATTERN}') END, "
+        f"CASE WHEN length({s}) IN (9, 10) AND {_only(s, '0123456789')} THEN timestamp_seconds(CAST({s} AS BIGINT)) "
+        f"WHEN {s} RLIKE r'{DATE_TIME_FORMS}' THEN try_to_timestamp({canonical}, '{CANONICAL_PATTERN}') END)"
     )
-    return F.coalesce(usual, other)
 
 
-def parse_double(col: Column | str) -> Column:
-    """Parse export text into a double, NULL unless it is a plain number.
+def double_text(value: str) -> str:
+    """SQL text that parses export text into a double, NULL unless it is a plain number.
 
     ``1,5``, ``12.5d``, ``12kg``, ``NaN`` and empty text give NULL; ``1e3``
     and ``1.234e+02`` are accepted.  Only sign, digit, point and exponent
     characters may occur, and the text must then cast to a double; that is
     the same set as ``DECIMAL_FORM`` without running a regular expression.
     """
-    s = strip_blanks(col)
-    return F.when(_only(s, "0123456789+-.eE") & (s != ""), s.try_cast("double"))
+    s = strip_blanks(value)
+    return f"CASE WHEN {_only(s, '0123456789+-.eE')} AND {s} != '' THEN try_cast({s} AS DOUBLE) END"
 
 
-def parse_integer(col: Column | str) -> Column:
-    """Parse export text into a 64-bit integer, NULL unless it is one.
+def integer_text(value: str) -> str:
+    """SQL text that parses export text into a 64-bit integer, NULL unless it is one.
 
     ``+3`` gives 3; ``4.0``, ``abc``, empty text and values beyond 64 bits
     give NULL.
     """
-    s = strip_blanks(col)
-    return F.when(_only(s, "0123456789+-") & (s != ""), s.try_cast("long"))
+    s = strip_blanks(value)
+    return f"CASE WHEN {_only(s, '0123456789+-')} AND {s} != '' THEN try_cast({s} AS BIGINT) END"
+
+
+def parse_timestamp(value: str) -> Column:
+    """``timestamp_text`` of a column (or of any SQL expression) as a column."""
+    return F.expr(timestamp_text(value))
+
+
+def parse_double(value: str) -> Column:
+    """``double_text`` of a column (or of any SQL expression) as a column."""
+    return F.expr(double_text(value))
 
 
-def _col(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def parse_integer(value: str) -> Column:
+    """``integer_text`` of a column (or of any SQL expression) as a column."""
+    return F.expr(integer_text(value))
 
 
 # DuckDB twins --------------------------------------------------------------

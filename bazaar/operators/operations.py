@@ -40,20 +40,35 @@ _SECONDS_PER_DAY = 86400.0
 _SECONDS_PER_HOUR = 3600.0
 
 
+def _priced_lines(items: DataFrame) -> DataFrame:
+    """Order lines with exact price and freight.
+
+    Rows equal in order and line number are copies.  Callers drop them with
+    ``distinct`` after their join on ``order_id``, which then needs no further
+    exchange.
+    """
+    return items.select(
+        "order_id",
+        "order_item_id",
+        "seller_id",
+        exact_price("price").alias("price"),
+        exact_price("freight_value").alias("freight"),
+    )
+
+
 def seller_monthly_revenue(purchases: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Units, item revenue and freight per seller and filled purchase month.
 
     ``purchases`` holds ``order_id`` and the filled purchase time of the
-    order fact.  Lines of unknown orders drop; every line row counts.
+    order fact.  Lines of unknown orders drop; a repeated line row counts once.
     ``seller_state`` is NULL for a seller missing from the seller table.
     Revenue and freight are exact sums of the parsed values, 0 when none.
     """
     months = purchases.select("order_id", utc_month(F.col("order_purchase_timestamp")).alias("order_month"))
-    lines = items.select(
-        "order_id", "seller_id", exact_price("price").alias("price"), exact_price("freight_value").alias("freight")
-    )
     per_seller = (
-        lines.join(months, "order_id")
+        _priced_lines(items)
+        .join(months, "order_id")
+        .distinct()
         .groupBy("seller_id", "order_month")
         .agg(
             F.count(F.lit(1)).alias("units_sold"),
@@ -122,9 +137,9 @@ def lines_by_buyer_and_seller(
     """Order lines, exact price and freight per (buyer attribute, seller attribute).
 
     ``buyer_key`` is a column of ``customers`` (one row per ``customer_id``)
-    and ``seller_key`` one of ``sellers`` (one row per ``seller_id``).  Every
-    line row counts once; an unknown order, buyer record or seller gives a
-    NULL key.  Returns ``order_lines``, ``price``, ``freight`` (decimal sums)
+    and ``seller_key`` one of ``sellers`` (one row per ``seller_id``).  A
+    repeated line row counts once; an unknown order, buyer record or seller
+    gives a NULL key.  Returns ``order_lines``, ``price``, ``freight`` (decimal sums)
     and ``freight_values`` (lines with a freight value).
 
     The buyer attribute is attached per order first (orders joined to buyer
@@ -135,11 +150,10 @@ def lines_by_buyer_and_seller(
     buyer = orders.select("order_id", "customer_id").join(
         customers.select("customer_id", buyer_key), "customer_id", "left"
     )
-    lines = items.select(
-        "order_id", "seller_id", exact_price("price").alias("price"), exact_price("freight_value").alias("freight")
-    )
     per_seller = (
-        lines.join(buyer.select("order_id", buyer_key), "order_id", "left")
+        _priced_lines(items)
+        .join(buyer.select("order_id", buyer_key), "order_id", "left")
+        .distinct()
         .groupBy(buyer_key, "seller_id")
         .agg(
             F.count(F.lit(1)).alias("order_lines"),
@@ -181,7 +195,7 @@ def freight_by_distance(
 
     The distance is the great-circle distance between the centroids of the
     buyer's and the seller's postcode prefixes.  ``distance_band_km`` is the
-    band's lower bound (0, ``band_km``, ...).  Every line row counts once:
+    band's lower bound (0, ``band_km``, ...).  A repeated line row counts once;
     a line whose order, buyer record, seller or either postcode position is
     unknown falls in the NULL band.  Price and freight are exact sums of the
     parsed values, 0 when none; ``mean_freight`` is over lines with a freight
@@ -217,7 +231,7 @@ def freight_by_distance(
 def freight_between_states(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Order lines, price and freight per (buyer state, seller state).
 
-    Every line row counts once; an unknown order, buyer record or seller,
+    A repeated line row counts once; an unknown order, buyer record or seller,
     or a NULL state, gives a NULL state.  Price and freight are exact sums,
     0 when none; ``mean_freight`` is over lines with a freight value.  The
     plan is that of ``lines_by_buyer_and_seller``; the result has one row per
@@ -234,8 +248,8 @@ def payment_mix_monthly(purchases: DataFrame, raw_payments: DataFrame) -> DataFr
     """Payments, orders, value and mean instalments per month and payment type.
 
     ``purchases`` holds ``order_id`` and the filled purchase time of the
-    order fact; payments of an order it lacks form the NULL month.  Every
-    payment row counts, as in the order fact's total.  ``orders`` counts
+    order fact; payments of an order it lacks form the NULL month.  A repeated
+    payment row counts once (the order fact's total counts every row).  ``orders`` counts
     distinct orders paying with that type; ``mean_instalments`` is over
     payments whose instalment count parses.  A payment value that is not an
     amount fails the job, as in staging.
@@ -247,13 +261,15 @@ def payment_mix_monthly(purchases: DataFrame, raw_payments: DataFrame) -> DataFr
     """
     payments = raw_payments.select(
         "order_id",
+        "payment_sequential",
         "payment_type",
-        strict_money(F.col("payment_value"), what="payment_value").alias("value"),
-        parse_integer(F.col("payment_installments")).alias("instalments"),
+        strict_money("payment_value", what="payment_value").alias("value"),
+        parse_integer("payment_installments").alias("instalments"),
     )
     months = purchases.select("order_id", utc_month(F.col("order_purchase_timestamp")).alias("order_month"))
     per_order = (
         payments.join(months, "order_id", "left")
+        .distinct()
         .groupBy("order_month", "payment_type", "order_id")
         .agg(
             F.count(F.lit(1)).alias("payments"),
@@ -348,7 +364,9 @@ def review_response_monthly(reviews: DataFrame) -> DataFrame:
 
 # The same results as DuckDB statements (tests compare the two)
 
-SELLER_MONTHLY_REVENUE_SQL = with_ctes(fact=ORDER_FACT_SQL, i=STAGE_ORDER_ITEMS_SQL) + """
+_LINES_ONCE_SQL = f"SELECT DISTINCT * FROM ({STAGE_ORDER_ITEMS_SQL})"
+
+SELLER_MONTHLY_REVENUE_SQL = with_ctes(fact=ORDER_FACT_SQL, i=_LINES_ONCE_SQL) + """
 SELECT i.seller_id, CAST(date_trunc('month', f.order_purchase_timestamp) AS DATE) AS order_month,
   m.seller_state, count(*) AS units_sold,
   CAST(coalesce(sum(TRY_CAST(i.price AS DECIMAL(38, 6))), 0) AS DOUBLE) AS item_revenue,
@@ -374,7 +392,7 @@ GROUP BY 1
 # Line by line, without the per-postcode sums of the Spark plan; for the
 # default band width of 100 km.
 FREIGHT_BY_DISTANCE_SQL = with_ctes(
-    i=STAGE_ORDER_ITEMS_SQL,
+    i=_LINES_ONCE_SQL,
     centroid=(
         "SELECT zip_code_prefix, "
         f"round(avg(lat), {STABLE_DECIMALS}) AS lat, round(avg(lng), {STABLE_DECIMALS}) AS lng "
@@ -403,7 +421,7 @@ GROUP BY 1
 PAYMENT_MIX_MONTHLY_SQL = with_ctes(
     fact=ORDER_FACT_SQL,
     p=(
-        "SELECT order_id, payment_type, "
+        "SELECT DISTINCT order_id, payment_sequential, payment_type, "
         f"{strict_money_sql('payment_value')} AS value, "
         f"{parse_integer_sql('payment_installments')} AS instalments FROM order_payments"
     ),
@@ -449,7 +467,7 @@ FROM one
 GROUP BY 1
 """
 
-FREIGHT_BETWEEN_STATES_SQL = with_ctes(i=STAGE_ORDER_ITEMS_SQL) + """
+FREIGHT_BETWEEN_STATES_SQL = with_ctes(i=_LINES_ONCE_SQL) + """
 SELECT b.customer_state AS buyer_state, m.seller_state,
   count(*) AS order_lines,
   CAST(coalesce(sum(TRY_CAST(i.price AS DECIMAL(38, 6))), 0) AS DOUBLE) AS total_price,

@@ -3,7 +3,9 @@
 Each function takes a raw all-text table and returns its typed form with
 one row per raw row: nothing is filtered and nothing is de-duplicated.
 Text columns pass through byte for byte; typed columns follow the rules of
-``bazaar.functions.parsing`` and ``bazaar.functions.money``.
+``bazaar.functions.parsing`` and ``bazaar.functions.money``.  Each projection
+is stated once, in ``PROJECTIONS``; the functions and the published SQL views
+both use it.
 
 The ``*_SQL`` constants state the same projections for DuckDB over views
 named after the raw tables; tests compare the two.
@@ -11,18 +13,18 @@ named after the raw tables; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.functions.money import strict_money, strict_money_sql, to_money, to_money_sql
+from bazaar.functions.money import money_text, strict_money_sql, strict_money_text, to_money_sql
 from bazaar.functions.parsing import (
-    parse_double,
+    double_text,
+    integer_text,
     parse_double_sql,
-    parse_integer,
     parse_integer_sql,
-    parse_timestamp,
     parse_timestamp_sql,
+    timestamp_text,
 )
+from bazaar.sources.registry import RAW_COLUMNS
 
 ORDER_TIME_COLUMNS = (
     "order_purchase_timestamp",
@@ -39,21 +41,73 @@ PRODUCT_INTEGER_COLUMNS = (
 PRODUCT_MEASURE_COLUMNS = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 
 
+def _times(columns: tuple[str, ...]) -> list[str]:
+    return [f"{timestamp_text(c)} AS {c}" for c in columns]
+
+
+def payment_columns(money_mode: str = "round") -> list[str]:
+    value = strict_money_text("payment_value", mode=money_mode, what="payment_value")
+    return ["order_id", "payment_sequential", "payment_type", f"{value} AS payment_value_dollars"]
+
+
+#: Staged view -> its raw table and its columns as Spark SQL text.
+PROJECTIONS: dict[str, tuple[str, list[str]]] = {
+    "stage_customers": (
+        "buyer_records",
+        ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"],
+    ),
+    "stage_orders": ("order_headers", ["order_id", "customer_id", "order_status", *_times(ORDER_TIME_COLUMNS)]),
+    "stage_order_items": (
+        "order_lines",
+        [
+            "order_id",
+            "order_item_id",
+            "product_id",
+            "seller_id",
+            *_times(("shipping_limit_date",)),
+            f"{double_text('price')} AS price",
+            f"{double_text('freight_value')} AS freight_value",
+            f"{money_text(double_text('price'))} AS price_dollars",
+        ],
+    ),
+    "stage_payments": ("order_payments", payment_columns()),
+    "stage_reviews": (
+        "order_reviews",
+        [
+            "review_id",
+            "order_id",
+            f"{integer_text('review_score')} AS review_score",
+            "review_comment_title",
+            "review_comment_message",
+            *_times(("review_creation_date", "review_answer_timestamp")),
+        ],
+    ),
+    "stage_products": (
+        "catalog_products",
+        [
+            "product_id",
+            "product_category_name",
+            *[f"{integer_text(src)} AS {dst}" for src, dst in PRODUCT_INTEGER_COLUMNS],
+            *[f"{double_text(c)} AS {c}" for c in PRODUCT_MEASURE_COLUMNS],
+        ],
+    ),
+    "stage_translations": ("category_names", ["product_category_name", "product_category_name_english"]),
+}
+
+
+def stage(view: str, raw: DataFrame) -> DataFrame:
+    """The staged form of a raw table, by the name of its view."""
+    return raw.selectExpr(*PROJECTIONS[view][1])
+
+
 def stage_customers(raw: DataFrame) -> DataFrame:
     """Buyer records: the five columns unchanged."""
-    return raw.select(
-        "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"
-    )
+    return stage("stage_customers", raw)
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Orders with the five lifecycle times parsed into UTC timestamps."""
-    return raw.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        *[parse_timestamp(F.col(c)).alias(c) for c in ORDER_TIME_COLUMNS],
-    )
+    return stage("stage_orders", raw)
 
 
 def stage_order_items(raw: DataFrame) -> DataFrame:
@@ -62,16 +116,7 @@ def stage_order_items(raw: DataFrame) -> DataFrame:
     ``price_dollars`` is the price as two-place money (rounded half away
     from zero), NULL when the price is NULL.
     """
-    price = parse_double(F.col("price"))
-    return raw.select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "seller_id",
-        parse_timestamp(F.col("shipping_limit_date")).alias("shipping_limit_date"),
-        price.alias("price"),
-        parse_double(F.col("freight_value")).alias("freight_value"),
-    ).withColumn("price_dollars", to_money(F.col("price")))
+    return stage("stage_order_items", raw)
 
 
 def stage_payments(raw: DataFrame, money_mode: str = "round") -> DataFrame:
@@ -80,27 +125,12 @@ def stage_payments(raw: DataFrame, money_mode: str = "round") -> DataFrame:
     A value that is not a number, or does not fit ``decimal(16,2)``, fails
     the job.  ``money_mode="truncate"`` cuts instead of rounding.
     """
-    return raw.select(
-        "order_id",
-        "payment_sequential",
-        "payment_type",
-        strict_money(F.col("payment_value"), mode=money_mode, what="payment_value").alias(
-            "payment_value_dollars"
-        ),
-    )
+    return raw.selectExpr(*payment_columns(money_mode))
 
 
 def stage_reviews(raw: DataFrame) -> DataFrame:
     """Reviews with the score as an integer (no range check) and two times parsed."""
-    return raw.select(
-        "review_id",
-        "order_id",
-        parse_integer(F.col("review_score")).alias("review_score"),
-        "review_comment_title",
-        "review_comment_message",
-        parse_timestamp(F.col("review_creation_date")).alias("review_creation_date"),
-        parse_timestamp(F.col("review_answer_timestamp")).alias("review_answer_timestamp"),
-    )
+    return stage("stage_reviews", raw)
 
 
 def stage_products(raw: DataFrame) -> DataFrame:
@@ -108,28 +138,29 @@ def stage_products(raw: DataFrame) -> DataFrame:
 
     The export's ``*_lenght`` columns are renamed to ``*_length``.
     """
-    return raw.select(
-        "product_id",
-        "product_category_name",
-        *[parse_integer(F.col(src)).alias(dst) for src, dst in PRODUCT_INTEGER_COLUMNS],
-        *[parse_double(F.col(c)).alias(c) for c in PRODUCT_MEASURE_COLUMNS],
-    )
+    return stage("stage_products", raw)
 
 
 def stage_translations(raw: DataFrame) -> DataFrame:
     """Category code to English label, unchanged."""
-    return raw.select("product_category_name", "product_category_name_english")
+    return stage("stage_translations", raw)
 
 
-STAGERS = {
-    "stage_customers": ("buyer_records", stage_customers),
-    "stage_orders": ("order_headers", stage_orders),
-    "stage_order_items": ("order_lines", stage_order_items),
-    "stage_payments": ("order_payments", stage_payments),
-    "stage_reviews": ("order_reviews", stage_reviews),
-    "stage_products": ("catalog_products", stage_products),
-    "stage_translations": ("category_names", stage_translations),
-}
+def publish_view(spark: SparkSession, view: str, raw_path: str, layer: str = "intermediate") -> str:
+    """Publish a staged view in the catalog, over the raw Parquet table at ``raw_path``.
+
+    Any SQL client of the catalog can read ``<layer>.<view>``.  The view names
+    the folder, not its files, so it follows every later load of the raw table.
+    Returns the view's full name.
+    """
+    raw_table, columns = PROJECTIONS[view]
+    texts = ", ".join(f"CAST({c} AS STRING) AS {c}" for c in RAW_COLUMNS[raw_table])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {layer}.{view} AS "
+        f"SELECT {', '.join(columns)} FROM (SELECT {texts} FROM parquet.`{raw_path}`)"
+    )
+    return f"{layer}.{view}"
 
 
 # The same results as DuckDB statements over views named after the raw tables

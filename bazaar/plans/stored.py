@@ -1,8 +1,9 @@
-"""Jobs that store tables, over a folder of raw tables.
+"""Jobs that publish views or store tables, over a folder of raw tables.
 
-Each job writes into a fresh folder under the session's shared folder
+A storing job writes into a fresh folder under the session's shared folder
 (``spark.checkpoint.dir``) and returns the stored table read back by path,
-so the result is what a later run or another program would find.
+so the result is what a later run or another program would find.  A staging
+job publishes its SQL view ``intermediate.<name>`` and returns it.
 """
 
 from __future__ import annotations
@@ -11,11 +12,82 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators.order_fact import ORDER_FACT_SQL, order_fact
 from bazaar.operators.reporting import with_ctes
-from bazaar.operators.staging import STAGE_ORDERS_SQL
+from bazaar.operators.staging import PROJECTIONS, STAGE_ORDERS_SQL, publish_view
+from bazaar.plans import reporting as reports
+from bazaar.plans.build import STORAGE_ORDER
 from bazaar.plans.reporting import SourceTables
 from bazaar.plans.storage import FACT_ORDER_KEYS, backfill_by_month, build_order_fact
+from bazaar.plans.warehouse import Warehouse
 from bazaar.session import new_work_dir
 from bazaar.sources.sinks import sorted_write
+from bazaar.sources.tables import ExportFolder
+
+
+def _published(spark: SparkSession, source_dir: str, view: str) -> DataFrame:
+    raw_table, _ = PROJECTIONS[view]
+    return spark.table(publish_view(spark, view, ExportFolder(spark, source_dir).path(raw_table)))
+
+
+def stage_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staged buyer records as a view and read it."""
+    return _published(spark, source_dir, "stage_customers")
+
+
+def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staged orders as a view and read it."""
+    return _published(spark, source_dir, "stage_orders")
+
+
+def stage_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staged order lines as a view and read it."""
+    return _published(spark, source_dir, "stage_order_items")
+
+
+def stage_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staged payments as a view and read it."""
+    return _published(spark, source_dir, "stage_payments")
+
+
+def stage_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staged reviews as a view and read it."""
+    return _published(spark, source_dir, "stage_reviews")
+
+
+def stage_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staged catalogue as a view and read it."""
+    return _published(spark, source_dir, "stage_products")
+
+
+def stage_translations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staged category lookup as a view and read it."""
+    return _published(spark, source_dir, "stage_translations")
+
+
+def _replaced(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the reporting table ``name`` in full and read it back."""
+    wh = Warehouse(spark, new_work_dir(spark, "reporting"))
+    wh.replace(rows, name, sort_keys=STORAGE_ORDER.get(name))
+    return wh.read(name, "reporting")
+
+
+def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store lifetime orders and spend per person and state."""
+    return _replaced(spark, "customer_revenue", reports.customer_revenue(spark, source_dir))
+
+
+def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store item revenue per purchase month and English category label."""
+    return _replaced(spark, "monthly_category_revenue", reports.monthly_category_revenue(spark, source_dir))
+
+
+def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store daily units and revenue per product with a lifetime review score."""
+    return _replaced(spark, "product_performance", reports.product_performance(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store monthly first-purchase cohorts of buyer records and their retention."""
+    return _replaced(spark, "cohort_retention", reports.cohort_retention(spark, source_dir))
 
 
 def order_fact_first_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,13 +43,16 @@ def tables(spark):
         {"order_id": "o2", "customer_id": "c2", "order_purchase_timestamp": "2023-01-06 10:00:00"},
         {"order_id": "o3", "customer_id": "c_unknown", "order_purchase_timestamp": "2023-01-07 10:00:00"},
     ]
-    line = lambda order, seller, price, freight: {
-        "order_id": order, "order_item_id": "1", "seller_id": seller, "price": price, "freight_value": freight,
-        "shipping_limit_date": "2023-01-10 00:00:00",
-    }
+
+    def line(order, seller, price, freight):
+        return {
+            "order_id": order, "order_item_id": "1", "seller_id": seller, "price": price, "freight_value": freight,
+            "shipping_limit_date": "2023-01-10 00:00:00",
+        }
+
     lines = [
         line("o1", "s1", "10.00", "2.00"),
-        line("o1", "s1", "10.00", "2.00"),  # an exact repeat counts twice
+        line("o1", "s1", "10.00", "2.00"),  # an exact repeat counts once
         line("o1", "s1", "5.00", "n/a"),  # no freight value: out of the mean
         line("o1", "s2", "20.00", "7.50"),
         line("o1", "s3", "1.00", "1.00"),  # seller postcode without points
@@ -91,10 +94,10 @@ def test_every_line_lands_in_one_band(tables):
     )
     rows = {r["distance_band_km"]: r.asDict() for r in result.collect()}
     assert set(rows) == {0, 100, None}
-    assert rows[0] == {"distance_band_km": 0, "order_lines": 3, "total_price": 25.0, "total_freight": 4.0, "mean_freight": 2.0}
+    assert rows[0] == {"distance_band_km": 0, "order_lines": 2, "total_price": 15.0, "total_freight": 2.0, "mean_freight": 2.0}
     assert rows[100] == {"distance_band_km": 100, "order_lines": 1, "total_price": 20.0, "total_freight": 7.5, "mean_freight": 7.5}
     assert rows[None] == {"distance_band_km": None, "order_lines": 5, "total_price": 5.0, "total_freight": 5.0, "mean_freight": 1.0}
-    assert sum(r["order_lines"] for r in rows.values()) == 9
+    assert sum(r["order_lines"] for r in rows.values()) == 8
 
 
 def test_band_width_is_a_parameter(tables):

@@ -106,7 +106,7 @@ INTEGER_CASES = [
 
 def _spark_values(spark, values, expr):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
-    return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.orderBy("i").select(expr("v")).collect()]
 
 
 def _duck_values(values, expr_sql):
@@ -138,8 +138,8 @@ def test_timestamp_parse_does_not_depend_on_session_zone(spark):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
         df = spark.createDataFrame([("2018-01-05 10:11:12",), ("1515147072",)], "v string")
-        seconds = [r[0] for r in df.select(F.unix_seconds(parsing.parse_timestamp(F.col("v")))).collect()]
-        day = df.select(dates.utc_date(parsing.parse_timestamp(F.col("v")))).first()[0]
+        seconds = [r[0] for r in df.select(F.unix_seconds(parsing.parse_timestamp("v"))).collect()]
+        day = df.select(dates.utc_date(parsing.parse_timestamp("v"))).first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert seconds == [1515147072, 1515147072]

@@ -39,7 +39,7 @@ def result(spark):
         _payment("o1", "2", "credit_card", "5.005", "4"),
         _payment("o1", "3", "voucher", "1.00", "1"),
         _payment("o2", "1", "credit_card", "20.00", "x"),
-        _payment("o2", "1", "credit_card", "20.00", "x"),  # an exact repeat counts, as in the fact
+        _payment("o2", "1", "credit_card", "20.00", "x"),  # an exact repeat counts once
         _payment("o3", "1", "bank_slip", "7.50", "1"),
         _payment("o_missing", "1", "bank_slip", "3.00", None),
     ]
@@ -50,7 +50,7 @@ def result(spark):
 
 def test_card_payments_in_january(result):
     card = result[(dt.date(2023, 1, 1), "credit_card")]
-    assert (card["payments"], card["orders"], card["total_value"]) == (4, 2, 55.01)
+    assert (card["payments"], card["orders"], card["total_value"]) == (3, 2, 35.01)
     assert card["mean_instalments"] == 3.0
 
 
