@@ -16,10 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.dates import months_between_starts, utc_month
-from bazaar.functions.numeric import guarded_percentage
+from bazaar.functions.dates import utc_month
 from bazaar.operators.insights import top_k
-from bazaar.operators.reporting import member_months
+from bazaar.operators.reporting import cohort_activity, retention_rows
 
 # Relative standard deviation of the HyperLogLog++ estimates.
 DISTINCT_RSD = 0.01
@@ -30,26 +29,15 @@ HEAVY_HITTER_COUNTERS = 2000
 def cohort_retention_approx(fact: DataFrame, member: str = "customer_id", rsd: float = DISTINCT_RSD) -> DataFrame:
     """Cohort retention with estimated distinct counts.
 
-    Each member's cohort (first purchase month) is exact; the distinct
-    members per cohort and per (cohort, month) are HyperLogLog estimates,
-    so ``retention_rate`` may exceed 100 slightly.
+    Each member's cohort (first purchase month) is exact; the distinct members
+    per (cohort, month) are HyperLogLog estimates, and the cohort size is the
+    estimate of its first month, so ``retention_rate`` may exceed 100 slightly.
+    Members are shuffled once, as in the exact report.
     """
-    months = member_months(fact, member)
-    cohorts = months.groupBy("member").agg(F.min("active_month").alias("cohort_month"))
-    active = months.join(cohorts, "member")
-    counts = active.groupBy("cohort_month", "active_month").agg(
-        F.approx_count_distinct("member", rsd).alias("active_customers")
-    )
-    sizes = cohorts.groupBy("cohort_month").agg(F.approx_count_distinct("member", rsd).alias("total_customers"))
-    offset = months_between_starts(F.col("cohort_month"), F.col("active_month"))
-    rated = counts.withColumn("month_number", offset).join(sizes, "cohort_month")
-    return rated.select(
-        "cohort_month",
-        "month_number",
-        F.col("total_customers").cast("long").alias("total_customers"),
-        F.col("active_customers").cast("long").alias("active_customers"),
-        guarded_percentage(F.col("active_customers"), F.col("total_customers")).alias("retention_rate"),
+    counts = cohort_activity(fact, member).groupBy("cohort_month", "active_month").agg(
+        F.approx_count_distinct("member", rsd).cast("long").alias("active_customers")
     )
+    return retention_rows(counts)
 
 
 def monthly_active_buyers_approx(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

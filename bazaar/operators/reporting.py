@@ -215,6 +215,18 @@ def member_months(fact: DataFrame, member: str) -> DataFrame:
     )
 
 
+def cohort_activity(fact: DataFrame, member: str) -> DataFrame:
+    """(member, cohort month, active month), each once, from one shuffle by member.
+
+    The set of a member's active months is bounded by the number of months and
+    combined map-side for a hot member; the cohort is the smallest of them.
+    """
+    per_member = member_months(fact, member).groupBy("member").agg(F.collect_set("active_month").alias("months"))
+    return per_member.select(
+        "member", F.array_min("months").alias("cohort_month"), F.explode("months").alias("active_month")
+    )
+
+
 def retention_rows(counts: DataFrame) -> DataFrame:
     """Add month offsets, cohort sizes and the rate to (cohort, month, active)."""
     offset = months_between_starts(F.col("cohort_month"), F.col("active_month"))
@@ -240,18 +252,12 @@ def cohort_retention(fact: DataFrame, member: str = "customer_id") -> DataFrame:
     month of its earliest purchase and is active in every month in which it
     ordered.  One row per cohort and offset with at least one active member.
 
-    Plan: one shuffle by member collects the set of active months (bounded
-    by the number of months, and combined map-side for a hot member); the
-    cohort is the smallest month in the set; exploding the set gives each
-    (member, month) once, so a plain count is the distinct count.  Every
-    member is active in its cohort month, so the cohort size is the count
-    at offset 0.
+    ``cohort_activity`` gives each (member, month) once, so a plain count is
+    the distinct count.  Every member is active in its cohort month, so the
+    cohort size is the count at offset 0.
     """
-    months = member_months(fact, member)
-    per_member = months.groupBy("member").agg(F.collect_set("active_month").alias("months"))
-    pairs = per_member.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("active_month"))
-    counts = pairs.groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("active_customers"))
-    return retention_rows(counts)
+    active = cohort_activity(fact, member).groupBy("cohort_month", "active_month")
+    return retention_rows(active.agg(F.count(F.lit(1)).alias("active_customers")))
 
 
 def cohort_retention_by_person(fact: DataFrame, customers: DataFrame) -> DataFrame:
