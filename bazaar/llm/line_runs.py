@@ -1,11 +1,14 @@
 """Removal of repeated runs of lines, by a suffix array over line ids.
 
+A run counts if it has ``MIN_LINES`` lines, or fewer that hold ``MIN_WORDS`` words:
+short lines repeat by chance, long paragraphs don't.
+
 A line's id is a hash of it.  Suffixes (the lines from one on to the end of
-their document) are ranked by prefix doubling: those equal in their first
-``n`` lines share a rank, and the ranks at a line and ``n`` lines on give the
-rank for up to ``2n``.  Suffixes without an equal partner leave at once, so
-later rounds handle repeated lines only.  Suffixes that still share a rank after
-``MIN_LINES`` lines form an interval of the array with that common prefix.
+their document) are ranked by a growing prefix: those equal in their first
+``n`` lines share a rank, and the ranks at a line and at the next one give the
+rank for ``n + 1``.  Suffixes without an equal partner leave at once, so
+later rounds handle repeated lines only.  Suffixes that share a rank after a
+run that counts form an interval of the array with that common prefix.
 Each interval keeps its first copy; the lines of all others are deleted.
 Overlapping deletions join up to maximal repeated runs.
 
@@ -16,42 +19,54 @@ burden to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.columns import row_id, unused_name
 from bazaar.session import ensure_checkpoint_dir
 
 MIN_LINES = 3
+MIN_WORDS = 50
+#: A word; in scripts written without spaces, each character counts.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+"
 #: A line break before a line with a visible character: blank lines go with the line above.
 BREAK = r"\n(?=[^\n]*\S)"
 
 
-def repeated_starts(spark: SparkSession, docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``id``, ``digest`` and ``line`` of each place where ``min_lines`` lines repeat earlier ones.
+def repeated_starts(spark: SparkSession, docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``id``, ``digest``, ``line`` and ``size`` (in lines) of runs that repeat earlier ones.
 
+    Runs have ``min_lines`` lines, or fewer with ``min_words`` words or more.
     Documents are ordered by id, and rows of one id by a hash of their text.
     """
     ensure_checkpoint_dir(spark)
     lines = docs.select(row_id().alias("id"), F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", BREAK)).alias("line", "text"))
-    ranked = lines.where(r"text rlike '\\S'").select("id", "digest", "line", F.xxhash64(F.rtrim("text")).alias("rank"))
-    length = 1
-    while True:
+    words = F.regexp_count("text", F.lit(WORD))
+    ranked = lines.where(r"text rlike '\\S'").select("id", "digest", "line", F.xxhash64(F.rtrim("text")).alias("rank"), words.alias("own"), words.alias("words"))
+    place = F.struct("id", "digest", "line")
+    found = []
+    for size in range(1, min_lines + 1):
         ranked = ranked.checkpoint()
-        place = F.struct("id", "digest", "line")
-        shared = ranked.groupBy("rank").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-        tied = ranked.join(shared.select("rank", "first"), "rank")
-        if length >= min_lines:
-            return tied.where(place > F.col("first")).select("id", "digest", "line")
-        step = min(length, min_lines - length)
-        following = F.expr(f"max(rank) over (partition by id, digest order by line range between {step} following and {step} following)")
-        ranked = tied.select("id", "digest", "line", "rank", following.alias("next")).where("next is not null")
-        ranked = ranked.select("id", "digest", "line", F.xxhash64("rank", "next").alias("rank"))
-        length += step
+        # equal runs have equally many words, so short ones can leave before they are compared
+        counting = ranked if size == min_lines else ranked.where(F.col("words") >= min_words)
+        later = _tied(counting, place).where(place > F.col("first"))
+        found.append(later.select("id", "digest", "line", F.lit(size).alias("size")))
+        following = F.expr("max(struct(rank, words)) over (partition by id, digest order by line range between 1 following and 1 following)")
+        ranked = _tied(ranked, place).select("id", "digest", "line", "rank", "own", following.alias("next")).where("next is not null")
+        ranked = ranked.selectExpr("id", "digest", "line", "xxhash64(rank, next.rank) as rank", "own", "own + next.words as words")
+    return reduce(DataFrame.union, found)
+
+
+def _tied(ranked: DataFrame, place: Column) -> DataFrame:
+    """The rows whose rank others have too, with the ``first`` place of each rank."""
+    shared = ranked.groupBy("rank").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    return ranked.join(shared.select("rank", "first"), "rank")
 
 
-def remove_repeated_runs(spark: SparkSession, docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` without later copies of repeated runs of ``min_lines`` lines or more.
+def remove_repeated_runs(spark: SparkSession, docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without later copies of repeated runs of ``min_lines`` lines or ``min_words`` words or more.
 
     Adds ``n_lines`` and ``n_removed_lines`` (blank lines count with the line
     above); columns of these names are replaced.  A null or empty text stays.
@@ -59,11 +74,11 @@ def remove_repeated_runs(spark: SparkSession, docs: DataFrame, min_lines: int =
     """
     docs = docs.drop("n_lines", "n_removed_lines")
     id_, digest, starts = (unused_name(docs, x) for x in ("id_", "digest_", "starts_"))
-    found = repeated_starts(spark, docs, min_lines).groupBy("id", "digest").agg(F.collect_set("line").alias("starts"))
+    found = repeated_starts(spark, docs, min_lines, min_words).groupBy("id", "digest").agg(F.collect_set(F.struct("line", "size")).alias("starts"))
     found = found.select(F.col("id").alias(id_), F.col("digest").alias(digest), F.col("starts").alias(starts))
     joined = docs.withColumns({id_: row_id(), digest: F.xxhash64("text")}).join(found, [id_, digest], "left")
     lines, cuts = unused_name(docs, "lines_"), unused_name(docs, "cuts_")
-    removed = f"array_sort(array_distinct(flatten(transform({starts}, s -> sequence(s, s + {min_lines - 1})))))"
+    removed = f"array_sort(array_distinct(flatten(transform({starts}, s -> sequence(s.line, s.line + s.size - 1)))))"
     joined = joined.withColumn(lines, F.split("text", BREAK)).withColumn(cuts, F.expr(f"concat(array(-1), {removed}, array(size({lines})))"))
     # what stays lies between neighbouring cuts
     kept = F.expr(

@@ -114,6 +114,16 @@ def test_later_copies_of_line_runs_go(spark, docs, none):
     assert line_runs.remove_repeated_runs(spark, none).count() == 0
 
 
+def test_later_copies_of_long_paragraphs_go(spark):
+    words = [f"word{i}" for i in range(50)]
+    one, two, short = " ".join(words), " ".join(words[:20]) + "\n" + " ".join(words[20:][::-1]), " ".join(words[1:])
+    texts = ["a\n" + one, one + "\nb", two + "\nc", "d\n" + two + "\ne", short, short + "\nf", "字" * 50, "g\n" + "字" * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(line_runs.remove_repeated_runs(spark, docs))
+    assert [found[i].text for i in range(8)] == [texts[0], "b", texts[2], "d\ne", short, texts[5], texts[6], "g"]
+    assert [found[i].n_removed_lines for i in range(8)] == [0, 1, 0, 2, 0, 0, 0, 1]
+
+
 def test_shared_strings_match_brute_force(spark, docs, none):
     order = lambda i: (i is None, i or 0)
     first: dict[bytes, tuple] = {}
