@@ -17,8 +17,10 @@ least of a window.)  Then:
    Strings are compared by hash and then byte by byte.
 4. What the buckets found returns to the texts, which drop the covered bytes.
 
-A text that a smaller id has as a whole is removed as such and takes no part in
-steps 2 and 3, so that large groups of copies cost no more than one text there.
+Each distinct text takes part once, under its smallest id: copies are folded in
+every task before texts are shuffled.  The outcome is then joined to all rows, where
+later copies of a text of ``LENGTH`` bytes or more are removed as a whole.  So large
+groups of copies cost no more than one text.
 
 Rows between the steps carry packed arrays, one per bucket and portion of text.
 The number of buckets follows from the size of the table, so that a bucket fits
@@ -95,7 +97,7 @@ def unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def homes(docs: np.ndarray, count: int) -> np.ndarray:
-    """The bucket of texts that each document lies in; ``home`` computes the same in Spark."""
+    """The bucket of texts that each document lies in; ``distinct_texts`` computes the same in Spark."""
     return docs[:, 1] % count
 
 
@@ -108,8 +110,36 @@ def text_keys(texts: pa.Table) -> np.ndarray:
     return keys(np.stack([texts["id"].to_numpy(), texts["digest"].to_numpy()], axis=1))
 
 
-def home(count: int):
-    return F.pmod(F.xxhash64("text"), F.lit(count)).cast("int")
+def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each text; at the end, a row without text for each that a smaller id had later."""
+    least: dict[bytes, int] = {}
+    lowered: dict[bytes, tuple[int, int]] = {}
+    schema = None
+    for batch in batches:
+        schema = batch.schema
+        fresh = []
+        for key, own, digest in zip(*(batch[name].to_pylist() for name in ("key", "id", "digest")), strict=True):
+            fresh.append(key not in least)
+            if fresh[-1]:
+                least[key] = own
+            elif own < least[key]:
+                least[key] = own
+                lowered[key] = own, digest
+        yield pa.RecordBatch.from_arrays(batch.filter(pa.array(fresh, pa.bool_())).columns, names=schema.names)
+    if lowered:
+        ids, digests = zip(*lowered.values(), strict=True)
+        columns = {"id": ids, "digest": digests, "key": list(lowered), "text": [None] * len(ids)}
+        yield pa.RecordBatch.from_arrays([pa.array(columns[field.name], field.type) for field in schema], names=schema.names)
+
+
+def distinct_texts(texts: DataFrame, buckets: int) -> DataFrame:
+    """One row per text with its smallest ``id``, dealt by ``bucket``.
+
+    A text reaches its bucket once from each task at most; there the rows are joined up.
+    """
+    folded = texts.select("id", "digest", "key", "text").mapInArrow(fold_copies, "id long, digest long, key binary, text string")
+    dealt = folded.withColumn("bucket", F.pmod("digest", F.lit(buckets)).cast("int")).repartition("bucket")
+    return dealt.groupBy("bucket", "digest", "key").agg(F.min("id").alias("id"), F.max("text").alias("text"))
 
 
 class Strings:
@@ -161,17 +191,8 @@ class Strings:
         rows = order[np.minimum(np.searchsorted(own[order], wanted), len(own) - 1)]
         return rows, own[rows] == wanted
 
-    def copies(self, texts: pa.Table) -> np.ndarray:
-        """Flags of the texts that a smaller id has as a whole; equal texts always lie in one bucket."""
-        first: dict[bytes, int] = {}
-        rows = list(zip(texts["text"].cast(pa.binary()).to_pylist(), texts["id"].to_pylist(), strict=True))
-        for text, own in rows:
-            first[text] = min(own, first.get(text, own))
-        return np.array([first[text] < own for text, own in rows], bool)
-
     def surroundings(self, texts: pa.Table, entries: pa.Table) -> pa.Table:
-        """Step 2: the bytes around each shared sample, packed by its hash.  Whole copies need no look at theirs."""
-        texts = texts.filter(pa.array(~self.copies(texts)))
+        """Step 2: the bytes around each shared sample, packed by its hash."""
         docs, places, hashes = unpacked(entries, np.uint64)
         if not len(docs) or not len(texts):
             return pa.Table.from_batches([packed(np.zeros(0, np.int64), docs[:0], places[:0], hashes[:0])])
@@ -225,9 +246,7 @@ class Strings:
         return pa.Table.from_batches([packed(homes(docs[kept], self.buckets), docs[kept], places[kept], found[kept])])
 
     def cut(self, texts: pa.Table, entries: pa.Table) -> pa.Table:
-        """Step 4: what is left of each text.  Repeated rows are worked out once."""
-        _, first, row = np.unique(text_keys(texts), return_index=True, return_inverse=True)
-        ids, texts = texts["doc_id"], texts.take(first)
+        """Step 4: what is left of each text."""
         docs, places, found = unpacked(entries, np.uint64)
         data, bounds = text_bytes(texts["text"].combine_chunks())
         rows = self.located(texts, docs)[0] if len(docs) else np.zeros(0, np.int64)
@@ -238,20 +257,20 @@ class Strings:
         starts = np.flatnonzero(starts)
         removed = covered(len(data), starts, starts + self.length)
         sizes = np.diff(bounds)
-        removed |= np.repeat(self.copies(texts) & (sizes >= self.length), sizes)
         opening = removed.copy()
         opening[1:] &= ~removed[:-1]
         first = bounds[:-1][sizes > 0]
         opening[first] = removed[first]
         kept = [data[a:b][~removed[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        left = pa.table({
+        return pa.table({
+            "key": texts["key"],
+            "first": texts["id"],
             "n_bytes": sizes,
             "n_removed": row_sums(removed, bounds),
             "n_spans": row_sums(opening, bounds),
             "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept],
             "kept": pa.array(kept, pa.binary()),
         })
-        return left.take(row).add_column(0, "doc_id", ids)
 
 
 def unpacked_rows(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -277,7 +296,7 @@ def remove_shared_strings(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // BUCKET_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     steps = Strings(length, gram, buckets)
-    texts = texts.select("doc_id", "id", F.xxhash64("text").alias("digest"), "text")
+    texts = texts.select("doc_id", "id", F.xxhash64("text").alias("digest"), F.unhex(F.sha2("text", 256)).alias("key"), "text")
 
     def shared(table: pa.Table) -> pa.Table:
         return steps.shared(table)
@@ -292,10 +311,17 @@ def remove_shared_strings(
         made = steps.cut(table, entries)
         return made if with_text else made.drop(["kept"])
 
-    by_home = texts.withColumn("bucket", home(steps.buckets)).groupBy("bucket")
-    samples = texts.select("id", "digest", "text").mapInArrow(steps.sample, PACKED)
+    distinct = distinct_texts(texts, steps.buckets)
+    by_home = distinct.groupBy("bucket")
+    samples = distinct.select("id", "digest", "text").mapInArrow(steps.sample, PACKED)
     entries = samples.groupBy("bucket").applyInArrow(shared, PACKED)
     around = by_home.cogroup(entries.groupBy("bucket")).applyInArrow(surroundings, PACKED)
     found = around.groupBy("bucket").applyInArrow(ranked, PACKED)
-    fields = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
-    return by_home.cogroup(found.groupBy("bucket")).applyInArrow(cut, fields)
+    fields = "key binary, first long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
+    left = by_home.cogroup(found.groupBy("bucket")).applyInArrow(cut, fields)
+    gone = (F.col("id") > F.col("first")) & (F.col("n_bytes") >= length)
+    whole = {"n_removed": F.col("n_bytes"), "n_spans": F.lit(1), "kept_sha256": F.lit(hashlib.sha256(b"").hexdigest())}
+    if with_text:
+        whole["kept"] = F.lit(b"")
+    outcome = [F.when(gone, value).otherwise(F.col(name)).alias(name) for name, value in whole.items()]
+    return texts.select("doc_id", "id", "key").join(left, "key").select("doc_id", "n_bytes", *outcome)

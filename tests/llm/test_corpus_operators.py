@@ -144,6 +144,15 @@ def test_shared_strings_match_brute_force(spark, docs, none):
     assert shared_strings.remove_shared_strings(spark, none).count() == 0
 
 
+def test_copies_are_folded_before_texts_are_shuffled(spark):
+    rows = spark.range(900, numPartitions=3).selectExpr("900 - id as id", "if(id % 3 = 0, 'common', concat('own ', id)) as text")
+    texts = rows.selectExpr("id", "xxhash64(text) as digest", "unhex(sha2(text, 256)) as key", "text")
+    folded = texts.mapInArrow(shared_strings.fold_copies, "id long, digest long, key binary, text string")
+    assert folded.where("text = 'common'").count() == 3 and folded.where("text is null").count() == 3
+    found = {r.text: r.id for r in shared_strings.distinct_texts(texts, 8).collect()}
+    assert len(found) == 601 and found["common"] == 3 and found["own 1"] == 899
+
+
 def test_packed_ids_are_those_of_the_tokenizer(spark, docs, none):
     rows = packed_ids.stored_ids(spark, docs).orderBy("start").collect()
     tokenizer = packed_ids.load_encoder(packed_ids.default_vocabulary()).tokenizer
