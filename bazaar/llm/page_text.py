@@ -24,6 +24,8 @@ from bazaar.llm.columns import annotate
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style template noscript iframe object svg math audio video canvas datalist select textarea title".split())
+#: All else ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure article section hr".split())
 BLOCKS = SPACED | frozenset(
     "html body address aside center dd details dialog div dt fieldset figcaption footer form header hgroup li legend main menu"
@@ -94,8 +96,10 @@ class Page(HTMLParser):
         self.hiding: set[str] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "html":
+        if tag == "html" or tag == "head" and self.open.get("head"):
             return
+        if self.stack[-1].tag == "head" and tag not in IN_HEAD:
+            self.finish()
         if tag in IMPLIED:
             ends, stops = IMPLIED[tag]
             if any(self.open.get(x) for x in ends):
@@ -128,6 +132,8 @@ class Page(HTMLParser):
             self.end_line(self.stack[-1].own)
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and BLANKS.sub("", data):
+            self.finish()
         top = self.stack[-1]
         if top.tag == "style":
             for names, rule in RULE.findall(data):
