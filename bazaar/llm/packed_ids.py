@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bazaar.llm.columns import pieces, share_code
-from bazaar.llm.word_arrays import WordIds, byte_set, letter_ends
+from bazaar.llm.word_arrays import WordIds, byte_set, letter_ends, text_bytes
 from bazaar.session import new_work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -73,12 +73,26 @@ class Encoder(WordIds):
     def __init__(self, path: str):
         super().__init__(KEPT_WORDS)
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.line_break = self.ids("\n")[0]
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
+        self.added_bytes = re.compile(self.added.pattern.encode())
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like that of all words; texts that hold a token of the vocabulary's own list go to the library as a whole."""
+        if not self.added_bytes.search(text_bytes(texts)[0]):
+            return super().encode(texts)
+        given = texts.to_pylist()
+        whole = {row: self.ids(text) for row, text in enumerate(given) if self.added.search(text or "")}
+        ids, sizes = super().encode(pa.array([None if row in whole else text for row, text in enumerate(given)], texts.type))
+        parts = np.split(ids, np.cumsum(sizes)[:-1])
+        for row, own in whole.items():
+            parts[row], sizes[row] = own, len(own)
+        return np.concatenate(parts), sizes
+
     def word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Where words start: places that the vocabulary's own splitting always cuts at.
 

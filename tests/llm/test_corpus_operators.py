@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from bazaar.llm import balanced_shards, decontaminate, line_runs, packed_ids, repetition, sentence_pieces, shared_strings, simhash, surrogates
 
@@ -155,7 +156,7 @@ def test_copies_are_folded_before_texts_are_shuffled(spark):
 
 def test_packed_ids_are_those_of_the_tokenizer(spark, docs, none):
     rows = packed_ids.stored_ids(spark, docs).orderBy("start").collect()
-    tokenizer = packed_ids.load_encoder(packed_ids.default_vocabulary()).tokenizer
+    tokenizer = Tokenizer.from_file(packed_ids.default_vocabulary())
     texts, start = dict(TEXTS), 0
     assert [r.doc_id for r in rows] == [None, *sorted(i for i, _ in TEXTS if i is not None)]
     for row in rows:
