@@ -44,11 +44,89 @@ IMPLIED = {
     "body": ({"head"}, set()),
 }
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+BRACE = re.compile(r"([^{}]*)([{}]|\Z)")
+INNERMOST = re.compile(r"\(([^()]*)\)")
+#: The screen that pages are laid out for, in pixels, and what it answers to other media features.
+SCREEN = {"width": 1280, "height": 800}
+ANSWERS = {
+    "orientation": "landscape", "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference",
+    "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
+}
+UNITS = {"px": 1, "": 1, "em": 16, "rem": 16, "pt": 4 / 3, "in": 96, "cm": 96 / 2.54, "mm": 96 / 25.4}
 PLAIN = re.compile(r"[.#]?[\w-]+\Z")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
+def pixels(text: str) -> float:
+    """A length or the name of a side of the screen, in pixels; not a number for others."""
+    found = re.fullmatch(r"([0-9]*\.?[0-9]+)([a-z]*)", text)
+    return SCREEN.get(text, float("nan")) if not found else float(found[1]) * UNITS.get(found[2], float("nan"))
+
+
+def has_feature(text: str) -> bool:
+    """Whether the screen meets one condition, such as ``max-width: 600px`` or ``width <= 600px``."""
+    name, _, value = (part.strip() for part in text.partition(":"))
+    if value:
+        bound, _, side = name.partition("-")
+        if bound in ("min", "max"):
+            have, want = pixels(side.removeprefix("device-")), pixels(value)
+            return have >= want if bound == "min" else have <= want
+        return ANSWERS.get(name) == value or pixels(name) == pixels(value)
+    parts = [part.strip() for part in re.split(r"([<>]=?|=)", text)]
+    if len(parts) == 1:
+        return name in SCREEN or name in ANSWERS or name == "color"
+    compare = {"<": float.__lt__, "<=": float.__le__, ">": float.__gt__, ">=": float.__ge__, "=": float.__eq__}
+    return all(compare[parts[i]](float(pixels(parts[i - 1])), float(pixels(parts[i + 1]))) for i in range(1, len(parts), 2))
+
+
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries fits a normal screen."""
+
+    def judge(text: str) -> bool:
+        text = " ".join(text.split()).removeprefix("only ")
+        if text.startswith("not "):
+            return not judge(text[4:])
+        if " or " in text:
+            return any(map(judge, text.split(" or ")))
+        if " and " in text:
+            return all(map(judge, text.split(" and ")))
+        return text in ("", "all", "screen", "true") or text != "false" and has_feature(text)
+
+    def inner(found: re.Match) -> str:
+        return " true " if judge(found[1]) else " false "
+
+    media = media.lower()
+    while INNERMOST.search(media):
+        media = INNERMOST.sub(inner, media)
+    return any(map(judge, media.split(",")))
+
+
+def screen_rules(css: str) -> list[tuple[str, str]]:
+    """Selectors and declarations of the rules that apply to a normal screen."""
+    rules, around = [], [("", True, "")]  # of each open block: what stands before it, whether it applies, its declarations
+    for text, brace in BRACE.findall(COMMENT.sub("", css)):
+        before, applies, own = around[-1]
+        if brace == "{":
+            declared, _, opening = text.rpartition(";")
+            around[-1] = before, applies, own + declared + ";"
+            opening = opening.strip()
+            name = re.match(r"@?[\w-]*", opening)[0].lower()
+            condition = opening[len(name) :].strip().lower()
+            if name == "@media":
+                applies &= on_screen(condition)
+            elif name.startswith("@"):
+                applies &= name in ("@layer", "@supports") and not condition.startswith("not")
+            elif before and not before.startswith("@"):
+                applies = False  # a rule within a rule holds for some elements of its name only
+            around.append((opening, applies, ""))
+        elif len(around) > 1:
+            around.pop()
+            if applies and not before.startswith("@"):
+                rules.append((before, own + text))
+    return rules
+
+
 class Element:
     """An open element: the lines it has so far and the text of its current line."""
 
@@ -136,7 +214,7 @@ class Page(HTMLParser):
             self.finish()
         top = self.stack[-1]
         if top.tag == "style":
-            for names, rule in RULE.findall(data):
+            for names, rule in screen_rules(data):
                 if HIDING.search(rule):
                     self.hiding.update(x for x in map(str.strip, names.split(",")) if PLAIN.match(x))
         elif not top.hidden:

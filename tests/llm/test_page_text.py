@@ -17,6 +17,10 @@ from bazaar.llm.page_text import extract_text, page_text
         ("<head><title>t</title></head><style>.ad, #x {display:none}</style><div class=ad>no</div><i id=x>no</i><div hidden>no</div>yes", "yes"),
         ("<head><title>t</title><p>text", "text"),
         ("<head><head><meta name=a><title>t</title>\n text <b>too</b>", "text too"),
+        ("<style>@media print { .a, nav {display:none} } @media (max-width: 600px) {.b {display:none}} .c {display:none}</style>"
+         "<nav>n</nav><p class=a>a<p class=b>b<p class=c>c", "n\n\na\n\nb"),
+        ("<style>@import 'x'; @media screen and (min-width:40em) {.a{color:red;display:none}} @media not print {.b{display:none}}</style>"
+         "<p class=a>a<p class=b>b<p>c", "c"),
         ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>", "- a\n- b\n  3. c\n  4. d"),
         ("<table><tr><th>Name<th>n<tr><td>longer name<td>10</table>", "Name         n\nlonger name  10"),
         ("<pre>a\n  b</pre>&lt;c&gt;<script>if (a < b) {}</script>", "a\n  b\n\n<c>"),
