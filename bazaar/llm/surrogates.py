@@ -2,7 +2,8 @@
 
 Found are e-mail addresses, phone numbers, payment cards with a valid check
 digit, IP addresses, US social security numbers, IBANs, access keys and named
-secrets, and people named with a title.
+secrets, and people named with a title.  Where a document names someone with a
+title, their full and last names without one are replaced in it too.
 
 A surrogate depends on a secret key and the value alone, so one person or number
 has the same surrogate in every document, however it is written there.
@@ -33,17 +34,20 @@ TITLES = f"{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES}"
 #: What each kind of value looks like.  The first kind that fits a value counts.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"""(?<!\w)(?i:password|passwd|secret|token|api_key|apikey)(?-i) {0,3}[=:] {0,3}"?[A-Za-z0-9+/_=-]{8,}+""",
+    "secret": r"""(?<!\w)(?i:password|passwd|secret|token|api_key|apikey)(?-i)["']? {0,3}[=:] {0,3}["']?[A-Za-z0-9+/_=-]{8,}+""",
     "access_key": r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\w]|\.[0-9])",
     "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "card": r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[.-])[0-9]{3,4}[ .-][0-9]{4}(?!\w)"
+    r"|(?<![\w+])[0-9]{3} [0-9]{3} [0-9]{4}(?!\w)"
     r"|(?<![\w+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?!\w)",
     "person": rf"(?<!\w)(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}",
 }
 VALUE = "|".join(KINDS.values())
+#: What stands before a secret.
+LABEL = r"""^\w+["']? *[=:] *["']?"""
 
 #: Made-up given names by script and gender, and parts of surnames by script.
 GIVEN = {
@@ -86,7 +90,7 @@ def canonical(kind: Column, value: Column) -> Column:
     """One text for all ways to write a value."""
     return (
         F.when(kind.isin("card", "phone", "ssn"), F.regexp_replace(value, "[^0-9]", ""))
-        .when(kind == "secret", F.regexp_replace(value, r'^\w+ *[=:] *"?', ""))
+        .when(kind == "secret", F.regexp_replace(value, LABEL, ""))
         .when(kind.isin("email", "person"), F.lower(F.regexp_replace(value, r"\.? ", " ")))
         .otherwise(F.regexp_replace(value, " ", ""))
     )
@@ -95,7 +99,7 @@ def canonical(kind: Column, value: Column) -> Column:
 def _same_form(value: Column, digest: Column, keep: Column) -> Column:
     """``value`` with other digits and letters from place ``keep`` on."""
     lower, upper = F.lit("abcdefghijklmnopqrstuvwxyz"), F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    letters = F.when(value.rlike('(?:^|[=: "])[0-9a-f]+"?$'), 6).otherwise(26)
+    letters = F.when(value.rlike(r"""(?:^|[=: "'])[0-9a-f]+["']?$"""), 6).otherwise(26)
 
     def other(character: Column, at: Column) -> Column:
         # characters are numbered by letters and digits only, so that separators change nothing
@@ -131,10 +135,19 @@ def _person(key: str, value: Column, attempt: Column) -> Column:
     return F.concat(title, F.when(F.size(parts) > 1, F.concat(given, F.lit(" "))).otherwise(""), surname)
 
 
+def untitled(value: Column, other: Column) -> Column:
+    """The ways to write a person's name without the title, each with its replacement."""
+    name, new = (F.regexp_replace(x, rf"^(?:{TITLES})\.? ", "") for x in (value, other))
+    parts = F.split(name, "[ -]")
+    last = F.element_at(parts, -1)
+    forms = [(name, new), (F.concat_ws(" ", F.get(parts, F.lit(0)), last), new), (last, F.element_at(F.split(new, " "), -1))]
+    return F.array(*[F.struct(form.alias("name"), made.alias("other")) for form, made in forms])
+
+
 def surrogate(key: str, kind: Column, value: Column, canon: Column, attempt: Column) -> Column:
     """The replacement of a value on the given attempt, in the form in which the value is written."""
     digest = _digest(key, kind, canon, attempt.cast("string"))
-    label = F.length(F.regexp_extract(value, r'^\w+ *[=:] *"?', 0))
+    label = F.length(F.regexp_extract(value, LABEL, 0))
     keep = F.when(kind == "secret", label).when(kind.isin("access_key", "iban"), 4).when(value.startswith("+"), 2).when(kind == "card", 1).otherwise(0)
     # digits are drawn for the bare number, then put between the separators of the value
     same = _same_form(value, digest, keep)
@@ -196,14 +209,31 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
     distinct = distinct.withColumn("canon", canonical(F.col("kind"), F.col("value"))).checkpoint()
     settled = settle(spark, key, distinct.where("kind is not null"))
     other = surrogate(key, F.col("kind"), F.col("value"), F.col("canon"), F.col("attempt"))
-    mapping = distinct.join(settled, ["kind", "canon"]).select("value", other.alias("other")).checkpoint()
-    placed = found.join(mapping, "value", "left").select("id", "digest", F.struct("at", F.coalesce("other", "value").alias("other"), F.col("other").isNotNull().alias("changed")).alias("entry"))
-    id_, digest, entries = (unused_name(docs, x) for x in ("id_", "digest_", "entries_"))
-    lists = placed.groupBy("id", "digest").agg(F.array_sort(F.collect_list("entry")).alias("entries"))
-    lists = lists.select(F.col("id").alias(id_), F.col("digest").alias(digest), F.col("entries").alias(entries))
+    mapping = distinct.join(settled, ["kind", "canon"]).select("value", "kind", other.alias("other")).checkpoint()
+    entry = F.struct("at", F.coalesce("other", "value").alias("other"), F.col("other").isNotNull().alias("changed"))
+    names = F.when(F.col("kind") == "person", untitled(F.col("value"), F.col("other")))
+    placed = found.join(mapping, "value", "left").select("id", "digest", entry.alias("entry"), names.alias("names"))
+    id_, digest, entries, people, pattern = (unused_name(docs, x) for x in ("id_", "digest_", "entries_", "people_", "pattern_"))
+    lists = placed.groupBy("id", "digest").agg(
+        F.array_sort(F.collect_list("entry")).alias("entries"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("names"))), False).alias("people")
+    )
+    # in descending order, a name comes before those that it begins with
+    either = F.array_join(F.transform("people", lambda person: person["name"]), "|")
+    either = F.when(F.size("people") > 0, F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), either, F.lit(r")(?![\p{L}\p{N}_])")))
+    lists = lists.select(F.col("id").alias(id_), F.col("digest").alias(digest), F.col("entries").alias(entries), F.col("people").alias(people), either.alias(pattern))
     joined = docs.withColumns({id_: row_id(), digest: F.xxhash64("text")}).join(lists, [id_, digest], "left")
+
+    def mentions(part: Column) -> Column:
+        return F.regexp_extract_all(part, F.col(pattern), F.lit(0))
+
+    def renamed(part: Column) -> Column:
+        new = F.transform(mentions(part), lambda name: F.get(F.filter(people, lambda person: person["name"] == name), F.lit(0))["other"])
+        parts = F.zip_with(F.split(part, F.col(pattern), -1), new, lambda text, name: F.concat(text, F.coalesce(name, F.lit(""))))
+        return F.when(F.col(pattern).isNull(), part).otherwise(F.array_join(parts, ""))
+
     between = F.split("text", VALUE, -1)
-    text = F.array_join(F.zip_with(between, F.col(entries), lambda part, entry: F.concat(part, F.coalesce(entry["other"], F.lit("")))), "")
-    count = F.coalesce(F.size(F.filter(entries, lambda entry: entry["changed"])), F.lit(0))
+    text = F.array_join(F.zip_with(between, F.col(entries), lambda part, entry: F.concat(renamed(part), F.coalesce(entry["other"], F.lit("")))), "")
+    again = F.when(F.col(pattern).isNotNull(), F.aggregate(between, F.lit(0), lambda sum_, part: sum_ + F.size(mentions(part)))).otherwise(0)
+    count = F.coalesce(F.size(F.filter(entries, lambda entry: entry["changed"])) + again, F.lit(0))
     changed = joined.withColumns({"text": F.when(F.col(entries).isNull(), F.col("text")).otherwise(text), "n_replaced": F.greatest(count, F.lit(0)).cast("long")})
     return changed.select(*[F.col(f"`{c}`") for c in docs.columns], "n_replaced")

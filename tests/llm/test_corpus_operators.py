@@ -243,3 +243,20 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     many = spark.range(400).selectExpr("id as doc_id", "concat('call ', lpad(id, 3, '0'), '-10-2000') as text")
     assert surrogates.replace_personal_data(spark, many, "key").select("text").distinct().count() == 400
     assert surrogates.replace_personal_data(spark, docs.where("false"), "key").count() == 0
+
+
+def test_surrogates_cover_names_without_title_and_other_forms(spark):
+    # all people, numbers and secrets here are made up for the test
+    texts = [
+        (1, "Mrs. Helen Doe called. Helen Doe paid; Doe left. Doeling stays."),
+        (2, "Call 212 555 0187 or 212-555-0187."),
+        (3, '{"api_key": "abcd1234efgh5678", "n": 1}'),
+        (4, "Doe without a title"),
+    ]
+    found = by_id(surrogates.replace_personal_data(spark, spark.createDataFrame(texts, "doc_id long, text string"), "key"))
+    names = re.fullmatch(r"Mrs\. (\w+ (\w+)) called\. (\w+ \w+) paid; (\w+) left\. Doeling stays\.", found[1].text)
+    assert names and names[1] == names[3] != "Helen Doe" and names[2] == names[4] != "Doe" and found[1].n_replaced == 3
+    phones = re.fullmatch(r"Call (\d{3} \d{3} \d{4}) or (\d{3}-\d{3}-\d{4})\.", found[2].text)
+    assert phones and phones[1] == phones[2].replace("-", " ") != "212 555 0187"
+    assert re.fullmatch(r'\{"api_key": "[a-z]{4}\d{4}[a-z]{4}\d{4}", "n": 1\}', found[3].text) and "abcd1234" not in found[3].text
+    assert found[4].text == texts[3][1]
