@@ -43,6 +43,11 @@ IMPLIED = {
     **dict.fromkeys(["thead", "tbody", "tfoot"], ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption", "p", "li", "ul", "ol"}, {"table"})),
     "body": ({"head"}, set()),
 }
+#: Parts of a table end all that is open above the nearest of these.
+PLACES = {
+    **dict.fromkeys(["td", "th"], {"tr"}),
+    "tr": {"thead", "tbody", "tfoot"},
+}
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 BRACE = re.compile(r"([^{}]*)([{}]|\Z)")
@@ -178,6 +183,8 @@ class Page(HTMLParser):
             return
         if self.stack[-1].tag == "head" and tag not in IN_HEAD:
             self.finish()
+        if any(self.open.get(x) for x in PLACES.get(tag, ())):
+            self.clear_to(PLACES[tag])
         if tag in IMPLIED:
             ends, stops = IMPLIED[tag]
             if any(self.open.get(x) for x in ends):
@@ -244,6 +251,16 @@ class Page(HTMLParser):
         while last is not None and len(self.stack) > last:
             self.finish()
 
+    def clear_to(self, places: set[str]) -> None:
+        """Close what is open above the nearest of ``places``, if the innermost table has one."""
+        for at in range(len(self.stack) - 1, 0, -1):
+            if self.stack[at].tag in places:
+                while len(self.stack) > at + 1:
+                    self.finish()
+                return
+            if self.stack[at].tag == "table":
+                return
+
     def end_line(self, block: Element, keep: bool = False) -> None:
         """End the current line; an empty one counts only where the page asks for it."""
         text = "".join(block.text)
@@ -275,6 +292,8 @@ class Page(HTMLParser):
         if done.tag == "tr":
             cells = [cell for row in done.rows for cell in row]
             around.rows.append(cells if cells else [lines])
+            if cells and lines:  # text between cells is shown before the table
+                self.add(around, lines)
             return
         if done.tag in ("thead", "tbody", "tfoot"):
             around.rows += done.rows

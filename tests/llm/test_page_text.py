@@ -21,6 +21,9 @@ from bazaar.llm.page_text import extract_text, page_text
          "<nav>n</nav><p class=a>a<p class=b>b<p class=c>c", "n\n\na\n\nb"),
         ("<style>@import 'x'; @media screen and (min-width:40em) {.a{color:red;display:none}} @media not print {.b{display:none}}</style>"
          "<p class=a>a<p class=b>b<p>c", "c"),
+        ("<table><tr><td>a</td>note</tr></table>", "note\na"),
+        ("<table><tr><td>a</td><form><td>b</td></form><td>c</td></tr></table>", "a  b  c"),
+        ("<table><tr><td>a<table><tr><td>b</table><td>c</table>", "a  c\nb"),
         ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>", "- a\n- b\n  3. c\n  4. d"),
         ("<table><tr><th>Name<th>n<tr><td>longer name<td>10</table>", "Name         n\nlonger name  10"),
         ("<pre>a\n  b</pre>&lt;c&gt;<script>if (a < b) {}</script>", "a\n  b\n\n<c>"),
