@@ -164,22 +164,26 @@ def near_copies(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, di
     ``doc_id`` is known by a large id made from its text.
     """
     ensure_checkpoint_dir(spark)
-    rows = docs.select("doc_id", row_id().alias("id"), "text")
-    prints = add_fingerprints(rows, shingle).select("doc_id", "id", "fingerprint").checkpoint()
+    rows = docs.select("doc_id", row_id().alias("id"), F.xxhash64("text").alias("digest"), "text")
+    prints = add_fingerprints(rows, shingle).select("doc_id", "id", "digest", "fingerprint").checkpoint()
     roots = connected_components(spark, link_fingerprints(prints, distance))
     least = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
     grouped = least.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     named = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = grouped.join(named, "root").select("fingerprint", "component_id")
+    classes = grouped.join(named, "root").select("fingerprint", "component_id", "root")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(classes, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id", "id")
+    return prints.join(classes, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id", "id", "digest", "root")
 
 
 def first_of_each(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """One row of ``docs`` for each group of near-copies: that of the smallest id (any one of repeated rows)."""
+    """One row of ``docs`` for each group of near-copies: that of the smallest id (any one of repeated rows).
+
+    Rows are known by id and text, so different texts that share an id both stay.
+    """
     found = near_copies(spark, docs, shingle, distance)
-    key = unused_name(docs, "first_id")
-    firsts = found.where("id = component_id").select(F.col("id").alias(key)).distinct()
-    return docs.withColumn(key, row_id()).join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
+    key = [unused_name(docs, "first_id"), unused_name(docs, "first_digest")]
+    firsts = found.groupBy("root").agg(F.min(F.struct("id", "digest")).alias("first")).select("first.*").toDF(*key)
+    marked = docs.withColumns(dict(zip(key, [row_id(), F.xxhash64("text")], strict=True)))
+    return marked.join(firsts, key, "left_semi").dropDuplicates(key).drop(*key)

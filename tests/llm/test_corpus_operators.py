@@ -199,6 +199,11 @@ def test_near_copies_match_all_pairs(spark, docs, none):
     assert simhash.near_copies(spark, none).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    docs = spark.createDataFrame([(1, PASSAGE), (1, LINES), (2, PASSAGE), (1, LINES)], "doc_id long, text string")
+    assert sorted(r.text for r in simhash.first_of_each(spark, docs).collect()) == sorted([PASSAGE, LINES])
+
+
 def test_chains_of_fingerprints_are_one_component(spark):
     chain = [(i, (1 << i) - 1) for i in range(60)] + [(100, -1)]
     links = simhash.link_fingerprints(spark.createDataFrame(chain, "doc_id long, fingerprint long"), 1, subtree_rows=8)
