@@ -26,10 +26,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("head script style template noscript iframe object svg math audio video canvas datalist select textarea title".split())
 #: All else ends a head that is still open.
 IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
-SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure article section hr".split())
+SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote figure article section hr".split())
 BLOCKS = SPACED | frozenset(
     "html body address aside center dd details dialog div dt fieldset figcaption footer form header hgroup li legend main menu"
-    " nav search summary caption thead tbody tfoot tr td th".split()
+    " nav search summary table caption thead tbody tfoot tr td th".split()
 )
 #: An opening tag closes open elements of the second group, up to one of the third.
 IMPLIED = {

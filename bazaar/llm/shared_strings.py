@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.columns import pieces, row_id, share_code
-from bazaar.llm.word_arrays import _powers, covered, mix, row_sums, text_bytes, window_minima
+from bazaar.llm.word_arrays import covered, mix, row_sums, text_bytes, window_minima
 
 LENGTH = 50
 GRAM = 20
@@ -63,6 +63,24 @@ def byte_rows(data: bytes, width: int) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T
 
 
+_held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the hash's base and of its inverse, and a number for each byte."""
+    if not _held or len(_held[0][0]) < size:
+        _held[:] = [_make_powers(size)]
+    return _held[0]
+
+
+def _make_powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    base = 0x9E3779B97F4A7C17
+    steps = np.repeat(np.array([[base], [pow(base, -1, 1 << 64)]], np.uint64), size, axis=1)
+    steps[:, 0] = 1
+    values = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+    return *np.cumprod(steps, axis=1), values
+
+
 def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     """A hash of the ``gram`` bytes from each place on."""
     up, down, values = _powers(1 << max(16, len(data).bit_length()))

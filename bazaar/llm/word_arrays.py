@@ -5,8 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
+#: Bytes from which on a span is hashed on its own.
+LONG_SPAN = 256
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,24 +45,6 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, member: np.ndarray) -> tup
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-_held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """At least ``size`` powers of the hash's base and of its inverse, and a number for each byte."""
-    if not _held or len(_held[0][0]) < size:
-        _held[:] = [_make_powers(size)]
-    return _held[0]
-
-
-def _make_powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    base = 0x9E3779B97F4A7C17
-    steps = np.repeat(np.array([[base], [pow(base, -1, 1 << 64)]], np.uint64), size, axis=1)
-    steps[:, 0] = 1
-    values = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-    return *np.cumprod(steps, axis=1), values
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -68,12 +53,27 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, from one running sum over ``data``."""
-    size = 1 << max(16, int(len(data)).bit_length())
-    up, down, values = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[np.minimum(starts, size - 1)] + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of the bytes of each span.
+
+    Spans are taken eight bytes at a time, each step mixing the next eight into
+    the hash; those of over ``LONG_SPAN`` bytes, of which there are few, are hashed
+    one by one.
+    """
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded.data, strides=(1,))
+    left = ends - starts
+    hashes = mix(left.astype(np.uint64))
+    at = np.flatnonzero(left <= LONG_SPAN)
+    places, left = starts[at], left[at]
+    while len(at):
+        short = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        taken = (eights[places] << np.minimum(short, np.uint64(63))) * (left > 0)
+        hashes[at] = mix((hashes[at] ^ taken) * np.uint64(0x9E3779B97F4A7C15))
+        more = np.flatnonzero(left > 8)
+        at, places, left = at[more], places[more] + 8, left[more] - 8
+    for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]].tobytes())
+    return hashes
 
 
 def run_hashes(hashes: np.ndarray, length: int, at: np.ndarray | None = None) -> np.ndarray:

@@ -16,6 +16,9 @@ from bazaar.llm import balanced_shards, decontaminate, line_runs, packed_ids, re
 PASSAGE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau"
 LINES = "first common line here\nsecond common line here\nthird common line here\n\nfourth common line here"
 LONG = " ".join(f"w{i * 7919 % 10007}" for i in range(6000))
+#: Two words that differ, though hashes which only add up letters by place take them for equal.
+TURNS = "".join("ab"[i.bit_count() % 2] for i in range(512))
+MIRRORED = TURNS.translate(str.maketrans("ab", "ba"))
 TEXTS = [
     (1, PASSAGE + " one more ending"),
     (2, "Before it. " + PASSAGE.upper() + " after"),
@@ -30,6 +33,7 @@ TEXTS = [
     (10, "  \n\t "),
     (12, "a\n\n\nb \n c\t\td\u3000\ne  f's it's x\u00d7, \u00e9. <|endoftext|>\n"),
     (11, "été Ünïcode 日本語 " * 12),
+    (13, f"{TURNS} x y {MIRRORED} x z {TURNS[:300]} {MIRRORED[:300]}"),
     (None, LINES),
 ]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
