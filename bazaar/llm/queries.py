@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from bazaar.llm import (
     balanced_shards,
     decontaminate,
+    language,
     line_runs,
     packed_ids,
     page_text,
+    ranked_search,
     repetition,
     sentence_pieces,
     shared_strings,
@@ -86,3 +88,16 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard and slot for every document, with nearly equal bytes per shard."""
     return balanced_shards.shard_table(spark, _documents(spark, folder))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, learned from two thirds of the documents; the others are held out to measure it."""
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language.fit(spark, docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "far_off")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(spark, _documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
