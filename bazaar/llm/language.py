@@ -27,8 +27,8 @@ from bazaar.llm.columns import pieces, share_code
 from bazaar.llm.word_arrays import LOWER_CASE, byte_set, text_bytes
 
 BUCKETS = 1 << 12
-#: Documents per language that the centroids are fitted on.
-SAMPLE = 2000
+#: Documents per language that the centroids are fitted on.  Up to 1000, Spark drops the others before a shuffle.
+SAMPLE = 1000
 CENTROIDS = 4
 ROUNDS = 12
 #: Share of a centroid's own documents that lie within its reach.
@@ -143,10 +143,12 @@ def fit(spark: SparkSession, labelled: DataFrame, sample: int = SAMPLE) -> Model
     rows, found = held.pop(-1, 0), np.zeros(BUCKETS, np.float64)
     found[list(held)] = list(held.values())
     idf = np.log((1 + rows) / (1 + found)).astype(np.float32) + np.float32(0.1)
-    place = F.xxhash64("doc_id")
-    first = Window.partitionBy("lang").orderBy("place", "doc_id")
-    chosen = labelled.select("doc_id", "lang", place.alias("place")).withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
-    texts = labelled.join(chosen.select("doc_id", "lang", "place").distinct(), ["doc_id", "lang"]).select("lang", "place", "text")
+    labelled = labelled.withColumn("place", F.xxhash64("doc_id"))
+    first = Window.partitionBy("lang").orderBy("place")
+    chosen = labelled.select("lang", "place").withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
+    # one row per language, so it is small enough to go to every task, and the texts needn't be shuffled
+    last = F.broadcast(chosen.groupBy("lang").agg(F.max("place").alias("last")))
+    texts = labelled.join(last, "lang").where("place <= last").select("lang", "place", "text")
     shared = spark.sparkContext.broadcast(idf)
     points = texts.mapInArrow(partial(_sample_vectors, shared), "lang string, place long, vector binary")
     fitted = points.groupBy("lang").applyInArrow(_cluster_language, "lang string, centroid binary, reach float").orderBy("lang", "centroid").collect()
