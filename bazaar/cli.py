@@ -6,7 +6,8 @@
     python -m bazaar reports
 
 ``report`` runs one of the jobs of ``bazaar.plans.reporting`` over a folder
-of raw tables and stores the result at ``PATH`` (replacing it safely).
+of raw tables and stores the result at ``PATH`` as a new version; the folders
+with its Parquet files are printed.
 Spark settings come from ``spark-submit`` or the environment as usual.
 """
 
@@ -21,6 +22,7 @@ from bazaar.plans.build import build_reporting_layer
 from bazaar.session import create_session
 from bazaar.sources.csv_ingest import load_directory
 from bazaar.sources.sinks import replace_table
+from bazaar.sources.versions import current_version, data_paths
 
 
 def report_jobs() -> dict:
@@ -60,5 +62,5 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps([o.__dict__ for o in outcomes]))
         return 0 if all(o.status in ("loaded", "unknown") for o in outcomes) else 1
     metrics = replace_table(spark, report_jobs()[args.name](spark, args.source_dir), args.output)
-    print(json.dumps({"report": args.name, "rows": metrics["rows"], "output": args.output}))
+    print(json.dumps({"report": args.name, "rows": metrics["rows"], "output": data_paths(args.output, current_version(spark, args.output))}))
     return 0

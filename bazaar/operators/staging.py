@@ -25,6 +25,7 @@ from bazaar.functions.parsing import (
     timestamp_text,
 )
 from bazaar.sources.registry import RAW_COLUMNS
+from bazaar.sources.versions import sql_source
 
 ORDER_TIME_COLUMNS = (
     "order_purchase_timestamp",
@@ -147,18 +148,19 @@ def stage_translations(raw: DataFrame) -> DataFrame:
 
 
 def publish_view(spark: SparkSession, view: str, raw_path: str, layer: str = "intermediate") -> str:
-    """Publish a staged view in the catalog, over the raw Parquet table at ``raw_path``.
+    """Publish a staged view in the catalog, over the current version of the raw table at ``raw_path``.
 
-    Any SQL client of the catalog can read ``<layer>.<view>``.  The view names
-    the folder, not its files, so it follows every later load of the raw table.
+    Any SQL client of the catalog can read ``<layer>.<view>``.  After a later load
+    of the raw table the view must be published again, as ``Warehouse`` does.
     Returns the view's full name.
     """
     raw_table, columns = PROJECTIONS[view]
+    source = sql_source(spark, raw_path)
     texts = ", ".join(f"CAST({c} AS STRING) AS {c}" for c in RAW_COLUMNS[raw_table])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     spark.sql(
         f"CREATE OR REPLACE VIEW {layer}.{view} AS "
-        f"SELECT {', '.join(columns)} FROM (SELECT {texts} FROM parquet.`{raw_path}`)"
+        f"SELECT {', '.join(columns)} FROM (SELECT {texts} FROM {source})"
     )
     return f"{layer}.{view}"
 

@@ -21,6 +21,7 @@ from bazaar.plans.warehouse import Warehouse
 from bazaar.session import new_work_dir
 from bazaar.sources.sinks import sorted_write
 from bazaar.sources.tables import ExportFolder
+from bazaar.sources.versions import read_table
 
 
 def _published(spark: SparkSession, source_dir: str, view: str) -> DataFrame:
@@ -95,7 +96,7 @@ def order_fact_first_build(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = SourceTables(spark, source_dir)
     path = f"{new_work_dir(spark, 'order-fact')}/reporting/order_fact"
     build_order_fact(spark, path, inputs.orders(), inputs.payments())
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def order_fact_sorted_write(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def order_fact_sorted_write(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = SourceTables(spark, source_dir)
     path = f"{new_work_dir(spark, 'sorted-fact')}/order_fact"
     sorted_write(spark, order_fact(inputs.orders(), inputs.payments()), path, FACT_ORDER_KEYS)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def order_fact_batch_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def order_fact_batch_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "fact-replay")
     path = f"{work}/reporting/order_fact"
     backfill_by_month(spark, path, inputs.orders(), inputs.payments(), f"{work}/batches")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 # The same results as DuckDB statements (tests compare the two)

@@ -1,8 +1,8 @@
 """Filesystem operations on table folders through Hadoop's FileSystem API.
 
 Paths may be local, HDFS or object-store URIs; the same calls work for all
-of them.  The library renames and removes only folders it created in the
-same run (side folders of a write that failed or was rejected).
+of them.  The library removes only folders that it created in the same run
+(data of a write that failed, was rejected or is no longer kept).
 """
 
 from __future__ import annotations
@@ -39,11 +39,25 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (a side folder that is not kept)."""
+_own: set[str] = set()
+
+
+def note_own(spark: SparkSession, path: str) -> None:
+    """Remember that this run is about to create the folder ``path``; it must not exist yet."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    _own.add(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this run created (see ``note_own``); others stay.  Says whether it was removed."""
+    if path not in _own:
+        return False
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+    _own.discard(path)
+    return True
 
 
 def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool, int]]:
@@ -77,9 +91,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     stream = fs.open(jpath)
     try:
-        length = fs.getFileStatus(jpath).getLen()
-        buffer = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, length)
-        stream.readFully(0, buffer)
-        return bytes(buffer).decode("utf-8")
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()

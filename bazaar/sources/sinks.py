@@ -1,12 +1,8 @@
-"""Sinks: writing stored tables as folders of Parquet files.
+"""Sinks: writing stored tables (see ``versions`` for how they are kept).
 
-* ``replace_table`` builds the new contents in a side folder and swaps it in
-  only after the write succeeded; readers never see a partial table, and a
-  failed build leaves the old table untouched; if the swap itself fails, the
-  old table is put back.  The previous version is
-  kept beside the table under ``_previous/`` for rollback; pruning old
-  versions is left to the operator's retention policy.  One writer per
-  table at a time is assumed.
+* ``replace_table`` writes the new contents beside the old ones and makes them
+  current in one step; readers never see a partial table, and a build that fails
+  or stops leaves the old table as it is.
 * ``sorted_write`` stores rows range-partitioned and sorted by a key, so
   the files, taken in name order, hold ascending key ranges and Parquet
   min/max statistics can skip files on key filters.
@@ -16,24 +12,10 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-import os
-import uuid
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.sources import fs
-
-
-def _side_paths(path: str) -> tuple[str, str]:
-    parent, name = os.path.split(path.rstrip("/"))
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    token = uuid.uuid4().hex[:8]
-    return (
-        os.path.join(parent, "_building", f"{name}-{token}"),
-        os.path.join(parent, "_previous", f"{name}-{stamp}-{token}"),
-    )
+from bazaar.sources import fs, versions
 
 
 def sorted_rows(
@@ -59,17 +41,21 @@ def replace_table(
     checks: dict[str, Column] | None = None,
     columns: list[str] | None = None,
     accept=None,
+    operation: str | None = None,
+    keep: int = versions.KEPT_VERSIONS,
 ) -> dict[str, int]:
     """Replace the table at ``path`` with ``df``, safely.
 
     Returns the metrics observed during the write: ``rows`` plus one count
     per entry of ``checks`` (name -> boolean column counted where true),
     evaluated on ``df`` before it is narrowed to ``columns`` (if given).
-    ``accept(metrics)`` may reject the result after the write; the side
-    folder is then removed and the old table stays.  A failing write also
-    leaves the old table in place.
+    ``accept(metrics)`` may reject the result after the write; the new data
+    is then removed and the old table stays.  A write that fails or stops also
+    leaves the old table in place.  The new version is recorded as ``operation``
+    (``build`` for the first, else ``replace``), and the latest ``keep`` versions
+    stay readable.
     """
-    side, previous = _side_paths(path)
+    path = path.rstrip("/")
     observation = Observation()
     metrics = [F.count(F.lit(1)).alias("rows")]
     metrics += [F.count_if(cond).alias(name) for name, cond in (checks or {}).items()]
@@ -79,48 +65,52 @@ def replace_table(
     rows = rows.observe(observation, *metrics)
     if columns is not None:
         rows = rows.select(*columns)
-    try:
-        rows.write.mode("errorifexists").parquet(side)
-    except Exception:
-        fs.remove_own(spark, side)
-        raise
+    part = versions.write_data(rows, path)
     observed = {k: int(v) for k, v in observation.get.items()}
     if accept is not None and not accept(observed):
-        fs.remove_own(spark, side)
+        fs.remove_own(spark, f"{path}/{part}")
         return observed
-    replaced = fs.exists(spark, path)
-    if replaced:
-        fs.rename(spark, path, previous)
-    try:
-        fs.rename(spark, side, path)
-    except Exception:
-        if replaced:
-            fs.rename(spark, previous, path)
-        raise
-    spark.catalog.refreshByPath(path)
+    operation = operation or ("replace" if versions.current_version(spark, path) else "build")
+    versions.commit(spark, path, operation, (part,), rows.schema.json(), keep)
     return observed
 
 
 def sorted_write(
-    spark: SparkSession, df: DataFrame, path: str, keys: tuple[str, ...] | list[str], partitions: int | None = None
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    keys: tuple[str, ...] | list[str],
+    partitions: int | None = None,
+    keep: int = versions.KEPT_VERSIONS,
 ) -> int:
     """Store ``df`` at ``path`` ordered by ``keys`` (NULLs first); return its rows."""
-    return replace_table(spark, df, path, sort_keys=keys, partitions=partitions)["rows"]
+    return replace_table(spark, df, path, sort_keys=keys, partitions=partitions, keep=keep)["rows"]
 
 
-def append_by_target_columns(spark: SparkSession, batch: DataFrame, path: str) -> int:
+def append_by_target_columns(
+    spark: SparkSession, batch: DataFrame, path: str, keep: int = versions.KEPT_VERSIONS
+) -> int:
     """Append ``batch`` to the table at ``path`` using the table's own columns.
 
     Columns are bound by name and cast to the stored types; a column the
     table lacks is ignored (the stored schema never changes) and a column
-    the batch lacks fails the append before anything is written.
+    the batch lacks fails the append before anything is written.  All rows of
+    the batch appear at once, as a new version; without rows there is none.
     """
-    target = spark.read.parquet(path).schema
+    path = path.rstrip("/")
+    stored = versions.current_version(spark, path)
+    if stored is None:
+        raise ValueError(f"no table is stored at {path}")
+    target = versions.read_version(spark, path, stored).schema
     missing = [f.name for f in target.fields if f.name not in batch.columns]
     if missing:
         raise ValueError(f"batch lacks stored columns {missing}; nothing was appended to {path}")
     conformed = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
     observation = Observation()
-    conformed.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    spark.catalog.refreshByPath(path)
-    return int(observation.get["rows"])
+    part = versions.write_data(conformed.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+    rows = int(observation.get["rows"])
+    if rows:
+        versions.commit(spark, path, "append", (*stored.parts, part), stored.schema, keep)
+    else:
+        fs.remove_own(spark, f"{path}/{part}")
+    return rows

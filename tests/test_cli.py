@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from bazaar.cli import main, report_jobs
 
 
@@ -13,7 +15,7 @@ def test_report_names_cover_the_reporting_jobs():
 def test_report_command_stores_the_result(spark, small_dir, tmp_path, capsys):
     output = str(tmp_path / "monthly")
     assert main(["report", "monthly_category_revenue", "--source-dir", small_dir, "--output", output]) == 0
-    assert '"rows"' in capsys.readouterr().out
-    stored = spark.read.parquet(output)
+    printed = json.loads(capsys.readouterr().out)
+    stored = spark.read.parquet(*printed["output"])
     assert stored.columns == ["order_month", "product_category", "total_revenue"]
-    assert stored.count() > 0
+    assert stored.count() == printed["rows"] > 0

@@ -11,6 +11,7 @@ from bazaar.sources.csv_ingest import (
     read_csv_strings,
     read_registered_csv,
 )
+from bazaar.sources.versions import read_table
 
 MERCHANT_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 # Made-up sellers for the test.
@@ -80,7 +81,7 @@ def test_file_outcomes_and_old_table_kept(spark, tmp_path, name, content, status
     _write(folder, name, content)
     outcomes = load_directory(spark, str(folder), raw_root)
     assert [o.status for o in outcomes] == ([status] if status else [])
-    assert spark.read.parquet(f"{raw_root}/merchants").count() == rows
+    assert read_table(spark, f"{raw_root}/merchants").count() == rows
 
 
 def test_short_rows_are_padded_and_reload_replaces(spark, tmp_path):
@@ -88,7 +89,7 @@ def test_short_rows_are_padded_and_reload_replaces(spark, tmp_path):
     _write(tmp_path, "merchants.csv", MERCHANT_HEADER + MERCHANT_ROWS + "s3,30000\n")
     for _ in range(2):
         load_directory(spark, str(tmp_path), raw_root)
-    rows = sorted(tuple(r) for r in spark.read.parquet(f"{raw_root}/merchants").collect())
+    rows = sorted(tuple(r) for r in read_table(spark, f"{raw_root}/merchants").collect())
     assert rows == [("s1", "01001", "sao paulo", "SP"), ("s2", "20000", "rio", "RJ"), ("s3", "30000", None, None)]
 
 

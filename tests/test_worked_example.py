@@ -13,6 +13,7 @@ import pytest
 from bazaar.operators import insights, order_fact, reporting, staging
 from bazaar.plans.storage import append_new_orders, build_order_fact
 from bazaar.sources.registry import RAW_COLUMNS, string_schema
+from bazaar.sources.versions import read_table
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -212,7 +213,7 @@ def test_second_run_appends_only_strictly_newer_orders(spark, shop, tmp_path):
     orders = shop["orders"].unionByName(staging.stage_orders(later))
     payments = shop["payments"].unionByName(staging.stage_payments(more_payments))
     assert append_new_orders(spark, path, orders, payments) == 1
-    stored = spark.read.parquet(path)
+    stored = read_table(spark, path)
     assert sorted(r.order_id for r in stored.collect()) == ["n1", "o1", "o2", "o3", "o4", "o5", "o6"]
     assert stored.where("order_id = 'o4'").first().total_amount == 0.0
     assert append_new_orders(spark, path, orders, payments) == 0
