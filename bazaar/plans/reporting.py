@@ -11,7 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import approx, audits, checks, insights, operations, order_fact, reporting, staging
+from bazaar.operators import (
+    approx,
+    audits,
+    backlog,
+    baskets,
+    checks,
+    customers,
+    forecast,
+    insights,
+    operations,
+    order_fact,
+    places,
+    reporting,
+    reviews,
+    staging,
+)
 from bazaar.sources.tables import ExportFolder
 
 
@@ -321,3 +336,45 @@ def monthly_active_buyers_approx(spark: SparkSession, source_dir: str) -> DataFr
 def top_products_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best-selling products by line rows from bounded per-task summaries."""
     return approx.top_products_approx(ExportFolder(spark, source_dir)("order_lines"))
+
+
+# customers, baskets and outlook -------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores of every person by how recently, how often and for how much they bought."""
+    inputs = SourceTables(spark, source_dir)
+    return customers.customer_segments(reporting.customer_revenue_by_person(inputs.fact(), inputs.customers()))
+
+
+def next_category_bought(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What people buy next after buying from a category, and after how many days."""
+    inputs = SourceTables(spark, source_dir)
+    return customers.next_category_bought(
+        inputs.orders(), inputs.items(), inputs.customers(), inputs.products(), inputs.translations()
+    )
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than by chance."""
+    return baskets.products_bought_together(SourceTables(spark, source_dir).raw("order_lines"))
+
+
+def postcode_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City, state and median position of every postcode."""
+    return places.postcode_directory(SourceTables(spark, source_dir).raw("zip_points"))
+
+
+def review_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of review messages with the mean score of reviews that hold and that lack them."""
+    return reviews.review_words(SourceTables(spark, source_dir).reviews())
+
+
+def order_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed, delivered, waiting and overdue on each day."""
+    return backlog.order_backlog_daily(SourceTables(spark, source_dir).orders())
+
+
+def category_units_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast units per category for the next three months, with a trial on the last three."""
+    return forecast.category_units_forecast(category_monthly_units(spark, source_dir))
