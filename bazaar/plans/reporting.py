@@ -9,6 +9,8 @@ tables, the dashboard analytics and the data-quality reports.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import (
@@ -18,6 +20,7 @@ from bazaar.operators import (
     baskets,
     checks,
     customers,
+    delivery_risk,
     forecast,
     insights,
     operations,
@@ -30,6 +33,10 @@ from bazaar.operators import (
 from bazaar.sources.tables import ExportFolder
 
 
+#: Orders purchased from then on get a late-delivery risk, learned from those before.
+RISK_CUT_OFF = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
+
 class SourceTables:
     """Raw and staged tables of one source folder, built on demand."""
 
@@ -378,3 +385,11 @@ def order_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_units_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast units per category for the next three months, with a trial on the last three."""
     return forecast.category_units_forecast(category_monthly_units(spark, source_dir))
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each order since October 2024 arrives after the promised day."""
+    inputs = SourceTables(spark, source_dir)
+    return delivery_risk.late_delivery_risk(
+        inputs.orders(), inputs.items(), inputs.customers(), inputs.raw("merchants"), RISK_CUT_OFF
+    )
