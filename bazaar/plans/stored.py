@@ -14,9 +14,9 @@ from bazaar.operators.order_fact import ORDER_FACT_SQL, order_fact
 from bazaar.operators.reporting import with_ctes
 from bazaar.operators.staging import PROJECTIONS, STAGE_ORDERS_SQL, publish_view
 from bazaar.plans import reporting as reports
-from bazaar.plans.build import STORAGE_ORDER
 from bazaar.plans.reporting import SourceTables
 from bazaar.plans.storage import FACT_ORDER_KEYS, backfill_by_month, build_order_fact
+from bazaar.plans.update import store_report
 from bazaar.plans.warehouse import Warehouse
 from bazaar.session import new_work_dir
 from bazaar.sources.sinks import sorted_write
@@ -67,7 +67,7 @@ def stage_translations(spark: SparkSession, source_dir: str) -> DataFrame:
 def _replaced(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Replace the reporting table ``name`` in full and read it back."""
     wh = Warehouse(spark, new_work_dir(spark, "reporting"))
-    wh.replace(rows, name, sort_keys=STORAGE_ORDER.get(name))
+    store_report(wh, name, rows)
     return wh.read(name, "reporting")
 
 
