@@ -1,29 +1,24 @@
-"""Estimates for very large inputs: distinct counts and heavy hitters.
+"""Estimates for very large inputs: distinct counts and frequent items.
 
 * Distinct buyers use HyperLogLog++ (``approx_count_distinct``), whose
   per-group state is a fixed-size sketch merged map-side.
-* Best-selling products use Misra-Gries summaries: each task keeps at most
-  ``counters`` product counters, whatever the number of products, and the
-  summaries are merged by summing.  Every reported count is below the true
-  count by at most N / (counters + 1), where N is the number of rows.
+* Best-selling products use Spark's frequent-items sketch, which keeps a bounded
+  number of product counters per task, whatever the number of products.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.dates import months_between_starts, utc_month
 from bazaar.functions.numeric import guarded_percentage
 from bazaar.operators.insights import top_k
-from bazaar.operators.reporting import member_months
+from bazaar.operators.reporting import cohort_members, member_months
 
 # Relative standard deviation of the HyperLogLog++ estimates.
 DISTINCT_RSD = 0.01
-# Misra-Gries counters per task: error at most 1/2001 of the rows, under 0.05%.
+# Product counters of the frequent-items sketch.
 HEAVY_HITTER_COUNTERS = 2000
 
 
@@ -32,15 +27,14 @@ def cohort_retention_approx(fact: DataFrame, member: str = "customer_id", rsd: f
 
     Each member's cohort (first purchase month) is exact; the distinct
     members per cohort and per (cohort, month) are HyperLogLog estimates,
-    so ``retention_rate`` may exceed 100 slightly.
+    so ``retention_rate`` may exceed 100 slightly.  Members are brought
+    together once, as in the exact report.
     """
-    months = member_months(fact, member)
-    cohorts = months.groupBy("member").agg(F.min("active_month").alias("cohort_month"))
-    active = months.join(cohorts, "member")
+    active = cohort_members(member_months(fact, member))
     counts = active.groupBy("cohort_month", "active_month").agg(
         F.approx_count_distinct("member", rsd).alias("active_customers")
     )
-    sizes = cohorts.groupBy("cohort_month").agg(F.approx_count_distinct("member", rsd).alias("total_customers"))
+    sizes = counts.where("active_month = cohort_month").select("cohort_month", F.col("active_customers").alias("total_customers"))
     offset = months_between_starts(F.col("cohort_month"), F.col("active_month"))
     rated = counts.withColumn("month_number", offset).join(sizes, "cohort_month")
     return rated.select(
@@ -64,29 +58,6 @@ def monthly_active_buyers_approx(fact: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-def _misra_gries(counters: int):
-    """A ``mapInPandas`` function that summarises one task's keys."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["key"].value_counts()
-            kept = kept.add(counts, fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        yield pd.DataFrame({"key": kept.index.astype(str), "count": kept.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Merged Misra-Gries summary of a key column: ``key``, ``count`` (lower bounds)."""
-    summaries = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("key"))
-    per_task = summaries.mapInPandas(_misra_gries(counters), "key string, count long")
-    return per_task.groupBy("key").agg(F.sum("count").alias("count"))
-
-
 def top_products_approx(lines: DataFrame, k: int = 10, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Up to ``k`` best-selling products by line rows, with estimated counts."""
     counted = lines.where(F.col("product_id").isNotNull()).agg(F.expr(f"approx_top_k(product_id, {k}, {counters})").alias("found"))

@@ -31,7 +31,9 @@ CENTS_EXACT = T.DecimalType(38, 2)
 
 
 def exact_price(col: str = "price") -> F.Column:
-    return F.col(col).try_cast(PRICE_EXACT)
+    """A price as an exact decimal.  One of 10^32 or more, which has no such form, fails the job."""
+    too_large = F.raise_error(F.concat(F.lit(f"{col} is too large: "), F.col(col).cast("string"))).cast(PRICE_EXACT)
+    return F.coalesce(F.col(col).try_cast(PRICE_EXACT), F.when(F.col(col).isNotNull(), too_large))
 
 
 # customer revenue -----------------------------------------------------------
@@ -247,21 +249,29 @@ def cohort_retention(fact: DataFrame, member: str = "customer_id") -> DataFrame:
     member is active in its cohort month, so the cohort size is the count
     at offset 0.
     """
-    months = member_months(fact, member)
+    return cohort_counts(member_months(fact, member))
+
+
+def cohort_members(months: DataFrame) -> DataFrame:
+    """Each member's cohort and active months, once per month, from (member, active month) rows."""
     per_member = months.groupBy("member").agg(F.collect_set("active_month").alias("months"))
-    pairs = per_member.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("active_month"))
-    counts = pairs.groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("active_customers"))
+    return per_member.select("member", F.array_min("months").alias("cohort_month"), F.explode("months").alias("active_month"))
+
+
+def cohort_counts(months: DataFrame) -> DataFrame:
+    counts = cohort_members(months).groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("active_customers"))
     return retention_rows(counts)
 
 
 def cohort_retention_by_person(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Cohort retention keyed on the person instead of the buyer record.
 
-    Fact rows are joined to buyer records on ``customer_id``; rows with no
-    match or a NULL person id drop out.
+    The months of each buyer record are joined to its person, each month once
+    however many orders it had; rows with no match or a NULL person id drop out.
     """
     people = customers.select("customer_id", "customer_unique_id").where(F.col("customer_unique_id").isNotNull())
-    return cohort_retention(fact.join(people, "customer_id"), member="customer_unique_id")
+    months = member_months(fact, "customer_id").distinct().join(people, F.col("member") == F.col("customer_id"))
+    return cohort_counts(months.select(F.col("customer_unique_id").alias("member"), "active_month"))
 
 
 # The same results as DuckDB statements over views named after the raw tables

@@ -69,6 +69,12 @@ def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool, int]
     return sorted(entries)
 
 
+def state(spark: SparkSession, path: str) -> int:
+    """A number that changes when the file, or a file directly in the folder, is replaced, added or removed."""
+    fs, jpath = _fs(spark, path)
+    return hash(tuple((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath)))
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the data files of a table folder (hidden and marker files left out), sorted."""
     return [n for n, is_dir, _ in list_entries(spark, folder) if not is_dir and not n.startswith(("_", "."))]

@@ -10,14 +10,32 @@ column that was added to an export is ignored and a missing one fails early.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from bazaar.sources import fs
 from bazaar.sources.registry import DEFAULT_REGISTRY, Registry
 
 
 def conform(df: DataFrame, table: str, registry: Registry = DEFAULT_REGISTRY) -> DataFrame:
     """Select a raw table's registered columns, in order, as strings."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in registry.columns[table]])
+    return df.selectExpr(*[f"CAST(`{c}` AS STRING) AS `{c}`" for c in registry.columns[table]])
+
+
+_schemas: dict[tuple[str, int], StructType] = {}
+
+
+def known_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of the Parquet data at ``path``, read from the files once, until these change.
+
+    Finding a schema takes a Spark job, which a report over five tables would
+    otherwise run five times each time it is asked for.
+    """
+    key = (path, fs.state(spark, path))
+    if key not in _schemas:
+        if len(_schemas) > 1000:
+            _schemas.clear()
+        _schemas[key] = spark.read.parquet(path).schema
+    return _schemas[key]
 
 
 class ExportFolder:
@@ -39,7 +57,12 @@ class ExportFolder:
         return f"{self.folder}/{table}{self.suffix}"
 
     def table(self, table: str) -> DataFrame:
-        return conform(self.spark.read.parquet(self.path(table)), table, self.registry)
+        path = self.path(table)
+        schema = known_schema(self.spark, path)
+        rows = self.spark.read.schema(schema).parquet(path)
+        found = [(f.name, f.dataType) for f in schema.fields]
+        wanted = [(f.name, f.dataType) for f in self.registry.schema(table).fields]
+        return rows if found == wanted else conform(rows, table, self.registry)
 
     __call__ = table
 

@@ -41,21 +41,6 @@ def test_monthly_active_buyers_within_five_percent(spark):
         assert r.orders == orders
 
 
-def test_heavy_hitters_bound_on_a_skewed_key(spark):
-    # A made-up key column: one key holds a third of the rows, the rest are spread thin.
-    rows = [("hot",)] * 3000 + [(f"k{i % 2000}",) for i in range(6000)] + [("warm",)] * 400
-    df = spark.createDataFrame(rows, "key string").repartition(4)
-    n = df.count()
-    counters = 50
-    merged = {r.key: r["count"] for r in approx.heavy_hitters(df, "key", counters).collect()}
-    exact = {r.key: r["count"] for r in df.groupBy("key").count().collect()}
-    bound = n / (counters + 1)
-    for key, estimate in merged.items():
-        assert exact[key] - bound <= estimate <= exact[key]
-    assert merged["hot"] >= 3000 - bound
-    assert "warm" in merged
-
-
 def test_top_products_estimate(spark):
     lines = SourceTables(spark, _medium()).raw("order_lines")
     known = lines.where(F.col("product_id").isNotNull())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.sources.csv_ingest import (
     CsvFileError,
@@ -11,6 +12,7 @@ from bazaar.sources.csv_ingest import (
     read_csv_strings,
     read_registered_csv,
 )
+from bazaar.sources.tables import ExportFolder
 from bazaar.sources.versions import read_table
 
 MERCHANT_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
@@ -109,3 +111,15 @@ def test_failure_detail_is_reported(spark, tmp_path):
     row = report.first()
     assert (row.file, row.status, row.rows) == ("merchants.csv", "failed", None)
     assert "more fields" in row.detail
+
+
+def test_a_replaced_export_is_read_by_its_new_schema(spark, tmp_path):
+    folder = ExportFolder(spark, str(tmp_path))
+    lookup = spark.createDataFrame([("livros", "books")], "product_category_name string, product_category_name_english string")
+    lookup.write.parquet(folder.path("category_names"))
+    assert folder("category_names").count() == 1
+    lookup.withColumn("product_category_name", F.lit(7)).write.mode("overwrite").parquet(folder.path("category_names"))
+    assert [tuple(r) for r in folder("category_names").collect()] == [("7", "books")]
+    lookup.drop("product_category_name").write.mode("overwrite").parquet(folder.path("category_names"))
+    with pytest.raises(Exception):
+        folder("category_names").count()
