@@ -26,10 +26,10 @@ def products_bought_together(lines: DataFrame, split_products: int = SPLIT_PRODU
     pairs = dealt.join(whole, ["order_id", "part"]).where("product_a < product_b")
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     alone = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    baskets = sizes.agg(F.count(F.lit(1)).alias("baskets"))
+    baskets = sizes.agg(F.count(F.lit(1))).scalar()
     counted = together.join(alone.toDF("product_a", "orders_a"), "product_a").join(alone.toDF("product_b", "orders_b"), "product_b")
-    lift = F.col("orders_together").cast("double") * F.col("baskets") / (F.col("orders_a") * F.col("orders_b"))
-    return counted.join(F.broadcast(baskets)).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+    lift = F.col("orders_together").cast("double") * baskets / (F.col("orders_a") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
 # The same result as a DuckDB statement (tests compare the two)

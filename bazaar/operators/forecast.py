@@ -22,15 +22,15 @@ def _forecast(units: DataFrame, from_month) -> DataFrame:
     totals = months.join(known.groupBy("month").agg(F.sum("units").alias("units")), "month", "left").select(
         (F.col("month") - from_month).cast("double").alias("x"), F.coalesce("units", F.lit(0)).cast("double").alias("y")
     )
-    line = totals.agg(F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"), F.avg("x").alias("x"), F.avg("y").alias("y"), F.sum("y").alias("total"))
+    slope, x, y, total = totals.agg(F.regr_slope("y", "x"), F.avg("x"), F.avg("y"), F.sum("y")).first()
     shares = known.groupBy("product_category").agg(F.sum("units").alias("sold"))
     ahead = units.select("product_category").distinct().select("product_category", F.explode(F.sequence(F.lit(0), F.lit(AHEAD - 1))).alias("step"))
-    level = F.greatest(F.col("y") + F.col("slope") * (F.col("step") - F.col("x")), F.lit(0.0))
-    share = F.coalesce(F.col("sold"), F.lit(0)) / F.col("total")
-    return ahead.join(shares, "product_category", "left").join(F.broadcast(line)).select(
+    level = F.greatest(F.lit(y or 0.0) + F.lit(slope or 0.0) * (F.col("step") - F.lit(x or 0.0)), F.lit(0.0))
+    share = F.coalesce(F.col("sold"), F.lit(0)) / F.lit(total) if total else F.lit(0.0)
+    return ahead.join(shares, "product_category", "left").select(
         "product_category",
         (F.col("step") + from_month).alias("month"),
-        F.round(F.coalesce(F.when(F.col("total") > 0, level * share), F.lit(0.0)), 6).alias("forecast_units"),
+        F.round(level * share, 6).alias("forecast_units"),
     )
 
 

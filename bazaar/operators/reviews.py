@@ -21,13 +21,13 @@ def review_words(reviews: DataFrame) -> DataFrame:
     runs = F.regexp_extract_all("review_comment_message", F.lit(r"(\p{L}+)"))
     words = once.select(F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("word"), "review_score")
     found = words.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("scores"))
-    total = once.agg(F.count(F.lit(1)).alias("all_reviews"), F.sum("review_score").alias("all_scores"))
-    others = F.col("all_reviews") - F.col("reviews")
-    return found.join(F.broadcast(total)).select(
+    all_reviews, all_scores = once.agg(F.count(F.lit(1))).scalar(), once.agg(F.sum("review_score")).scalar()
+    others = all_reviews - F.col("reviews")
+    return found.select(
         "word",
         "reviews",
         (F.col("scores") / F.col("reviews")).alias("average_score"),
-        F.when(others > 0, (F.col("all_scores") - F.col("scores")) / others).alias("average_score_without"),
+        F.when(others > 0, (all_scores - F.col("scores")) / others).alias("average_score_without"),
     )
 
 
