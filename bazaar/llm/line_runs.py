@@ -9,7 +9,8 @@ their document) are ranked by a growing prefix: those equal in their first
 rank for ``n + 1``.  Suffixes without an equal partner leave at once, so
 later rounds handle repeated lines only.  Suffixes that share a rank after a
 run that counts form an interval of the array with that common prefix.
-Each interval keeps its first copy; the lines of all others are deleted.
+Each interval keeps its first copy; the lines of all others are deleted, save
+those that overlap the first one.
 Overlapping deletions join up to maximal repeated runs.
 
 Only DataFrame operations are used.  Ranks are counted with a combine in each
@@ -51,7 +52,9 @@ def repeated_starts(spark: SparkSession, docs: DataFrame, min_lines: int = MIN_L
         ranked = ranked.checkpoint()
         # equal runs have equally many words, so short ones can leave before they are compared
         counting = ranked if size == min_lines else ranked.where(F.col("words") >= min_words)
-        later = _tied(counting, place).where(place > F.col("first"))
+        # within one text a copy begins where the first one has ended, so that the first stays whole
+        within = F.struct("id", "digest") == F.struct("first.id", "first.digest")
+        later = _tied(counting, place).where((place > F.col("first")) & ~(within & (F.col("line") < F.col("first.line") + size)))
         found.append(later.select("id", "digest", "line", F.lit(size).alias("size")))
         following = F.expr("max(struct(rank, words)) over (partition by id, digest order by line range between 1 following and 1 following)")
         ranked = _tied(ranked, place).select("id", "digest", "line", "rank", "own", following.alias("next")).where("next is not null")

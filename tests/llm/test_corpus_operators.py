@@ -119,6 +119,12 @@ def test_later_copies_of_line_runs_go(spark, docs, none):
     assert line_runs.remove_repeated_runs(spark, none).count() == 0
 
 
+def test_copies_that_overlap_the_first_one_stay(spark):
+    texts = ["a\nb\na\nb\na", "\n".join("x" * 5), "\n".join("y" * 7), "a\nb\na"]
+    found = by_id(line_runs.remove_repeated_runs(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].text for i in range(4)] == [texts[0], texts[1], "y\ny\ny", ""]
+
+
 def test_later_copies_of_long_paragraphs_go(spark):
     words = [f"word{i}" for i in range(50)]
     one, two, short = " ".join(words), " ".join(words[:20]) + "\n" + " ".join(words[20:][::-1]), " ".join(words[1:])
