@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from bazaar.llm.columns import annotate
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg math audio video canvas datalist select textarea title".split())
+UNSEEN = frozenset("head script style template noscript iframe object audio video canvas datalist title desc defs metadata".split())
 #: All else ends a head that is still open.
 IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote figure article section hr".split())
@@ -132,10 +132,22 @@ def screen_rules(css: str) -> list[tuple[str, str]]:
     return rules
 
 
+class Cell(list):
+    """The lines of a table cell, which may reach over several columns and rows."""
+
+    columns, rows = 1, 1
+
+
+#: Columns are padded up to this width; longer cells push what follows to the right.
+WIDEST = 80
+#: A cell reaches over so many columns or rows at most, as in browsers.
+MOST_SPANNED = 1000
+
+
 class Element:
     """An open element: the lines it has so far and the text of its current line."""
 
-    __slots__ = ("tag", "hidden", "own", "lines", "text", "gap", "items", "rows")
+    __slots__ = ("tag", "hidden", "own", "lines", "text", "gap", "items", "rows", "spans")
 
     def __init__(self, tag: str, hidden: bool, own: Element | None, start: int = 1):
         self.tag, self.hidden = tag, hidden
@@ -145,6 +157,31 @@ class Element:
         self.gap = False
         self.items = start
         self.rows: list[list[list[str]]] = []
+        self.spans = (1, 1)
+
+
+def spanned(given: str | None) -> int:
+    """The number of columns or rows in an attribute, 1 if it is none."""
+    text = (given or "").strip()
+    return min(int(text), MOST_SPANNED) or 1 if text.isdecimal() and len(text) < 10 else 1
+
+
+def placed(rows: list[list[list[str]]]) -> list[dict[int, list[str]]]:
+    """The cells of each row by column, beside cells that reach down from rows above."""
+    taken: dict[int, int] = {}  # column -> rows for which it is still taken
+    found = []
+    for row in rows:
+        column, cells, reaching = 0, {}, {}
+        for cell in row:
+            while taken.get(column):
+                column += 1
+            cells[column] = cell
+            for _ in range(getattr(cell, "columns", 1)):
+                reaching[column] = getattr(cell, "rows", 1)
+                column += 1
+        taken = {c: left - 1 for c, left in (taken | reaching).items() if left > 1}
+        found.append(cells)
+    return found
 
 
 def width(text: str) -> int:
@@ -157,14 +194,21 @@ def width(text: str) -> int:
 def aligned(rows: list[list[list[str]]]) -> list[str]:
     """The lines of a table: each cell is a list of lines, each column as wide as its widest."""
     widths: dict[int, int] = {}
-    for row in rows:
-        for column, cell in enumerate(row):
-            widths[column] = max([widths.get(column, 0), *map(width, cell)])
+    grid = placed(rows)
+    for row in grid:
+        for column, cell in row.items():
+            if getattr(cell, "columns", 1) == 1:
+                widths[column] = min(WIDEST, max([widths.get(column, 0), *map(width, cell)]))
     lines = []
-    for row in rows:
-        for at in range(max(map(len, row), default=0)):
-            parts = [cell[at] if at < len(cell) else "" for cell in row]
-            lines.append("  ".join(part + " " * (widths[i] - width(part)) for i, part in enumerate(parts)).rstrip())
+    for row in grid:
+        for at in range(max(map(len, row.values()), default=0)):
+            parts, end = [], 0  # text so far, and the column up to which it is padded
+            for column, cell in row.items():
+                parts += [" " * widths.get(c, 0) for c in range(end, column)]
+                text, end = cell[at] if at < len(cell) else "", column + getattr(cell, "columns", 1)
+                room = sum(widths.get(c, 0) for c in range(column, end)) + 2 * (end - column - 1)
+                parts.append(text + " " * (room - width(text)))
+            lines.append("  ".join(parts).rstrip())
     return lines
 
 
@@ -203,6 +247,8 @@ class Page(HTMLParser):
         hidden = around.hidden or tag in UNSEEN or bool(attrs) and self.is_hidden(tag, given) or tag in self.hiding
         start = (given.get("start") or "1").strip()
         element = Element(tag, hidden, None if tag in BLOCKS else around.own, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+        if tag in ("td", "th") and attrs:
+            element.spans = (spanned(given.get("colspan")), spanned(given.get("rowspan")))
         if tag in BLOCKS and not hidden:
             self.end_line(around.own)
         self.stack.append(element)
@@ -287,7 +333,9 @@ class Page(HTMLParser):
         around = self.stack[-1].own
         lines = done.lines
         if done.tag in ("td", "th"):
-            around.rows.append([lines])
+            cell = Cell(lines)
+            cell.columns, cell.rows = done.spans
+            around.rows.append([cell])
             return
         if done.tag == "tr":
             cells = [cell for row in done.rows for cell in row]

@@ -27,6 +27,9 @@ from bazaar.llm.page_text import extract_text, page_text
         ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>", "- a\n- b\n  3. c\n  4. d"),
         ("<table><tr><th>Name<th>n<tr><td>longer name<td>10</table>", "Name         n\nlonger name  10"),
         ("<pre>a\n  b</pre>&lt;c&gt;<script>if (a < b) {}</script>", "a\n  b\n\n<c>"),
+        ("<form>Say <textarea>what you like</textarea> <svg><title>t</title><text>drawn</text></svg></form>", "Say what you like drawn"),
+        ("<table><tr><th colspan=2>Both<th>c<tr><td>aaaa<td>b<td>cc</table>", "Both     c\naaaa  b  cc"),
+        ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
         ("</div><td>loose</p>", "loose"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
@@ -54,3 +57,9 @@ def test_differencing_balances_uneven_sizes():
     loads[:, 0] = sizes
     totals = np.bincount(balanced_shards.difference(loads)[:, 0], sizes, 6)
     assert totals.max() - totals.min() < 10
+
+
+def test_one_long_cell_does_not_widen_every_row():
+    html = "<table>" + "<tr><td>a<td>b" * 2000 + "<tr><td>" + "long " * 4000 + "<td>c</table>"
+    text = page_text(html)
+    assert len(text) < 4 * len(html) + 80 * 2001 and text.endswith("long  c")
