@@ -8,8 +8,8 @@ k-means.  A text takes the language of the centroid with the largest cosine, and
 is marked as far off if it lies beyond nearly all that the centroid was made from.
 
 Document frequencies are counted over all documents with a known language.  The
-centroids are fitted on ``SAMPLE`` documents per language, those with the least
-hash of their id.
+centroids are fitted on up to ``SAMPLE`` documents per language, those with the
+least hash of their id.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from bazaar.llm.columns import pieces, share_code
 from bazaar.llm.word_arrays import LOWER_CASE, byte_set, text_bytes
 
 BUCKETS = 1 << 12
-#: Documents per language that the centroids are fitted on.  Up to 1000, Spark drops the others before a shuffle.
-SAMPLE = 1000
+#: Documents per language that the centroids are fitted on, at most; at least about half as many, if there are.
+SAMPLE = 2000
 CENTROIDS = 4
 ROUNDS = 12
 #: Share of a centroid's own documents that lie within its reach.
@@ -143,12 +143,14 @@ def fit(spark: SparkSession, labelled: DataFrame, sample: int = SAMPLE) -> Model
     rows, found = held.pop(-1, 0), np.zeros(BUCKETS, np.float64)
     found[list(held)] = list(held.values())
     idf = np.log((1 + rows) / (1 + found)).astype(np.float32) + np.float32(0.1)
-    labelled = labelled.withColumn("place", F.xxhash64("doc_id"))
-    first = Window.partitionBy("lang").orderBy("place")
-    chosen = labelled.select("lang", "place").withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
+    # places are even over 63 bits: half of them have 63 digits, a quarter 62, and so on
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    labelled = labelled.withColumns({"place": place, "digits": F.length(F.bin(place))})
+    sizes = labelled.groupBy("lang", "digits").agg(F.count(F.lit(1)).alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy("lang").orderBy("digits"))
     # one row per language, so it is small enough to go to every task, and the texts needn't be shuffled
-    last = F.broadcast(chosen.groupBy("lang").agg(F.max("place").alias("last")))
-    texts = labelled.join(last, "lang").where("place <= last").select("lang", "place", "text")
+    most = F.broadcast(sizes.withColumn("held", up_to).where(F.col("held") <= sample).groupBy("lang").agg(F.max("digits").alias("most")))
+    texts = labelled.join(most, "lang").where("digits <= most").select("lang", "place", "text")
     shared = spark.sparkContext.broadcast(idf)
     points = texts.mapInArrow(partial(_sample_vectors, shared), "lang string, place long, vector binary")
     fitted = points.groupBy("lang").applyInArrow(_cluster_language, "lang string, centroid binary, reach float").orderBy("lang", "centroid").collect()
