@@ -31,7 +31,8 @@ from bazaar.session import ensure_checkpoint_dir
 MIN_LINES = 3
 MIN_WORDS = 50
 #: A word; in scripts written without spaces, each character counts.
-WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+"
+#: Most characters lie in the range named first, which spares them the slower test of scripts.
+WORD = r"[!-\u0DFF[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]]+|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 #: A line break before a line with a visible character: blank lines go with the line above.
 BREAK = r"\n(?=[^\n]*\S)"
 
@@ -80,18 +81,17 @@ def remove_repeated_runs(spark: SparkSession, docs: DataFrame, min_lines: int =
     found = repeated_starts(spark, docs, min_lines, min_words).groupBy("id", "digest").agg(F.collect_set(F.struct("line", "size")).alias("starts"))
     found = found.select(F.col("id").alias(id_), F.col("digest").alias(digest), F.col("starts").alias(starts))
     joined = docs.withColumns({id_: row_id(), digest: F.xxhash64("text")}).join(found, [id_, digest], "left")
-    lines, cuts = unused_name(docs, "lines_"), unused_name(docs, "cuts_")
-    removed = f"array_sort(array_distinct(flatten(transform({starts}, s -> sequence(s.line, s.line + s.size - 1)))))"
-    joined = joined.withColumn(lines, F.split("text", BREAK)).withColumn(cuts, F.expr(f"concat(array(-1), {removed}, array(size({lines})))"))
-    # what stays lies between neighbouring cuts
+    removed = unused_name(docs, "removed_")
+    joined = joined.withColumn(removed, F.expr(f"array_distinct(flatten(transform({starts}, s -> sequence(s.line, s.line + s.size - 1))))"))
+    # only texts that lose lines are split; what stays lies between neighbouring cuts
     kept = F.expr(
-        f"array_join(flatten(transform(sequence(1, size({cuts}) - 1),"
-        f" i -> slice({lines}, {cuts}[i - 1] + 2, {cuts}[i] - {cuts}[i - 1] - 1))), '\n')"
+        f"transform(array(struct(split(text, r'{BREAK}') as lines, array_sort({removed}) as gone)), x ->"
+        f" transform(array(concat(array(-1), x.gone, array(size(x.lines)))), cuts -> array_join(flatten(transform("
+        f"sequence(1, size(cuts) - 1), i -> slice(x.lines, cuts[i - 1] + 2, cuts[i] - cuts[i - 1] - 1))), '\n'))[0])[0]"
     )
-    text = F.when(F.col(starts).isNull(), F.col("text")).otherwise(kept)
     counted = joined.withColumns({
-        "text": text,
-        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"),
-        "n_removed_lines": F.coalesce(F.size(cuts) - 2, F.lit(0)).cast("long"),
+        "text": F.when(F.col(starts).isNull(), F.col("text")).otherwise(kept),
+        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", BREAK))).cast("long"),
+        "n_removed_lines": F.when(F.col(removed).isNull(), 0).otherwise(F.size(removed)).cast("long"),
     })
-    return counted.select(*[F.col(f"`{c}`") for c in docs.columns], "n_lines", F.greatest("n_removed_lines", F.lit(0)).alias("n_removed_lines"))
+    return counted.select(*[F.col(f"`{c}`") for c in docs.columns], "n_lines", "n_removed_lines")

@@ -46,6 +46,18 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
+class Pairs(dict):
+    """Whether a piece may follow another in a BPE model, by the ids of both; worked out when first asked for."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, pair: int) -> bool:
+        self[pair] = follows = self.pieces.may_follow(pair >> 32, pair & 0xFFFFFFFF)
+        return follows
+
+
 class Pieces(WordIds):
     """The pieces of a model, an automaton over them, and the words split so far."""
 
@@ -69,7 +81,8 @@ class Pieces(WordIds):
         self.automaton.make_automaton()
         over = re.compile(f"[{LETTERS}][^{LETTERS}]")
         self.cut_letters = not any(map(over.search, self.ids))
-        self.pairs: dict[int, bool] = {}
+        self.pairs = Pairs(self)
+        self.spelled = pa.array(self.bytes, pa.large_binary())
 
     def word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data), bool)
@@ -91,8 +104,18 @@ class Pieces(WordIds):
                 ids += literal + self.split(part.replace(" ", SPACE))
             self.words[x] = array("I", ids).tobytes()
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.bytes[i] for i in ids]).decode()[1:]
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids, without the space that encoding puts before it."""
+        ids = lists.flatten()
+        if ids.null_count:
+            raise ValueError("an id is null")
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        # the bytes of all pieces lie in a row, so those of a text need no joining
+        spelled = self.spelled.take(ids)
+        bounds = np.frombuffer(spelled.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(sizes)])]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), spelled.buffers()[2]])
+        texts = pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1)
+        return pc.if_else(pc.is_valid(lists), texts, pa.scalar(None, texts.type))
 
     def split(self, word: str) -> list[int]:
         """The ids of a word; characters without a piece of their own stand alone as bytes."""
@@ -107,21 +130,16 @@ class Pieces(WordIds):
 
     def best_path(self, word: str) -> list[int]:
         """The pieces of the best path to the end of a word, all of whose characters are pieces."""
+        if self.merges:
+            return self.merged_path(word)
         size = len(word) + 1
         best, last, lengths = [0.0] + [None] * (size - 1), [-1] * size, [0] * size
-        merges, scores, pairs = self.merges, self.scores, self.pairs
+        scores = self.scores
         for end, (piece, length) in self.automaton.iter(word):
             end += 1
             before = best[end - length]
-            if before is None or merges and best[end] is not None:
+            if before is None:
                 continue
-            if merges and length < end:
-                pair = last[end - length] << 32 | piece
-                follows = pairs.get(pair)
-                if follows is None:
-                    follows = pairs[pair] = self.may_follow(last[end - length], piece)
-                if not follows:
-                    continue
             score = before + scores[piece]
             if best[end] is None or score > best[end]:
                 best[end], last[end], lengths[end] = score, piece, length
@@ -131,6 +149,21 @@ class Pieces(WordIds):
             at -= lengths[at]
         return ids[::-1]
 
+    def merged_path(self, word: str) -> list[int]:
+        """The path on which each piece may follow the one before it, as merging gives it."""
+        last, pairs = [-1] * (len(word) + 1), self.pairs
+        for end, (piece, length) in self.automaton.iter(word):
+            end += 1
+            if last[end] < 0:
+                start = end - length
+                if not start or last[start] >= 0 and pairs[last[start] << 32 | piece]:
+                    last[end] = piece
+        ids, at = [], len(word)
+        while at:
+            ids.append(last[at])
+            at -= len(self.texts[last[at]])
+        return ids[::-1]
+
     def may_follow(self, first: int, second: int) -> bool:
         pair = [self.texts[first], self.texts[second]]
         return self.merge("".join(pair)) == pair
@@ -161,9 +194,8 @@ def _encode(path: str, piece: pa.RecordBatch) -> dict[str, pa.Array]:
     return {"ids": found, "n_ids": pa.array(sizes)}
 
 
-def _decode(path: str, column: str, piece: pa.RecordBatch) -> dict[str, list]:
-    model = load_pieces(path)
-    return {"decoded": [None if ids is None else model.decode(ids) for ids in piece.column(column).to_pylist()]}
+def _decode(path: str, column: str, piece: pa.RecordBatch) -> dict[str, pa.Array]:
+    return {"decoded": load_pieces(path).decode(piece.column(column)).cast(pa.string())}
 
 
 def encode_texts(docs: DataFrame, model: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -187,6 +188,15 @@ def test_pieces_are_those_of_the_library_and_decode_exactly(docs, none):
     assert sentence_pieces.encode_texts(none).count() == 0
 
 
+def test_all_texts_of_a_slice_are_decoded_at_once():
+    pieces = sentence_pieces.load_pieces(sentence_pieces.default_model())
+    texts = ["left out", "naïve  \U0001f600", None, "", "a\u2581b"]
+    ids = sentence_pieces._encode(sentence_pieces.default_model(), pa.record_batch({"text": pa.array(texts)}))["ids"]
+    assert pieces.decode(ids.slice(1)).to_pylist() == texts[1:]
+    with pytest.raises(ValueError):
+        pieces.decode(pa.array([[5, None]], pa.list_(pa.int32())))
+
+
 def test_near_copies_match_all_pairs(spark, docs, none):
     def fingerprint(text):
         words = WORD.findall(text or "")
