@@ -123,3 +123,23 @@ def test_a_replaced_export_is_read_by_its_new_schema(spark, tmp_path):
     lookup.drop("product_category_name").write.mode("overwrite").parquet(folder.path("category_names"))
     with pytest.raises(Exception):
         folder("category_names").count()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_in_values_are_split(spark, tmp_path, monkeypatch, line_end):
+    # Made-up records, some of them with quotes in the wrong place or a field too few.
+    odd = ['plain,x', '"two\nlines",x', '"a ""quote"",\r\n\n"","",\n""",x', 'in"ch,x', '"shut" early,"y\n"', '', 'short', '"",""', '"' + "long\n" * 500 + '",x', ' "b,"c\n,d"']
+    text = line_end.join(["id,text,more"] + [f"{i},{odd[i * 7 % 11 % len(odd)]}" if i % 9 else "" for i in range(700)])
+    path = _write(tmp_path, "t.csv", text)
+    whole = read_csv_strings(spark, path)
+    assert whole.rdd.getNumPartitions() == 1
+    expected = sorted(map(repr, whole.collect()))
+    monkeypatch.setattr("bazaar.sources.csv_records.WHOLE_BYTES", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        split = read_csv_strings(spark, path)
+        assert split.rdd.getNumPartitions() > 10
+        assert sorted(map(repr, split.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
