@@ -65,6 +65,7 @@ def load_raw_files_stream(
     registry: Registry = DEFAULT_REGISTRY,
     archive_dir: str | None = None,
     parallel_files: int = 4,
+    parallel_tables: int = 4,
 ) -> list[FileOutcome]:
     """Add every newly arrived export file to its raw table, once; return their outcomes.
 
@@ -73,10 +74,10 @@ def load_raw_files_stream(
     that failed is not tried again: correct it and let it arrive under a new
     name.  With ``archive_dir`` Spark moves each file there once its batch is
     committed, which keeps the watched folder, and so its listing, small.
+    ``parallel_tables`` tables are loaded at a time, as each file is read by one task.
     """
-    outcomes: list[FileOutcome] = []
 
-    def loader(table: str):
+    def loader(table: str, outcomes: list[FileOutcome]):
         def load(batch: DataFrame, batch_id: int) -> None:
             paths = sorted(row.path for row in batch.collect())
             with ThreadPoolExecutor(max_workers=parallel_files) as pool:
@@ -87,13 +88,17 @@ def load_raw_files_stream(
 
         return load
 
-    for table in tables:
+    def run(table: str) -> list[FileOutcome]:
+        outcomes: list[FileOutcome] = []
         reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", f"{table}-*.csv")
         if archive_dir:
             reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
         paths = reader.option("maxFilesPerTrigger", FILES_PER_BATCH).load(watch_dir).select("path")
-        _run_until_caught_up(paths.writeStream.foreachBatch(loader(table)), f"{checkpoint_root}/{table}")
-    return outcomes
+        _run_until_caught_up(paths.writeStream.foreachBatch(loader(table, outcomes)), f"{checkpoint_root}/{table}")
+        return outcomes
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        return [outcome for found in pool.map(run, tables) for outcome in found]
 
 
 def raw_table_counts(spark: SparkSession, raw_root: str, tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
