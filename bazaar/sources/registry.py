@@ -100,8 +100,8 @@ class Registry:
 
     ``stems`` maps a file stem (the file name without ``.csv``) to a table
     name; by default every table is fed by a file named after it.
-    ``multi_line`` names the tables whose values may hold line breaks.  Only
-    their files must be read by one task each; all others are split.
+    ``multi_line`` names the tables whose values may hold line breaks.
+    Their files are split between records, all others between lines.
     """
 
     columns: dict[str, tuple[str, ...]] = field(default_factory=lambda: dict(RAW_COLUMNS))

@@ -143,3 +143,25 @@ def test_large_files_with_line_breaks_in_values_are_split(spark, tmp_path, monke
         assert sorted(map(repr, split.collect())) == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_large_export_of_reviews_is_loaded_by_many_tasks(spark, tmp_path, monkeypatch):
+    # Made-up reviews whose texts hold line breaks.
+    header = "order_id,review_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp\n"
+    rows = [(f"o{i}", f"r{i}", "5", None, f"line one\nline, {i}\n", None, "NA") for i in range(500)]
+    text = header + "".join(f'{o},{r},{score},,"{message}",,NA\n' for o, r, score, _, message, _, _ in rows)
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    _write(folder, "order_reviews.csv", text)
+    monkeypatch.setattr("bazaar.sources.csv_records.WHOLE_BYTES", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000b")
+    try:
+        (outcome,) = load_directory(spark, str(folder), str(tmp_path / "raw"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert (outcome.status, outcome.rows) == ("loaded", 500)
+    stored = read_table(spark, str(tmp_path / "raw/order_reviews"))
+    assert len(stored.inputFiles()) > 3
+    columns = ["order_id", "review_id", "review_score", "review_comment_title", "review_comment_message", "review_creation_date", "review_answer_timestamp"]
+    assert sorted(map(tuple, stored.select(*columns).collect())) == sorted(rows)
