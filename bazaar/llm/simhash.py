@@ -31,7 +31,8 @@ SHINGLE = 3
 DISTANCE = 3
 SEED = 42
 SUBTREE_ROWS = 20_000
-PAIRS_AT_ONCE = 1 << 20
+#: Node pairs visited at once.  This bounds memory, as each step makes up to four pairs of one.
+PAIRS_AT_ONCE = 1 << 16
 HASHES_AT_ONCE = 1 << 16
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -231,6 +233,18 @@ def test_chains_of_fingerprints_are_one_component(spark):
     assert len(roots) == 60 and len(set(roots.values())) == 1
 
 
+def test_linking_many_fingerprints_takes_little_memory():
+    values = np.unique(np.random.default_rng(7).integers(0, 1 << 60, 12_000, dtype=np.uint64))
+    near = values[:50] ^ np.uint64(0b1011)
+    tracemalloc.start()
+    found = {(values[a], near[b]) for x, y in simhash.linked(values, near, 3) for a, b in zip(x, y, strict=True)}
+    assert sum(len(a) for a, _ in simhash.linked(values, values, 3)) == len(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == set(zip(values[:50], near, strict=True))
+    assert peak < 50e6
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, docs, none):
     many = spark.range(3000).selectExpr("id as doc_id", "repeat('x', cast(pmod(hash(id), 900) as int)) as text")
     rows = balanced_shards.assign_shards(spark, many, 7).collect()
