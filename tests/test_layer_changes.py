@@ -96,6 +96,43 @@ def test_update_writes_only_changed_months_and_can_be_repeated(spark, exports, s
         assert len(kept_versions(spark, wh.path(table, layer))) == 1 and not unused_data(spark, wh.path(table, layer))
 
 
+def test_erasure_reads_tables_once_to_find_rows_and_once_to_write(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    tables = {
+        # ids may be missing, and rows may come twice
+        ("raw", "buyer_records"): ("customer_id, customer_unique_id", [("c1", "p1"), ("c1", "p1"), (None, "p1"), ("c2", "p2"), ("c3", None)]),
+        ("raw", "order_headers"): ("order_id, customer_id", [("o1", "c1"), ("o1", "c1"), (None, "c1"), ("o2", "c2"), ("o3", None)]),
+        ("raw", "order_reviews"): (
+            "order_id, review_comment_title, review_comment_message",
+            [("o1", "fine", None), ("o1", None, None), ("o2", "fine", "so far"), ("o4", None, "late"), (None, "none", None)],
+        ),
+        ("reporting", "order_fact"): ("order_id, order_purchase_timestamp, customer_id", [("o1", "1", "c1"), ("o4", "1", "c1"), ("o3", "1", None)]),
+        ("reporting", "customer_revenue"): ("customer_unique_id, customer_state", [("p1", "RJ"), ("p1", None), ("", "SP")]),
+    }
+    for (layer, name), (columns, rows) in tables.items():
+        wh.replace(spark.createDataFrame(rows, columns.replace(",", " string,") + " string"), name, layer)
+
+    read, reads = Warehouse.read, {name: spark.sparkContext.accumulator(0) for name in ("buyer_records", "order_headers")}
+
+    def counted(self, name, layer="intermediate"):
+        rows = read(self, name, layer)
+        if name not in reads:
+            return rows
+        seen = reads[name]
+        return rows.where(F.udf(lambda _: seen.add(1) is None, "boolean").asNondeterministic()("customer_id"))
+
+    monkeypatch.setattr(Warehouse, "read", counted)
+    people = spark.createDataFrame([("p1",), ("p1",), (None,), ("p9",)], "customer_unique_id string")
+    assert sorted(map(tuple, erase_people(spark, str(tmp_path), people).collect())) == [
+        ("buyer_records", 3, 0, 2), ("customer_revenue", 2, 0, 1), ("order_fact", 0, 2, 3), ("order_headers", 0, 3, 5), ("order_reviews", 0, 2, 5),
+    ]
+    assert {name: seen.value for name, seen in reads.items()} == {"buyer_records": 10, "order_headers": 10}
+    monkeypatch.undo()
+    assert rows_of(wh.read("order_headers", "raw")) == [("o1", None), ("o1", None), ("o2", "c2"), ("o3", None), (None, None)]
+    assert rows_of(wh.read("order_reviews", "raw"))[:2] == [("o1", None, None), ("o1", None, None)]
+    assert {r.rows_deleted + r.rows_changed for r in erase_people(spark, str(tmp_path), people).collect()} == {0}
+
+
 def test_types_follow_from_all_values(spark, tmp_path):
     root = str(tmp_path / "typed")
     (tmp_path / "a.csv").write_text('zip,n,price,text,none\n0123,1,1.5,x,\n+7,NA,NaN,"a\nb",null\n')
