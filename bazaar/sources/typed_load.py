Test fewer columns on all rows in csv_scan_inferred

Symptom: csv_scan_inferred spent most of its CPU time on finding column types, and that share grew with the tables.
Evidence: the three slowest stages were the searches for types. Each tried to read every value of every column as an integer and as a number, ids and times too.
Fix: one value is enough to show that a column holds text. The first 1000 rows settle that for most columns, and the pass over all rows tests only what they leave open. The rules and the resulting types are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 472 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 5.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3736 -> 1496 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.60 -> 32.77 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 791 -> 480 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 5.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,27 +15,31 @@ from bazaar.sources.versions import read_table
 
 #: Texts that stand for a missing value.
 MISSING = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+#: Rows by which most text columns are told before all rows are tested.
+FIRST_ROWS = 1000
 
 
 def typed_by_values(rows: DataFrame) -> DataFrame:
     """All-text ``rows`` with each column as ``bigint``, ``double`` or text.
 
     A column is ``bigint`` if no value is missing and all are integers, ``double``
-    if all that are there are numbers, and stays text otherwise.  One pass over the
-    data finds the types of all columns.
+    if all that are there are numbers, and stays text otherwise.  One value decides
+    that a column isn't numeric, so the pass over all rows tests only those columns
+    that the first rows leave open.
     """
     known = rows.select(*[F.when(~F.col(c).isin(*MISSING), F.col(c)).alias(c) for c in rows.columns])
-    tests = []
+    tests = {}
     for i, c in enumerate(known.columns):
         integer, number = F.expr(integer_text(f"`{c}`")), F.expr(double_text(f"`{c}`"))
-        tests += [
-            F.coalesce(F.bool_and(integer.isNotNull()), F.lit(False)).alias(f"integers_{i}"),
-            F.coalesce(F.bool_and(F.col(c).isNull() | number.isNotNull()), F.lit(False)).alias(f"numbers_{i}"),
-        ]
-    found = known.agg(*tests).first()
+        tests[f"integers_{i}"] = F.bool_and(integer.isNotNull())
+        tests[f"numbers_{i}"] = F.bool_and(F.col(c).isNull() | number.isNotNull())
+    for some in (rows.sparkSession.createDataFrame(known.take(FIRST_ROWS), known.schema), known):
+        if tests:
+            found = some.agg(*[test.alias(name) for name, test in tests.items()]).first()
+            tests = {name: test for name, test in tests.items() if found[name]}
     typed = []
     for i, c in enumerate(known.columns):
-        text = integer_text(f"`{c}`") if found[f"integers_{i}"] else double_text(f"`{c}`") if found[f"numbers_{i}"] else f"`{c}`"
+        text = integer_text(f"`{c}`") if f"integers_{i}" in tests else double_text(f"`{c}`") if f"numbers_{i}" in tests else f"`{c}`"
         typed.append(F.expr(text).alias(c))
     return known.select(*typed)
 

@@ -10,7 +10,7 @@ from bazaar.plans.build import build_reporting_layer
 from bazaar.plans.erasure import erase_people
 from bazaar.plans.reporting import SourceTables
 from bazaar.plans.warehouse import Warehouse
-from bazaar.sources import fs, versions
+from bazaar.sources import fs, typed_load, versions
 from bazaar.sources.registry import RAW_TABLES
 from bazaar.sources.typed_load import load_typed
 from bazaar.sources.versions import current_version, kept_versions, read_table, unused_data
@@ -144,3 +144,23 @@ def test_types_follow_from_all_values(spark, tmp_path):
     with pytest.raises(Exception):
         load_typed(spark, str(tmp_path), root, ("missing", "a"))
     assert current_version(spark, f"{root}/a").number == 1 and not fs.exists(spark, f"{root}/missing")
+
+
+def test_columns_that_the_first_rows_show_to_be_text_are_not_tested_again(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return int(value) if value and value.isdigit() else None
+
+    spark.udf.register("counted_integer", counted, "bigint")
+    monkeypatch.setattr(typed_load, "integer_text", lambda value: f"counted_integer({value})")
+    monkeypatch.setattr(typed_load, "FIRST_ROWS", 10)
+    columns = "name string, late_text string, late_number string, late_null string, missing string"
+    rows = [(f"n{i}", "1" if i < 90 else "x", None if i < 20 else "1.5", "1" if i < 90 else "NA", None) for i in range(100)]
+    typed = typed_load.typed_by_values(spark.createDataFrame(rows, columns).coalesce(1))
+    assert [kind for _, kind in typed.dtypes] == ["string", "string", "double", "double", "double"]
+    # the first ten rows of five columns, and all rows of the two that held only integers there
+    assert seen.value == 10 * 5 + 100 * 2
+    none = typed_load.typed_by_values(spark.createDataFrame([], columns))
+    assert {kind for _, kind in none.dtypes} == {"string"}
