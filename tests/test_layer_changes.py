@@ -96,6 +96,17 @@ def test_update_writes_only_changed_months_and_can_be_repeated(spark, exports, s
         assert len(kept_versions(spark, wh.path(table, layer))) == 1 and not unused_data(spark, wh.path(table, layer))
 
 
+def test_first_build_takes_the_rows_of_the_fact_from_its_write(spark, exports, small_dir, tmp_path, monkeypatch):
+    counted, frame = [], type(spark.range(1))
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda rows: counted.append(rows.columns) or count(rows))
+    first = rows_of(build_reporting_layer(spark, exports[0], str(tmp_path / "wh")).written)
+    assert counted == []
+    assert dict(first)["order_fact"] == count(SourceTables(spark, small_dir).fact())
+    # the second build adds no orders, but reports all that are stored
+    assert rows_of(build_reporting_layer(spark, exports[0], str(tmp_path / "wh")).written) == first
+
+
 def test_erasure_reads_tables_once_to_find_rows_and_once_to_write(spark, tmp_path, monkeypatch):
     wh = Warehouse(spark, str(tmp_path))
     tables = {
