@@ -145,6 +145,25 @@ def test_large_files_with_line_breaks_in_values_are_split(spark, tmp_path, monke
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+@pytest.mark.parametrize("extra", ["", "   \n", '"two\nlines",x\n'])
+def test_large_files_without_line_breaks_in_values_are_read_line_by_line(spark, tmp_path, monkeypatch, extra):
+    # Made-up records, some of them with quotes in the wrong place or a field too few or too many.
+    odd = ["plain,x", '"a ""quote"", and more",y', 'in"ch,x', '"shut" early,y', "", "short", '"",""', " padded , x", "é,NA,3", ",,,,,"]
+    lines = [f"{i},{odd[i * 7 % 11 % len(odd)]}" if i % 9 else "" for i in range(700)]
+    path = _write(tmp_path, "t.csv", "\n".join(["id,text,more", *lines]) + "\n" + extra)
+    expected = sorted(map(repr, read_csv_strings(spark, path).collect()))
+    monkeypatch.setattr("bazaar.sources.csv_records.WHOLE_BYTES", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        split = read_csv_strings(spark, path)
+        assert split.rdd.getNumPartitions() > 5
+        assert sorted(map(repr, split.collect())) == expected
+        assert ("MapInArrow" in split._jdf.queryExecution().toString()) == bool(extra)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_large_export_of_reviews_is_loaded_by_many_tasks(spark, tmp_path, monkeypatch):
     # Made-up reviews whose texts hold line breaks.
     header = "order_id,review_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp\n"
